@@ -98,7 +98,7 @@ def invoice_with_lines(invoices: DataFrame) -> DataFrame:
                                                   x["amount"].alias("k3"), x.alias("v")))
     ordered = F.transform(F.sort_array(keyed), lambda s: s["v"])
     total = F.aggregate(items, F.lit(0).cast(MONEY_SUM),
-                        lambda acc, x: acc + F.coalesce(x["amount"], F.lit(0)).cast(MONEY_SUM))
+                        lambda acc, x: (acc + F.coalesce(x["amount"], F.lit(0))).cast(MONEY_SUM))
     return invoices.select("id", "tenant_id", "invoice_number", "amount",
                            F.size(items).cast("int").alias("line_count"),
                            total.cast(MONEY_SUM).alias("lines_total"),
@@ -263,3 +263,35 @@ SELECT t.id AS tenant_id, CAST(coalesce(ar_open, 0) AS BIGINT) ar_open,
   CAST(coalesce(net, 0) AS DECIMAL(28,2)) net_cash_30d
 FROM tenants t LEFT JOIN i ON i.tenant_id = t.id LEFT JOIN b ON b.tenant_id = t.id
 """
+
+INVOICE_WITH_LINES_SQL = """
+SELECT id, tenant_id, invoice_number, amount,
+  CAST(coalesce(len(line_items), 0) AS INTEGER) AS line_count,
+  CAST(coalesce(list_sum([coalesce(x.amount, 0) FOR x IN line_items]), 0) AS DECIMAL(28,2)) AS lines_total,
+  coalesce([s.v FOR s IN list_sort([{'k1': x.line_no, 'k2': x.description, 'k3': x.amount, 'v': x}
+                                   FOR x IN line_items], 'ASC', 'NULLS FIRST')], []) AS line_items
+FROM invoices
+"""
+
+PATCH_INVOICES_SQL = """
+WITH c AS (
+  SELECT r.seq, r.tenant_id, r.record_id AS id,
+         json_extract_string(r.body, '$.status') AS status,
+         try_cast(json_extract_string(r.body, '$.paid_date') AS DATE) AS paid_date,
+         json_extract_string(r.body, '$.dispute_status') AS dispute_status
+  FROM record_changes r
+  WHERE r.entity = 'invoices' AND r.action = 'update' AND json_valid(r.body)
+    AND json_type(r.body) = 'OBJECT'
+    AND EXISTS (SELECT 1 FROM invoices i WHERE i.tenant_id = r.tenant_id AND i.id = r.record_id)),
+l AS (
+  SELECT tenant_id, id, count(*) AS applied,
+         arg_max(status, seq) FILTER (WHERE status IS NOT NULL) AS status,
+         arg_max(paid_date, seq) FILTER (WHERE paid_date IS NOT NULL) AS paid_date,
+         arg_max(dispute_status, seq) FILTER (WHERE dispute_status IS NOT NULL) AS dispute_status
+  FROM c GROUP BY 1, 2)
+SELECT i.id, i.tenant_id, coalesce(l.status, i.status) AS status,
+       coalesce(l.paid_date, i.paid_date) AS paid_date,
+       coalesce(l.dispute_status, i.dispute_status) AS dispute_status,
+       CAST(coalesce(l.applied, 0) AS BIGINT) AS applied
+FROM invoices i LEFT JOIN l ON l.tenant_id = i.tenant_id AND l.id = i.id
+"""
