@@ -71,3 +71,47 @@ def global_rank(df: DataFrame, order_by: Sequence[Column], rank_col: str = "rank
     ranked = tagged.join(F.broadcast(offsets), "_part")
     position = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
     return ranked.withColumn(rank_col, F.col("_start") + position + F.lit(1)).drop("_part", "_mono", "_start")
+
+
+def _sort_expr(name: str, ascending: bool) -> Column:
+    return F.col(name).asc_nulls_last() if ascending else F.col(name).desc_nulls_last()
+
+
+def rank_in_groups(df: DataFrame, group_by: Sequence[str], order_by: Sequence[tuple[str, bool]],
+                   rank_col: str = "rank", ties_col: str | None = None) -> DataFrame:
+    """SQL ``rank()`` within each group, computed without one task per group.
+
+    ``order_by`` is a list of (column, ascending) pairs, nulls last.  Each row
+    gets ``rank`` = 1 + the number of rows of its group that sort strictly
+    before it (ties share a rank), and optionally ``ties_col`` = the number of
+    rows sharing its sort key.
+
+    A group holding a third of all rows would make a per-group window run in
+    one task.  Instead the distinct (group, key) values are counted (partial
+    aggregation), range-partitioned and sorted across many tasks, running
+    counts are taken within each partition, and each partition's offset per
+    group comes from a small per-partition total table.  The counts are then
+    joined back on the key.
+    """
+    from ledgerlake.session import checkpoint_root
+
+    keys = [c for c, _ in order_by]
+    sort = [*(F.col(g).asc_nulls_last() for g in group_by), *(_sort_expr(c, a) for c, a in order_by)]
+    counted = df.groupBy(*group_by, *keys).agg(F.count(F.lit(1)).alias("_cnt"))
+    checkpoint_root(df.sparkSession)
+    spread = (counted.repartitionByRange(*sort).sortWithinPartitions(*sort)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_mono", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    local = spread.withColumn("_run", F.sum("_cnt").over(
+        Window.partitionBy("_part", *group_by).orderBy("_mono")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    totals = spread.groupBy("_part", *group_by).agg(F.sum("_cnt").alias("_tot"))
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(
+        Window.partitionBy(*group_by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    ranked = local.join(offsets.select("_part", *group_by, "_off"), ["_part", *group_by])
+    ranked = ranked.select(*group_by, *keys, (F.col("_off") + F.col("_run") - F.col("_cnt") + 1).alias(rank_col),
+                           F.col("_cnt").alias("_ties"))
+    cond = [df[c].eqNullSafe(ranked[c]) for c in (*group_by, *keys)]
+    out = df.join(ranked, cond, "left").select(df["*"], ranked[rank_col], ranked["_ties"])
+    return out.withColumnRenamed("_ties", ties_col) if ties_col else out.drop("_ties")
