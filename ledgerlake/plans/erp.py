@@ -80,27 +80,20 @@ def normalize_purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def merged_entity_tables(records: DataFrame) -> dict[str, DataFrame]:
     """Current ERP entity tables (invoices, purchase orders with bills, accounts, suppliers) from records."""
-    key = ["tenant_id", "external_source", "external_id"]
     inv, _ = ent.normalize_invoices(records)
     bills, _ = ent.normalize_bills(records)
     orders, _ = ent.normalize_purchase_orders(records)
     accounts, _ = ent.normalize_accounts(records)
     vendors, _ = ent.normalize_vendors(records)
-    po_cols = ["vendor_name", "order_date", "total_amount", "status"]
+    po_cols = ent.ENTITY_TABLE_COLUMNS["erp_purchase_orders"]
     po_rows = (bills.select("seq", "pos", "tenant_id", "fetched_at", F.col("source").alias("external_source"),
                             "external_id", *po_cols)
                .unionByName(orders.select("seq", "pos", "tenant_id", "fetched_at",
                                           F.col("source").alias("external_source"), "external_id", *po_cols)))
-    return {
-        "erp_invoices": ent.upsert_invoices(inv),
-        "erp_purchase_orders": ent.upsert_entities(po_rows, key, po_cols, ent.MUTABLE_COLUMNS["purchase_orders"]),
-        "erp_gl_accounts": ent.upsert_entities(
-            accounts, key, ["account_code", "account_name", "account_type", "account_subtype", "balance",
-                            "is_active"], ent.MUTABLE_COLUMNS["accounts"]),
-        "erp_suppliers": ent.upsert_entities(
-            vendors, key, ["supplier_name", "email", "phone", "outstanding_balance", "status"],
-            ent.MUTABLE_COLUMNS["suppliers"]),
-    }
+    rows = {"erp_invoices": inv, "erp_purchase_orders": po_rows, "erp_gl_accounts": accounts,
+            "erp_suppliers": vendors}
+    return {name: ent.upsert_entities(df, ent.ENTITY_KEY, ent.ENTITY_TABLE_COLUMNS[name],
+                                      ent.ENTITY_TABLE_MUTABLE[name]) for name, df in rows.items()}
 
 
 def upsert_erp_entities(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
