@@ -1,5 +1,8 @@
 """Customer analytics: status counts, growth, revenue segments, RFM segments, top and at-risk lists.
 
+Revenue totals are summed as decimals and converted once, so a total does
+not depend on how the rows were split into tasks.
+
 A customer table carries, per tenant, ``customer_id``, ``name``,
 ``industry``, ``revenue``, ``purchases``, ``signup`` (date of the first
 purchase) and ``last_purchase``.  Status and every threshold below are this
@@ -16,6 +19,11 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.ranking import rank_in_groups, top_k
 
 
+def _money_total(col: str) -> F.Column:
+    """Order-independent total of a money column, as a double."""
+    return F.sum(F.col(col).cast("decimal(38,6)")).cast("double")
+
+
 def with_status(customers: DataFrame, as_of: str | dt.date, active_days: int = 365,
                 at_risk_days: int = 730) -> DataFrame:
     """Add ``status``: Active when the last purchase is within ``active_days`` of ``as_of``,
@@ -34,7 +42,7 @@ def customer_metrics(customers: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "Active").alias("active"),
         F.count_if(F.col("status") == "At Risk").alias("at_risk"),
         F.count_if(F.col("status") == "Churned").alias("churned"),
-        F.sum(F.col("revenue").cast("double")).alias("total_revenue"))
+        _money_total("revenue").alias("total_revenue"))
     return out.select("tenant_id", "total", "active", "at_risk", "churned",
                       (F.col("churned") / F.col("total")).alias("churn_share"), "total_revenue",
                       (F.col("total_revenue") / F.col("total")).alias("mean_revenue"))
@@ -67,7 +75,7 @@ def customer_growth(customers: DataFrame) -> DataFrame:
 def revenue_segments(customers: DataFrame, by: str = "industry") -> DataFrame:
     """Customer count, revenue and share of the tenant's revenue per segment (industry, region or plan)."""
     seg = customers.groupBy("tenant_id", F.col(by)).agg(
-        F.count(F.lit(1)).alias("customers"), F.sum(F.col("revenue").cast("double")).alias("revenue"))
+        F.count(F.lit(1)).alias("customers"), _money_total("revenue").alias("revenue"))
     tenant_total = F.sum("revenue").over(Window.partitionBy("tenant_id"))
     return seg.withColumn("share", F.when(tenant_total == 0, F.lit(None).cast("double"))
                           .otherwise(F.col("revenue") / tenant_total))

@@ -154,7 +154,7 @@ def monthly_revenue_change(accounts: DataFrame, entries: DataFrame,
 def with_period_change(series: DataFrame, keys: list[str], period: str,
                        value: str = "value") -> DataFrame:
     """Add ``prior``, ``change_pct`` and ``direction`` to a KPI series ordered by ``period``."""
-    w = Window.partitionBy(*keys).orderBy(period)
+    w = Window.partitionBy(*keys).orderBy(F.col(period).asc_nulls_last())
     prior = F.lag(value).over(w)
     out = series.withColumn("prior", prior)
     pct = F.when(F.col("prior").isNull() | (F.col("prior") == 0), F.lit(None).cast("double")).otherwise(
@@ -243,7 +243,7 @@ m AS (
   FROM e JOIN gl_accounts a ON a.id = e.account_id AND a.tenant_id = e.tenant_id
   WHERE a.account_type = 'revenue'
   GROUP BY 1, 2),
-p AS (SELECT *, lag(value) OVER (PARTITION BY tenant_id ORDER BY month) AS prior FROM m)
+p AS (SELECT *, lag(value) OVER (PARTITION BY tenant_id ORDER BY month ASC NULLS LAST) AS prior FROM m)
 SELECT tenant_id, month, value, prior,
        CASE WHEN prior IS NULL OR prior = 0 THEN NULL
             ELSE 100.0 * CAST(value - prior AS DOUBLE) / abs(CAST(prior AS DOUBLE)) END AS change_pct,
