@@ -160,8 +160,9 @@ def apply_deal_changes(deals: DataFrame, changes: DataFrame) -> tuple[DataFrame,
 
     Non-null fields overwrite in ``seq`` order (the latest non-null value per
     field wins).  A change with a stage that differs from the stage current at
-    that point adds a history element; ``duration_days`` counts whole days since
-    the latest history element so far, stored or added, else since creation.
+    that point adds a history element; ``duration_days`` counts whole days
+    (truncated toward zero) since the latest history element so far, stored or
+    added, else since creation.
     The stage sequence is resolved with a window over each deal's stage changes
     seeded with the stored stage, so no change is applied in a driver loop.
     """
@@ -181,7 +182,7 @@ def apply_deal_changes(deals: DataFrame, changes: DataFrame) -> tuple[DataFrame,
     added = staged.filter("is_move").select(
         "tenant_id", "id", "seq",
         F.struct(F.col("from_stage"), F.col("stage").alias("to_stage"), F.col("actor_id").alias("changed_by"),
-                 F.col("changed_at"), F.floor(seconds / 86400).cast("int").alias("duration_days"))
+                 F.col("changed_at"), (seconds / 86400).cast("int").alias("duration_days"))
         .alias("element"))
     latest = changes.groupBy("tenant_id", "id").agg(
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("seq"))).alias(f"new_{c}")
