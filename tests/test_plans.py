@@ -6,12 +6,15 @@ from ledgerlake.plans import finance, sales, usage
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as ``df.explain("formatted")`` prints it."""
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
 
 
 def test_filters_and_columns_reach_the_parquet_scan(spark, sf01):
     plan = _plan(finance.invoice_aging(spark, sf01))
-    assert "PushedFilters: [IsNotNull(type), IsNotNull(status)" in plan
+    assert "PushedFilters: [IsNotNull(type), EqualTo(type,receivable), IsNotNull(status), " \
+           "Not(EqualTo(status,paid))" in plan
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert read_schema == "struct<tenant_id:string,type:string,amount:decimal(18,2),due_date:date,status:string>"
 
