@@ -15,8 +15,9 @@ def test_filters_and_columns_reach_the_parquet_scan(spark, sf01):
     plan = _plan(finance.invoice_aging(spark, sf01))
     assert "PushedFilters: [IsNotNull(type), EqualTo(type,receivable), IsNotNull(status), " \
            "Not(EqualTo(status,paid))" in plan
-    read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
-    assert read_schema == "struct<tenant_id:string,type:string,amount:decimal(18,2),due_date:date,status:string>"
+    schemas = [part.split("\n")[0] for part in plan.split("ReadSchema: ")[1:]]
+    assert "struct<tenant_id:string,type:string,amount:decimal(18,2),due_date:date,status:string>" in schemas
+    assert "struct<id:string>" in schemas
 
 
 def test_per_group_top_k_is_limited_before_the_shuffle(spark, sf01):
