@@ -42,10 +42,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if root:
+        spark.sparkContext.setCheckpointDir(root)
+        return root
+    current = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return str(current.get()).rsplit("/", 1)[0]
+    raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

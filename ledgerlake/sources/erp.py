@@ -19,6 +19,8 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.sources.tables import spread
+
 # Report kinds; every other kind holds entity records.
 REPORT_KINDS = ("profit_and_loss", "balance_sheet", "cash_flow", "ar_aging", "ap_aging", "trial_balance")
 
@@ -32,8 +34,11 @@ XERO_LISTS = {
     "PurchaseOrders": "PurchaseOrderID",
 }
 
-_QB_ENVELOPE = "struct<QueryResponse: struct<{}>>".format(", ".join(f"{k}: array<string>" for k in QUICKBOOKS_LISTS))
-_XERO_ENVELOPE = "struct<{}>".format(", ".join(f"{k}: array<string>" for k in XERO_LISTS))
+# One envelope schema covering both formats' record lists; a malformed object lands in _corrupt_record.
+_ENVELOPE = "struct<QueryResponse: struct<{}>, {}, _corrupt_record: string>".format(
+    ", ".join(f"{k}: array<string>" for k in QUICKBOOKS_LISTS),
+    ", ".join(f"{k}: array<string>" for k in XERO_LISTS))
+_ENVELOPE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
 def is_parseable(body: F.Column) -> F.Column:
@@ -49,17 +54,30 @@ def split_parseable(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def _is_bare_array() -> F.Column:
+    return F.ltrim(F.col("body")).startswith("[")
+
+
+def _envelope() -> F.Column:
+    return F.from_json(F.col("body"), _ENVELOPE, _ENVELOPE_OPTIONS)
+
+
 def record_list() -> F.Column:
-    """The record list of an entity document's ``body`` as compact JSON texts (null when absent)."""
+    """The record list of an entity document's ``body`` as compact JSON texts (null when absent or unparseable).
+
+    Object bodies are parsed once, with one schema holding both formats'
+    lists and a corrupt-record column that marks malformed text; bare arrays
+    (one quickbooks shape) are checked for validity and read as a list.
+    """
     body = F.col("body")
-    bare = F.ltrim(body).startswith("[")
-    qb = F.from_json(body, _QB_ENVELOPE)["QueryResponse"]
-    qb_list = F.coalesce(*[qb[k] for k in QUICKBOOKS_LISTS])
-    xero = F.from_json(body, _XERO_ENVELOPE)
-    xero_list = F.coalesce(*[xero[k] for k in XERO_LISTS])
-    return (F.when(F.col("provider") == "quickbooks",
-                   F.when(bare, F.from_json(body, "array<string>")).otherwise(qb_list))
-            .when(F.col("provider") == "xero", xero_list))
+    env = _envelope()
+    qb_list = F.coalesce(*[env["QueryResponse"][k] for k in QUICKBOOKS_LISTS])
+    xero_list = F.coalesce(*[env[k] for k in XERO_LISTS])
+    bare = F.when(is_parseable(body), F.from_json(body, "array<string>"))
+    from_object = F.when(env["_corrupt_record"].isNull(),
+                         F.when(F.col("provider") == "quickbooks", qb_list)
+                         .when(F.col("provider") == "xero", xero_list))
+    return F.when(_is_bare_array(), F.when(F.col("provider") == "quickbooks", bare)).otherwise(from_object)
 
 
 def entity_records(documents: DataFrame) -> DataFrame:
@@ -69,15 +87,13 @@ def entity_records(documents: DataFrame) -> DataFrame:
     fetched_at, record_id (null when absent) and record (compact JSON text).
     A document landed twice yields its records twice.
     """
-    docs = documents.filter(~F.col("kind").isin(*REPORT_KINDS) & is_parseable(F.col("body")))
-    xero = F.from_json(F.col("body"), _XERO_ENVELOPE)
-    xero_idf = F.coalesce(*[F.when(xero[k].isNotNull(), F.lit(v)) for k, v in XERO_LISTS.items()])
+    docs = spread(documents.filter(~F.col("kind").isin(*REPORT_KINDS)))
+    env = _envelope()
+    xero_idf = F.coalesce(*[F.when(env[k].isNotNull(), F.lit(v)) for k, v in XERO_LISTS.items()])
     id_field = F.when(F.col("provider") == "quickbooks", F.lit("Id")).otherwise(xero_idf)
-    records = record_list()
     exploded = docs.select("seq", "tenant_id", "provider", "kind", "fetched_at", id_field.alias("_idf"),
-                           F.posexplode(records).alias("pos", "record"))
-    rec = F.try_parse_json(F.col("record"))
-    record_id = F.coalesce(*[F.when(F.col("_idf") == f, F.try_variant_get(rec, f"$.{f}", "string"))
+                           F.posexplode(record_list()).alias("pos", "record"))
+    record_id = F.coalesce(*[F.when(F.col("_idf") == f, F.get_json_object("record", f"$.{f}"))
                              for f in ("Id", *XERO_LISTS.values())])
     return exploded.select("seq", F.col("pos").cast("int"), "tenant_id", "provider", "kind", "fetched_at",
                            record_id.alias("record_id"), "record")
@@ -113,7 +129,7 @@ def report_nodes(documents: DataFrame, max_rows: int = -1) -> DataFrame:
     spark = documents.sparkSession
     spark.conf.set("spark.sql.cteRecursionRowLimit", str(max_rows))
     spark.conf.set("spark.sql.cteRecursionLevelLimit", "-1")
-    docs = documents.filter(F.col("kind").isin(*REPORT_KINDS) & is_parseable(F.col("body")))
+    docs = spread(documents.filter(F.col("kind").isin(*REPORT_KINDS) & is_parseable(F.col("body"))))
     parts = []
     for provider, (top, schema, cells, header, summary, children) in _NODE_FIELDS.items():
         view = f"report_docs_{provider}_{uuid.uuid4().hex[:12]}"

@@ -25,3 +25,17 @@ def once_per_id(df: DataFrame, key: str = "id") -> DataFrame:
     shuffle spreads evenly because ids are unique per event.
     """
     return df.dropDuplicates([key])
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a small input over the cluster before heavy per-row work (JSON parsing).
+
+    A table held in a few large row groups is read by a few tasks; when that
+    is fewer than the cluster's parallelism, the rows are dealt round-robin to
+    that many partitions.  Large inputs already arrive in many splits and are
+    left as they are, so this never adds a shuffle at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

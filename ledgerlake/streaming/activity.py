@@ -31,8 +31,10 @@ def clean_activity(logs: DataFrame, lateness: str | None = "5 days 5 minutes") -
 def land_activity(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str,
                   available_now: bool = True, max_files_per_trigger: int | None = None):
     """Start the landing stream: append clean events to ``table_path``, partitioned by event date."""
-    stream = clean_activity(file_stream(spark, source_path, max_files_per_trigger)).withColumn(
-        "event_date", F.to_date("created_at"))
+    stream = (clean_activity(file_stream(spark, source_path, max_files_per_trigger))
+              .withColumn("event_date", F.to_date("created_at"))
+              # One writer per date: each micro-batch adds one file per date it touches, not one per task.
+              .repartition("event_date"))
     writer = (stream.writeStream.format("parquet").outputMode("append").partitionBy("event_date")
               .option("checkpointLocation", checkpoint_path).option("path", table_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -32,7 +32,7 @@ def spark() -> SparkSession:
     session = build_session("ledgerlake-tests", master="local[4]", conf=conf)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerlake-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlake-ckpt-"))
     yield session
 
 
