@@ -111,10 +111,9 @@ def register_users(users: DataFrame, signups: DataFrame, tenants: DataFrame,
               .when(F.col("_taken").isNotNull(), F.lit("email already registered"))
               .when(F.col("_n") > 1, F.lit("duplicate request")))
     req = req.withColumn("reject_reason", reason)
-    home = (tenants.filter(F.col("status") == "active").agg(F.min("id").alias("tenant_id")))
+    home = tenants.filter(F.col("status") == "active").select(F.min("id")).scalar()
     parts = F.split(name, " ", 2)
-    accepted = req.filter(F.col("reject_reason").isNull())
-    accepted = accepted.withColumn("_one", F.lit(1)).join(home.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    accepted = req.filter(F.col("reject_reason").isNull()).withColumn("tenant_id", home)
     created = accepted.select(
         F.xxhash64("email").alias("id"), "tenant_id", "email", F.get(parts, 0).alias("first_name"),
         F.coalesce(F.get(parts, 1), F.lit("")).alias("last_name"), F.lit(role_name).alias("role_name"),

@@ -68,8 +68,7 @@ def dashboard_catalog(dashboards: DataFrame, categories: DataFrame, access: Data
         out = out.join(own, "id", "left")
     else:
         out = out.withColumn("custom_name", F.lit(None).cast("string")).withColumn("is_enabled", F.lit(None).cast("boolean"))
-    total = out.groupBy().count().withColumnRenamed("count", "total").withColumn("_one", F.lit(1))
-    out = out.withColumn("_one", F.lit(1)).join(total, "_one").drop("_one")
+    out = out.withColumn("total", out.select(F.count(F.lit(1))).scalar())
     return out.select(
         "id", "name", "category_id", "category_name", "category_color", "display_order", "refresh_cycle",
         F.coalesce("kpi_count", F.lit(0)).cast("bigint").alias("kpi_count"),

@@ -110,8 +110,14 @@ def _log_people(logs: DataFrame, users: DataFrame, tenants: DataFrame | None = N
 
 
 def attach_totals(page: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add the columns of the one-row ``totals`` to every row of ``page``."""
-    return page.withColumn("_one", F.lit(1)).join(totals.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    """Add the columns of the one-row aggregate ``totals`` to every row of ``page``.
+
+    Each column becomes a scalar subquery: the aggregate runs once and its
+    value is inlined, so no join is planned.
+    """
+    for c in totals.columns:
+        page = page.withColumn(c, totals.select(c).scalar())
+    return page
 
 
 def activity_log_search(logs: DataFrame, users: DataFrame, tenants: DataFrame, action: str = "all",
