@@ -26,7 +26,8 @@ from ledgerlake.streaming.common import file_stream, run_to_completion
 ENTITY_TABLES = ("erp_invoices", "erp_purchase_orders", "erp_gl_accounts", "erp_suppliers")
 
 
-def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
+def batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of the complete ``batch=<id>`` folders below ``folder``, in order."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(path):
@@ -38,7 +39,7 @@ def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
 
 def latest_version(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
     """The newest complete ``batch=<id>`` version below ``folder`` (optionally older than ``before``)."""
-    ids = [i for i in _batch_ids(spark, folder) if before is None or i < before]
+    ids = [i for i in batch_ids(spark, folder) if before is None or i < before]
     return spark.read.parquet(f"{folder}/batch={ids[-1]}") if ids else None
 
 
@@ -79,11 +80,11 @@ def start_sync(spark: SparkSession, source_path: str, connections: DataFrame, st
 def sync_state(spark: SparkSession, state_dir: str, connections: DataFrame) -> dict[str, DataFrame]:
     """Current outcome, entity tables and KPI tables from the state the stream has written."""
     out: dict[str, DataFrame] = {}
-    parts = spark.read.parquet(*[f"{state_dir}/outcome/batch={i}" for i in _batch_ids(spark, f"{state_dir}/outcome")])
+    parts = spark.read.parquet(*[f"{state_dir}/outcome/batch={i}" for i in batch_ids(spark, f"{state_dir}/outcome")])
     out["outcome"] = sync.combine_outcome_parts(parts, connections)
     for name in ENTITY_TABLES:
         out[name] = latest_version(spark, f"{state_dir}/{name}")
-    kpi_batches = _batch_ids(spark, f"{state_dir}/kpis")
+    kpi_batches = batch_ids(spark, f"{state_dir}/kpis")
     if kpi_batches:
         kpis = spark.read.parquet(*[f"{state_dir}/kpis/batch={i}" for i in kpi_batches])
         out["kpi_definitions"] = sync.kpi_definitions(kpis)

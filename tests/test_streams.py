@@ -84,3 +84,21 @@ def test_live_charts_zero_fill(spark, sf01, workdir, as_of):
     assert all(r["count"] == 12 for r in per_tenant)
     labels = sorted({r.label for r in chart.select("label").collect()})
     assert labels == [f"{h:02d}:00" for h in range(12, 24)]
+
+
+def test_webhook_intake_stream_equals_batch(spark, sf01, workdir):
+    from ledgerlake.operators import webhooks
+    from ledgerlake.streaming import webhooks as webhook_stream
+
+    # A made-up verifier key: deliveries signed with other keys are rejected, which is what is compared.
+    keys = {"quickbooks": "made-up-key", "xero": "made-up-key"}
+    deliveries = spark.read.parquet(os.path.join(sf01, "erp_notifications.parquet"))
+    signed = deliveries.withColumn("signature", webhooks.hmac_sha256_base64(F.col("body"), "made-up-key"))
+    landing = f"{workdir}/hooks"
+    signed.filter("seq % 2 = 0").write.parquet(landing)
+    state = f"{workdir}/intake"
+    webhook_stream.run_intake(spark, landing, keys, state)
+    signed.filter("seq % 2 = 1").write.mode("append").parquet(landing)
+    events = webhook_stream.run_intake(spark, landing, keys, state)
+    accepted, _ = webhooks.verify_deliveries(signed, keys)
+    assert rows_of(events) == rows_of(webhooks.flatten_events(accepted))
