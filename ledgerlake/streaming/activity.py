@@ -48,3 +48,9 @@ def run_landing(spark: SparkSession, source_path: str, work_dir: str,
     run_to_completion(land_activity(spark, source_path, table, f"{work_dir}/checkpoint",
                                     max_files_per_trigger=max_files_per_trigger))
     return spark.read.parquet(table).select(*ACTIVITY_COLUMNS)
+
+
+ACTIVITY_LOG_STREAM_SQL = """
+SELECT DISTINCT id, tenant_id, user_id, action, lower(trim(action)) AS action_key, entity_type, entity_id, created_at
+FROM audit_logs
+"""

@@ -128,3 +128,25 @@ def run_rollup(spark: SparkSession, source_path: str, work_dir: str, rollup=hour
     run_to_completion(query)
     closed = spark.read.schema(rollup(spark.read.parquet(source_path), None).schema).parquet(sink)
     return complete_hours(closed, spark.read.parquet(source_path), rollup, keys)
+
+
+LIVE_HOURLY_REVENUE_SQL = """
+WITH h AS (SELECT unnest(generate_series(TIMESTAMPTZ '2026-06-30 12:00:00+00', TIMESTAMPTZ '2026-06-30 23:00:00+00',
+                                         INTERVAL 1 HOUR)) AS hour),
+s AS (SELECT * FROM bank_transactions
+      WHERE created_at >= TIMESTAMPTZ '2026-06-30 12:00:00+00' AND created_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'),
+t AS (SELECT DISTINCT tenant_id FROM s),
+r AS (SELECT tenant_id, date_trunc('hour', created_at) AS hour, sum(amount) FILTER (WHERE amount > 0) AS revenue
+      FROM s GROUP BY 1, 2)
+SELECT t.tenant_id, h.hour, strftime(h.hour AT TIME ZONE 'UTC', '%H:00') AS label,
+       CAST(coalesce(r.revenue, 0) AS DECIMAL(28,2)) AS revenue
+FROM t CROSS JOIN h LEFT JOIN r ON r.tenant_id = t.tenant_id AND r.hour = h.hour
+"""
+
+LIVE_CATEGORY_REVENUE_SQL = """
+SELECT tenant_id, category, CAST(sum(amount) AS DECIMAL(28,2)) AS revenue, count(*) AS count
+FROM bank_transactions
+WHERE created_at >= TIMESTAMPTZ '2026-06-30 12:00:00+00' AND created_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'
+  AND amount > 0
+GROUP BY 1, 2
+"""
