@@ -213,3 +213,17 @@ def incremental_extract(records: DataFrame, connections: DataFrame, as_of: str |
     kept = rows.filter(F.when(incremental, keep_incremental).otherwise(keep_full))
     return kept.select("seq", "pos", "tenant_id", "provider", "kind",
                        F.when(incremental, F.lit("incremental")).otherwise(F.lit("full")).alias("mode"))
+
+
+def merge_kpi_values(existing: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Fold a newer sync's KPI values into the stored ones: a newer value for the same
+    (tenant, dashboard, key, day) replaces the stored one; everything else is kept."""
+    key = ["tenant_id", "dashboard_id", "key", "recorded_at"]
+    return existing.join(fresh.select(*key), key, "left_anti").unionByName(fresh.select(*existing.columns))
+
+
+def replace_snapshots(existing: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Replace the whole snapshot of every (tenant, dashboard) present in ``fresh``; keep the others."""
+    key = ["tenant_id", "dashboard_id"]
+    kept = existing.join(fresh.select(*key).distinct(), key, "left_anti")
+    return kept.unionByName(fresh.select(*existing.columns))

@@ -192,3 +192,19 @@ def mark_notifications_read(notifications: DataFrame, reads: DataFrame) -> DataF
                         if c == "is_read" else
                         F.coalesce(F.col("read_at"), F.col("_read")).alias(c) if c == "read_at" else F.col(c)
                         for c in notifications.columns])
+
+
+def list_ordered(table: DataFrame, order_by: list[tuple[str, bool]], filters: dict[str, object] | None = None,
+                 scope: str = "tenant_id") -> DataFrame:
+    """An unpaged list per ``scope`` with its order as a ``rank`` column (accounts by code, campaigns
+    by start date descending, forecasts by period, active bank accounts).
+
+    The rank is computed with the skew-safe group rank, so a tenant with most
+    of the rows is still ordered by many tasks.
+    """
+    from ledgerlake.functions.ranking import rank_in_groups
+
+    rows = table
+    for col, value in (filters or {}).items():
+        rows = rows.filter(F.col(col) == value)
+    return rank_in_groups(rows, [scope], [*order_by, ("id", True)])

@@ -92,3 +92,24 @@ def test_catalog_counts_roles_and_alerts(spark):
     assert alerts.count() == 20 and alerts.agg(F.min("id")).first()[0] == 40
     feed = dash.notification_feed(notes, dashboards, limit=80)
     assert feed.count() == 50 and {r.dashboard_name for r in feed.collect()} == {"P&L"}
+
+
+def test_incremental_kpi_folds_and_ordered_lists(spark):
+    from ledgerlake.operators import erp_sync as sync
+
+    d = dt.date(2026, 6, 1)
+    stored = spark.createDataFrame([("a", 1, "revenue", d, 1.0, "$1", "xero"), ("a", 1, "cogs", d, 2.0, "$2", "xero")],
+                                   "tenant_id string, dashboard_id int, key string, recorded_at date, raw double, "
+                                   "display string, source string")
+    newer = spark.createDataFrame([("a", 1, "revenue", d, 5.0, "$5", "quickbooks")], stored.schema)
+    merged = {r.key: r.raw for r in sync.merge_kpi_values(stored, newer).collect()}
+    assert merged == {"revenue": 5.0, "cogs": 2.0}
+    snaps = spark.createDataFrame([("a", 1, "revenue", 1.0), ("a", 1, "cogs", 2.0), ("a", 2, "equity", 3.0)],
+                                  "tenant_id string, dashboard_id int, key string, raw double")
+    fresh = spark.createDataFrame([("a", 1, "revenue", 9.0)], snaps.schema)
+    out = sorted((r.dashboard_id, r.key, r.raw) for r in sync.replace_snapshots(snaps, fresh).collect())
+    assert out == [(1, "revenue", 9.0), (2, "equity", 3.0)]
+    campaigns = spark.createDataFrame([("a", 1, dt.date(2026, 1, 1)), ("a", 2, dt.date(2026, 3, 1)),
+                                       ("a", 3, None)], "tenant_id string, id long, start_date date")
+    ranked = {r.id: r["rank"] for r in records.list_ordered(campaigns, [("start_date", False)]).collect()}
+    assert ranked == {2: 1, 1: 2, 3: 3}
