@@ -11,8 +11,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``.
 
     Nothing is selected here: each report selects its own columns and filters,
-    and Catalyst pushes both into the Parquet scan.
+    and Catalyst pushes both into the Parquet scan.  Report days, weeks and
+    hours are UTC, so the session clock is put on UTC first.
     """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
