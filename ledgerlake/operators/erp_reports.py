@@ -89,16 +89,8 @@ def _metric_grid(documents: DataFrame, labels: DataFrame, provider: str) -> Data
     return docs.select("seq", "tenant_id", "kind").join(F.broadcast(metrics), "kind")
 
 
-def qbo_report_values(nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """Labelled totals of quickbooks statements: one row per (document, metric).
-
-    A node matches a label when the first cell of its summary, else its own
-    first cell, contains it (any case).  If some node has such a cell equal
-    to the label (any case, outer spaces ignored) only exact matches count.
-    The first match in pre-order wins and its value is the second cell of the
-    matching cells.  The fallback label is used only when the first label
-    matches nothing.
-    """
+def _qbo_matches(nodes: DataFrame) -> DataFrame:
+    """(seq, metric, label, text) of each quickbooks metric that matched a label."""
     labels = label_table(nodes.sparkSession, "quickbooks")
     qn = nodes.filter((F.col("provider") == "quickbooks") & F.col("kind").isin(*STATEMENT_KINDS))
     j = qn.select("seq", "kind", "path", "cells", "summary").join(F.broadcast(labels), "kind")
@@ -119,11 +111,25 @@ def qbo_report_values(nodes: DataFrame, documents: DataFrame) -> DataFrame:
     chosen = per_label.groupBy("seq", "metric").agg(
         F.min_by(F.struct("label", F.when(F.col("any_exact"), F.col("v_exact")).otherwise(F.col("v_hit"))
                           .alias("text")), "priority").alias("m"))
+    return chosen.select("seq", "metric", F.col("m.label").alias("label_used"),
+                         lenient_number(F.col("m.text")).alias("value"))
+
+
+def qbo_report_values(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """Labelled totals of quickbooks statements: one row per (document, metric).
+
+    A node matches a label when the first cell of its summary, else its own
+    first cell, contains it (any case).  If some node has such a cell equal
+    to the label (any case, outer spaces ignored) only exact matches count.
+    The first match in pre-order wins and its value is the second cell of the
+    matching cells.  The fallback label is used only when the first label
+    matches nothing.
+    """
+    labels = label_table(nodes.sparkSession, "quickbooks")
     grid = _metric_grid(documents, labels, "quickbooks")
-    out = grid.join(chosen, ["seq", "metric"], "left")
-    return out.select("seq", "tenant_id", "kind", "metric", F.col("m.label").alias("label_used"),
-                      F.when(F.col("m").isNull(), F.lit(0.0)).otherwise(lenient_number(F.col("m.text")))
-                      .alias("value"))
+    out = grid.join(_qbo_matches(nodes), ["seq", "metric"], "left")
+    return out.select("seq", "tenant_id", "kind", "metric", "label_used",
+                      F.coalesce("value", F.lit(0.0)).alias("value"))
 
 
 def _first_value_after(cells: F.Column, matches) -> F.Column:
@@ -134,20 +140,8 @@ def _first_value_after(cells: F.Column, matches) -> F.Column:
     return F.when(first_num.isNull(), F.lit(0.0)).otherwise(lenient_number(first_num))
 
 
-def xero_report_values(nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """Labelled totals of xero statements, with the zero-skipping search: one row per (document, metric).
-
-    A node matches when any cell contains the label (any case); exact cells
-    only if the document has one.  Its value is the first cell right of the
-    matching cell that begins with a number.  Searching in pre-order, a zero
-    value hides the rest of its parent's subtree (the whole document at the
-    top level); the first visible non-zero value is the result, else 0.  The
-    fallback label's result is used when the first label's is 0.
-
-    The matches of one label in one document are gathered into one array
-    (bounded by that document's size) and the hiding rule is applied to it
-    with array functions.
-    """
+def _xero_results(nodes: DataFrame) -> DataFrame:
+    """(seq, metric, value) of each xero metric with at least one match, fallback applied."""
     labels = label_table(nodes.sparkSession, "xero")
     xn = nodes.filter((F.col("provider") == "xero") & F.col("kind").isin(*STATEMENT_KINDS))
     j = xn.select("seq", "kind", "path", "cells").join(F.broadcast(labels), "kind")
@@ -182,18 +176,34 @@ def xero_report_values(nodes: DataFrame, documents: DataFrame) -> DataFrame:
     chosen = per_label.groupBy("seq", "metric").agg(
         F.max(F.when(F.col("priority") == 0, F.col("v"))).alias("v0"),
         F.max(F.when(F.col("priority") == 1, F.col("v"))).alias("v1"))
-    grid = _metric_grid(documents, labels, "xero")
-    out = grid.join(chosen, ["seq", "metric"], "left")
     first = F.coalesce(F.col("v0"), F.lit(0.0))
     value = F.when(first != 0, first).otherwise(F.coalesce(F.col("v1"), F.lit(0.0)))
-    return out.select("seq", "tenant_id", "kind", "metric", value.alias("value"))
+    return chosen.select("seq", "metric", value.alias("value"))
+
+
+def xero_report_values(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """Labelled totals of xero statements, with the zero-skipping search: one row per (document, metric).
+
+    A node matches when any cell contains the label (any case); exact cells
+    only if the document has one.  Its value is the first cell right of the
+    matching cell that begins with a number.  Searching in pre-order, a zero
+    value hides the rest of its parent's subtree (the whole document at the
+    top level); the first visible non-zero value is the result, else 0.  The
+    fallback label's result is used when the first label's is 0.
+
+    The matches of one label in one document are gathered into one array
+    (bounded by that document's size) and the hiding rule is applied to it
+    with array functions.
+    """
+    labels = label_table(nodes.sparkSession, "xero")
+    grid = _metric_grid(documents, labels, "xero")
+    out = grid.join(_xero_results(nodes), ["seq", "metric"], "left")
+    return out.select("seq", "tenant_id", "kind", "metric", F.coalesce("value", F.lit(0.0)).alias("value"))
 
 
 def report_values(nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """(seq, metric, value) of both formats."""
-    cols = ["seq", "metric", "value"]
-    return qbo_report_values(nodes, documents).select(*cols).unionByName(
-        xero_report_values(nodes, documents).select(*cols))
+    """(seq, metric, value) of both formats for metrics that matched; others are 0 in the figures."""
+    return _qbo_matches(nodes).select("seq", "metric", "value").unionByName(_xero_results(nodes))
 
 
 def statement_figures(values: DataFrame, headers: DataFrame) -> DataFrame:
@@ -207,6 +217,16 @@ def statement_figures(values: DataFrame, headers: DataFrame) -> DataFrame:
                                        for m in metrics])
     docs = headers.filter(F.col("kind").isin(*STATEMENT_KINDS))
     out = docs.join(wide, "seq", "left")
+    # A metric the document's format reports but no label matched is 0; xero reports no operating income.
+    filled = []
+    for m in metrics:
+        reported = F.lit(False)
+        for provider, kinds in STATEMENT_LABELS.items():
+            for kind, pairs in kinds.items():
+                if m in dict(pairs):
+                    reported = reported | ((F.col("provider") == provider) & (F.col("kind") == kind))
+        filled.append(F.when(reported, F.coalesce(F.col(m), F.lit(0.0))).alias(m))
+    out = out.select("seq", "tenant_id", "provider", "kind", "fetched_at", "period", *filled)
     return out.select(
         "seq", "tenant_id", "provider", "kind", "fetched_at", "period", *metrics,
         (F.col("current_assets") - F.col("current_liabilities")).alias("working_capital"),
