@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import cash, invoices as inv, ledger
-from ledgerlake.session import scratch_path
+from ledgerlake.session import checkpoint_root, scratch_path
 from ledgerlake.sources.sinks import append_rows, write_version
 from ledgerlake.sources.tables import read_table
 
@@ -92,7 +92,8 @@ def patch_invoices(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     out_dir = out_dir or scratch_path(spark, "patch_invoices")
     invoices = _t(spark, tables_dir, "invoices")
     valid, rejected = inv.invoice_changes(_t(spark, tables_dir, "record_changes"), invoices)
-    patched = inv.apply_invoice_changes(invoices, valid)
+    checkpoint_root(spark)
+    patched = inv.apply_invoice_changes(invoices, valid.checkpoint())
     append_rows(rejected, f"{out_dir}/invoice_change_rejects")
     path = write_version(patched, f"{out_dir}/invoices")
     return spark.read.parquet(path)

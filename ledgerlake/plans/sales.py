@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import deals as d
-from ledgerlake.session import scratch_path
+from ledgerlake.session import checkpoint_root, scratch_path
 from ledgerlake.sources.sinks import append_rows, write_version
 from ledgerlake.sources.tables import read_table
 
@@ -39,7 +39,9 @@ def patch_deals(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     out_dir = out_dir or scratch_path(spark, "patch_deals")
     deals = read_table(spark, tables_dir, "deals")
     valid, rejected = d.deal_changes(read_table(spark, tables_dir, "record_changes"), deals)
-    state, history = d.apply_deal_changes(deals, valid)
+    checkpoint_root(spark)
+    # The parsed changes feed three writes; parse and match them once.
+    state, history = d.apply_deal_changes(deals, valid.checkpoint())
     append_rows(rejected, f"{out_dir}/deal_change_rejects")
     write_version(history, f"{out_dir}/deal_history")
     return spark.read.parquet(write_version(state, f"{out_dir}/deals"))
