@@ -10,16 +10,23 @@ from pyspark.sql import functions as F
 LEADING_NUMBER = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"
 
 
-def lenient_number(text: Column) -> Column:
-    """Parse the leading number of ``text`` after removing thousands commas; 0 when there is none."""
-    cleaned = F.regexp_replace(F.coalesce(text, F.lit("")), ",", "")
+def lenient_number(text: Column, strip_commas: bool = True) -> Column:
+    """Parse the leading number of ``text`` after removing thousands commas; 0 when there is none.
+
+    With ``strip_commas=False`` a comma ends the number (``1,234.5`` reads 1),
+    as a plain leading-number parse does.
+    """
+    cleaned = F.coalesce(text, F.lit(""))
+    if strip_commas:
+        cleaned = F.regexp_replace(cleaned, ",", "")
     head = F.regexp_extract(cleaned, LEADING_NUMBER, 1)
     return F.coalesce(F.nullif(head, F.lit("")).try_cast("double"), F.lit(0.0))
 
 
-def starts_with_number(text: Column) -> Column:
-    """True when ``text`` (commas removed) begins with a number."""
-    return F.coalesce(F.regexp_like(F.regexp_replace(text, ",", ""), F.lit(LEADING_NUMBER)), F.lit(False))
+def starts_with_number(text: Column, strip_commas: bool = True) -> Column:
+    """True when ``text`` (commas removed unless ``strip_commas`` is false) begins with a number."""
+    cleaned = F.regexp_replace(text, ",", "") if strip_commas else text
+    return F.coalesce(F.regexp_like(cleaned, F.lit(LEADING_NUMBER)), F.lit(False))
 
 
 def lenient_money(text: Column) -> Column:

@@ -89,8 +89,13 @@ def _metric_grid(documents: DataFrame, labels: DataFrame, provider: str) -> Data
     return docs.select("seq", "tenant_id", "kind").join(F.broadcast(metrics), "kind")
 
 
-def _qbo_matches(nodes: DataFrame) -> DataFrame:
-    """(seq, metric, label, text) of each quickbooks metric that matched a label."""
+def _qbo_matches(nodes: DataFrame, literal: bool = False) -> DataFrame:
+    """(seq, metric, label, text) of each quickbooks metric that matched a label.
+
+    ``literal=True`` reproduces the original parser: no preference for exact
+    labels, and the value is always read from the node's own cells, so a
+    total held only in a summary reads 0.
+    """
     labels = label_table(nodes.sparkSession, "quickbooks")
     qn = nodes.filter((F.col("provider") == "quickbooks") & F.col("kind").isin(*STATEMENT_KINDS))
     j = qn.select("seq", "kind", "path", "cells", "summary").join(F.broadcast(labels), "kind")
@@ -100,10 +105,12 @@ def _qbo_matches(nodes: DataFrame) -> DataFrame:
     c_hit = F.coalesce(F.lower(c0).contains(lab), F.lit(False))
     s_ex = F.coalesce(F.lower(F.trim(s0)) == lab, F.lit(False))
     c_ex = F.coalesce(F.lower(F.trim(c0)) == lab, F.lit(False))
-    j = j.select("seq", "metric", "priority", "label", "path",
-                 (s_hit | c_hit).alias("hit"), (s_ex | c_ex).alias("exact"),
-                 F.when(s_hit, F.get(F.col("summary"), 1)).otherwise(F.get(F.col("cells"), 1)).alias("v_hit"),
-                 F.when(s_ex, F.get(F.col("summary"), 1)).otherwise(F.get(F.col("cells"), 1)).alias("v_exact"))
+    own = F.get(F.col("cells"), 1)
+    v_hit = own if literal else F.when(s_hit, F.get(F.col("summary"), 1)).otherwise(own)
+    v_exact = own if literal else F.when(s_ex, F.get(F.col("summary"), 1)).otherwise(own)
+    exact = F.lit(False) if literal else (s_ex | c_ex)
+    j = j.select("seq", "metric", "priority", "label", "path", (s_hit | c_hit).alias("hit"), exact.alias("exact"),
+                 v_hit.alias("v_hit"), v_exact.alias("v_exact"))
     per_label = j.filter("hit").groupBy("seq", "metric", "priority", "label").agg(
         F.max("exact").alias("any_exact"),
         F.min_by("v_exact", F.when(F.col("exact"), F.col("path"))).alias("v_exact"),
@@ -115,7 +122,7 @@ def _qbo_matches(nodes: DataFrame) -> DataFrame:
                          lenient_number(F.col("m.text")).alias("value"))
 
 
-def qbo_report_values(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+def qbo_report_values(nodes: DataFrame, documents: DataFrame, literal: bool = False) -> DataFrame:
     """Labelled totals of quickbooks statements: one row per (document, metric).
 
     A node matches a label when the first cell of its summary, else its own
@@ -127,34 +134,40 @@ def qbo_report_values(nodes: DataFrame, documents: DataFrame) -> DataFrame:
     """
     labels = label_table(nodes.sparkSession, "quickbooks")
     grid = _metric_grid(documents, labels, "quickbooks")
-    out = grid.join(_qbo_matches(nodes), ["seq", "metric"], "left")
+    out = grid.join(_qbo_matches(nodes, literal), ["seq", "metric"], "left")
     return out.select("seq", "tenant_id", "kind", "metric", "label_used",
                       F.coalesce("value", F.lit(0.0)).alias("value"))
 
 
-def _first_value_after(cells: F.Column, matches) -> F.Column:
+def _first_value_after(cells: F.Column, matches, strip_commas: bool = True) -> F.Column:
     """Value of the first numeric cell right of the first cell satisfying ``matches``; 0 if none."""
     idx = F.array_position(F.transform(cells, matches), True)
     after = F.slice(cells, (idx + 1).cast("int"), F.greatest(F.size(cells) - idx, F.lit(0)).cast("int"))
-    first_num = F.get(F.filter(after, lambda c: starts_with_number(c)), 0)
-    return F.when(first_num.isNull(), F.lit(0.0)).otherwise(lenient_number(first_num))
+    first_num = F.get(F.filter(after, lambda c: starts_with_number(c, strip_commas)), 0)
+    return F.when(first_num.isNull(), F.lit(0.0)).otherwise(lenient_number(first_num, strip_commas))
+
 
+def _xero_results(nodes: DataFrame, literal: bool = False) -> DataFrame:
+    """(seq, metric, value) of each xero metric with at least one match, fallback applied.
 
-def _xero_results(nodes: DataFrame) -> DataFrame:
-    """(seq, metric, value) of each xero metric with at least one match, fallback applied."""
+    ``literal=True`` reproduces the original parser: no preference for exact
+    labels, and numbers keep their thousands commas (``1,234.5`` reads 1).
+    """
     labels = label_table(nodes.sparkSession, "xero")
     xn = nodes.filter((F.col("provider") == "xero") & F.col("kind").isin(*STATEMENT_KINDS))
     j = xn.select("seq", "kind", "path", "cells").join(F.broadcast(labels), "kind")
     lab = F.lower(F.col("label"))
     hit = F.exists("cells", lambda c: F.coalesce(F.lower(c).contains(lab), F.lit(False)))
-    exact = F.exists("cells", lambda c: F.coalesce(F.lower(F.trim(c)) == lab, F.lit(False)))
+    exact = F.lit(False) if literal else F.exists(
+        "cells", lambda c: F.coalesce(F.lower(F.trim(c)) == lab, F.lit(False)))
+    strip = not literal
     j = j.filter(hit).select(
         "seq", "metric", "priority", F.struct(
             F.col("path"), exact.alias("exact"),
-            _first_value_after(F.col("cells"), lambda c: F.coalesce(F.lower(c).contains(lab), F.lit(False)))
-            .alias("v_hit"),
-            _first_value_after(F.col("cells"), lambda c: F.coalesce(F.lower(F.trim(c)) == lab, F.lit(False)))
-            .alias("v_exact")).alias("m"))
+            _first_value_after(F.col("cells"), lambda c: F.coalesce(F.lower(c).contains(lab), F.lit(False)),
+                               strip).alias("v_hit"),
+            _first_value_after(F.col("cells"), lambda c: F.coalesce(F.lower(F.trim(c)) == lab, F.lit(False)),
+                               strip).alias("v_exact")).alias("m"))
     per_label = j.groupBy("seq", "metric", "priority").agg(F.sort_array(F.collect_list("m")).alias("ms"))
     any_exact = F.exists("ms", lambda m: m["exact"])
     candidates = F.transform(
@@ -181,7 +194,7 @@ def _xero_results(nodes: DataFrame) -> DataFrame:
     return chosen.select("seq", "metric", value.alias("value"))
 
 
-def xero_report_values(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+def xero_report_values(nodes: DataFrame, documents: DataFrame, literal: bool = False) -> DataFrame:
     """Labelled totals of xero statements, with the zero-skipping search: one row per (document, metric).
 
     A node matches when any cell contains the label (any case); exact cells
@@ -197,13 +210,13 @@ def xero_report_values(nodes: DataFrame, documents: DataFrame) -> DataFrame:
     """
     labels = label_table(nodes.sparkSession, "xero")
     grid = _metric_grid(documents, labels, "xero")
-    out = grid.join(_xero_results(nodes), ["seq", "metric"], "left")
+    out = grid.join(_xero_results(nodes, literal), ["seq", "metric"], "left")
     return out.select("seq", "tenant_id", "kind", "metric", F.coalesce("value", F.lit(0.0)).alias("value"))
 
 
-def report_values(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+def report_values(nodes: DataFrame, documents: DataFrame, literal: bool = False) -> DataFrame:
     """(seq, metric, value) of both formats for metrics that matched; others are 0 in the figures."""
-    return _qbo_matches(nodes).select("seq", "metric", "value").unionByName(_xero_results(nodes))
+    return _qbo_matches(nodes, literal).select("seq", "metric", "value").unionByName(_xero_results(nodes, literal))
 
 
 def statement_figures(values: DataFrame, headers: DataFrame) -> DataFrame:
@@ -251,24 +264,30 @@ def cash_flow(figures: DataFrame) -> DataFrame:
     return figures.filter(F.col("kind") == "cash_flow").select("seq", "tenant_id", "provider", *CASH_METRICS)
 
 
-def aging_totals(nodes: DataFrame, headers: DataFrame) -> DataFrame:
+def aging_totals(nodes: DataFrame, headers: DataFrame, literal: bool = False) -> DataFrame:
     """Aging bucket totals of every aging document of both formats, by position.
 
     quickbooks reads top-level rows: rows with 7 or more cells add cells 2-6
     to the five buckets, and every row with a cell adds its last cell to the
     total.  xero reads second-level rows with 6 or more cells: cells 1-5 to
     the buckets and the last cell to the total.  overdue = total - current.
+    ``literal=True`` keeps thousands commas in xero numbers, as the original
+    parser did.
     """
     qb = F.col("provider") == "quickbooks"
+
+    def num(text):
+        return F.when(qb | F.lit(not literal), lenient_number(text)).otherwise(lenient_number(text, False))
+
     n = F.size("cells")
     in_scope = F.when(qb, F.size("path") == 1).otherwise(F.size("path") == 2)
     long_row = in_scope & F.when(qb, n >= 7).otherwise(n >= 6)
     first = F.when(qb, F.lit(2)).otherwise(F.lit(1))
     total_ok = in_scope & F.when(qb, n >= 1).otherwise(n >= 6)
     rows = nodes.filter(F.col("kind").isin(*AGING_KINDS))
-    sums = [F.sum(F.when(long_row, lenient_number(F.get(F.col("cells"), first + i))).otherwise(0.0)).alias(b)
+    sums = [F.sum(F.when(long_row, num(F.get(F.col("cells"), first + i))).otherwise(0.0)).alias(b)
             for i, b in enumerate(AGING_BUCKETS)]
-    sums.append(F.sum(F.when(total_ok, lenient_number(F.get(F.col("cells"), n - 1))).otherwise(0.0)).alias("total"))
+    sums.append(F.sum(F.when(total_ok, num(F.get(F.col("cells"), n - 1))).otherwise(0.0)).alias("total"))
     per_doc = rows.groupBy("seq").agg(*sums)
     docs = headers.filter(F.col("kind").isin(*AGING_KINDS))
     out = docs.select("seq", "tenant_id", "provider", "kind", "fetched_at").join(per_doc, "seq", "left")
@@ -286,9 +305,9 @@ def qbo_aging_totals(nodes: DataFrame, headers: DataFrame) -> DataFrame:
     return aging_totals(nodes, headers).filter(F.col("provider") == "quickbooks").select(*AGING_COLUMNS)
 
 
-def xero_aging_totals(nodes: DataFrame, headers: DataFrame) -> DataFrame:
+def xero_aging_totals(nodes: DataFrame, headers: DataFrame, literal: bool = False) -> DataFrame:
     """Aging totals of xero aging documents (see :func:`aging_totals`)."""
-    return aging_totals(nodes, headers).filter(F.col("provider") == "xero").select(*AGING_COLUMNS)
+    return aging_totals(nodes, headers, literal).filter(F.col("provider") == "xero").select(*AGING_COLUMNS)
 
 
 # Dashboard of each report kind's KPIs.

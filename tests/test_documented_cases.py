@@ -153,3 +153,22 @@ def test_client_without_subscriptions_receives_every_dashboard(spark):
                                     "update_id long, tenant_id string, dashboard_id bigint, kind string")
     access = spark.createDataFrame([], "role_name string, dashboard_id bigint")
     assert sorted(r.update_id for r in subs.route_updates(updates, state, access).collect()) == [1, 2]
+
+
+def test_literal_mode_reproduces_the_original_parser(spark):
+    summary_only = _qb_doc([{"Summary": {"ColData": [{"value": "Total Income"}, {"value": "1,200.50"}]}}])
+    xero = json.dumps({"Reports": [{"ReportDate": "1 June 2026", "Rows": [
+        {"Cells": [{"Value": "Total Income"}, {"Value": "1,234.50"}]}]}]})
+    xero_aging = json.dumps({"Reports": [{"Rows": [{"RowType": "Section", "Rows": [
+        {"Cells": [{"Value": v} for v in ["a", "1,000", "2", "3", "4", "5", "1,015"]]}]}]}]})
+    nodes, headers = _nodes(spark, [(1, "t", "quickbooks", "profit_and_loss", None, summary_only),
+                                    (2, "t", "xero", "profit_and_loss", None, xero),
+                                    (3, "t", "xero", "ap_aging", None, xero_aging)])
+    fixed = {r.seq: r.value for r in rep.qbo_report_values(nodes, headers).filter("metric = 'revenue'").collect()}
+    literal = {r.seq: r.value for r in
+               rep.qbo_report_values(nodes, headers, literal=True).filter("metric = 'revenue'").collect()}
+    assert fixed == {1: 1200.5} and literal == {1: 0.0}
+    assert rep.xero_report_values(nodes, headers).filter("metric = 'revenue'").collect()[0].value == 1234.5
+    assert rep.xero_report_values(nodes, headers, literal=True).filter("metric = 'revenue'").collect()[0].value == 1.0
+    assert rep.xero_aging_totals(nodes, headers).collect()[0].total == 1015.0
+    assert rep.xero_aging_totals(nodes, headers, literal=True).collect()[0].current == 1.0
