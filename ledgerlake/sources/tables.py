@@ -22,12 +22,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def once_per_id(df: DataFrame, key: str = "id") -> DataFrame:
     """Keep one row per ``key`` for tables whose repeated rows are whole copies.
 
-    The audit log and the ledger receive some rows twice with the same id.
-    ``dropDuplicates`` becomes a partial + final hash aggregate on the key, so
-    copies inside one input split are removed before the shuffle and the
-    shuffle spreads evenly because ids are unique per event.
+    The audit log and the ledger receive some rows twice with the same id, and
+    such rows are identical.  Removing identical rows (``distinct`` over the
+    selected columns, which include ``key``) is then the same as keeping one
+    row per id, and it plans as a partial + final hash aggregate: copies in one
+    input split go before the shuffle, and no sort is needed (keeping "any
+    row per id" instead would need a sort-based aggregate over text columns).
     """
-    return df.dropDuplicates([key])
+    if key not in df.columns:
+        raise ValueError(f"{key} must be among the selected columns")
+    return df.distinct()
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
