@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.numbers import (lenient_number, money_text, percent_text, ratio_text,
-                                          round_half_up, safe_ratio, starts_with_number)
+from ledgerlake.functions.numbers import (lenient_number, money_text, percent_text, ratio_text, safe_ratio,
+                                          starts_with_number)
 
 STATEMENT_KINDS = ("profit_and_loss", "balance_sheet", "cash_flow")
 AGING_KINDS = ("ar_aging", "ap_aging")
