@@ -102,14 +102,14 @@ def register_users(users: DataFrame, signups: DataFrame, tenants: DataFrame,
     req = signups.select("request_id", "name", F.lower(F.trim("email")).alias("email"), "accepted_terms")
     taken = users.select(F.lower(F.trim("email")).alias("email")).filter(F.col("email").isNotNull()) \
         .distinct().withColumn("_taken", F.lit(True))
-    first = Window.partitionBy("email").orderBy("request_id")
-    req = req.join(taken, "email", "left").withColumn("_n", F.row_number().over(first))
+    first = req.filter(F.col("email").isNotNull()).groupBy("email").agg(F.min("request_id").alias("_first"))
+    req = req.join(taken, "email", "left").join(first, "email", "left")
     name = F.trim(F.col("name"))
     reason = (F.when(~F.coalesce(F.col("accepted_terms"), F.lit(False)), F.lit("terms not accepted"))
               .when(name.isNull() | (name == ""), F.lit("name missing"))
               .when(F.col("email").isNull() | (F.col("email") == ""), F.lit("email missing"))
               .when(F.col("_taken").isNotNull(), F.lit("email already registered"))
-              .when(F.col("_n") > 1, F.lit("duplicate request")))
+              .when(F.col("request_id") != F.col("_first"), F.lit("duplicate request")))
     req = req.withColumn("reject_reason", reason)
     home = tenants.filter(F.col("status") == "active").select(F.min("id")).scalar()
     parts = F.split(name, " ", 2)

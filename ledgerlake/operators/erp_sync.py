@@ -108,7 +108,7 @@ def sync_outcome_parts(stats: DataFrame) -> DataFrame:
     return stats.groupBy("tenant_id", "provider").agg(
         F.count(F.lit(1)).alias("documents"),
         F.count_if(~F.col("parseable")).alias("rejected"),
-        F.array_distinct(F.collect_list(F.when(F.col("parseable"), F.col("kind")))).alias("sections"),
+        F.collect_set(F.when(F.col("parseable"), F.col("kind"))).alias("sections"),
         F.sum("records").alias("records"),
         F.max(F.when(F.col("parseable"), F.col("fetched_at"))).alias("last_fetched_at"))
 
@@ -117,7 +117,7 @@ def combine_outcome_parts(parts: DataFrame, connections: DataFrame) -> DataFrame
     """Final sync outcome per (tenant, provider) with an active connection, from partial outcomes."""
     merged = parts.groupBy("tenant_id", "provider").agg(
         F.sum("documents").alias("documents"), F.sum("rejected").alias("rejected"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("sections")))).alias("sections"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("sections")))).alias("sections"),
         F.sum("records").alias("records"), F.max("last_fetched_at").alias("last_fetched_at"))
     active = active_erp_connections(connections).select("tenant_id", "provider")
     out = merged.join(active, ["tenant_id", "provider"], "left_semi")
