@@ -227,3 +227,41 @@ def replace_snapshots(existing: DataFrame, fresh: DataFrame) -> DataFrame:
     key = ["tenant_id", "dashboard_id"]
     kept = existing.join(fresh.select(*key).distinct(), key, "left_anti")
     return kept.unionByName(fresh.select(*existing.columns))
+
+
+ERP_BATCH_SYNC_SQL = """
+WITH conn AS (
+  SELECT DISTINCT tenant_id, provider FROM data_connections
+  WHERE status = 'active' AND provider IN ('quickbooks', 'xero')),
+d AS (
+  SELECT e.*, json_valid(e.body) AS ok,
+    CASE WHEN NOT json_valid(e.body)
+              OR e.kind IN ('profit_and_loss', 'balance_sheet', 'cash_flow', 'ar_aging', 'ap_aging', 'trial_balance')
+         THEN 0
+         WHEN e.provider = 'quickbooks' AND starts_with(ltrim(e.body), '[') THEN json_array_length(e.body)
+         WHEN e.provider = 'quickbooks' THEN coalesce(
+           json_array_length(e.body, '$.QueryResponse.Invoice'), json_array_length(e.body, '$.QueryResponse.Bill'),
+           json_array_length(e.body, '$.QueryResponse.Account'), json_array_length(e.body, '$.QueryResponse.Vendor'),
+           json_array_length(e.body, '$.QueryResponse.Customer'),
+           json_array_length(e.body, '$.QueryResponse.PurchaseOrder'), 0)
+         ELSE coalesce(json_array_length(e.body, '$.Invoices'), json_array_length(e.body, '$.Accounts'),
+           json_array_length(e.body, '$.Contacts'), json_array_length(e.body, '$.BankTransactions'),
+           json_array_length(e.body, '$.PurchaseOrders'), 0) END AS records
+  FROM erp_documents e JOIN conn USING (tenant_id, provider))
+SELECT tenant_id, provider,
+  CASE WHEN count(*) FILTER (WHERE ok) > 0 THEN 'success' ELSE 'failed' END AS status,
+  coalesce(list_sort(list_distinct(list(kind) FILTER (WHERE ok))), []) AS sections,
+  count(*) AS documents, count(*) FILTER (WHERE NOT ok) AS rejected,
+  CAST(sum(records) AS BIGINT) AS records, max(fetched_at) FILTER (WHERE ok) AS last_fetched_at
+FROM d GROUP BY 1, 2
+"""
+
+SYNC_HISTORY_SQL = """
+WITH o AS (""" + ERP_BATCH_SYNC_SQL + """)
+SELECT tenant_id,
+  CAST(row_number() OVER (PARTITION BY tenant_id ORDER BY last_fetched_at DESC NULLS FIRST, provider ASC) AS INTEGER)
+    AS rank,
+  provider AS source, status, records AS row_count,
+  CASE WHEN status = 'success' THEN NULL ELSE 'no parseable document' END AS error, last_fetched_at AS created_at
+FROM o
+"""
