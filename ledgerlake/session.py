@@ -40,12 +40,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     when the setting is absent: a machine-local folder would not survive the
     loss of an executor on a cluster.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:  # remote sessions: the server applies spark.checkpoint.dir itself
+        context = None
+    if context is None:
+        if root:
+            return root
+        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
+    root = root or context.getConf().get("spark.checkpoint.dir", None)
     if root:
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(root)
         return root
-    current = spark.sparkContext._jsc.sc().getCheckpointDir()
+    current = context._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return str(current.get()).rsplit("/", 1)[0]
     raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")

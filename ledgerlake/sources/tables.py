@@ -42,7 +42,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     that many partitions.  Large inputs already arrive in many splits and are
     left as they are, so this never adds a shuffle at scale.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a SparkContext (remote clients) keep the input as it is
         return df
-    return df.repartition(target)
+    return df if current >= target else df.repartition(target)
