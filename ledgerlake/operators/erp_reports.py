@@ -92,8 +92,8 @@ def _metric_grid(documents: DataFrame, labels: DataFrame, provider: str) -> Data
 def _qbo_matches(nodes: DataFrame, literal: bool = False) -> DataFrame:
     """(seq, metric, label, text) of each quickbooks metric that matched a label.
 
-    ``literal=True`` reproduces the original parser: no preference for exact
-    labels, and the value is always read from the node's own cells, so a
+    ``literal=True`` switches off two corrections: exact labels get no
+    preference, and the value is always read from the node's own cells, so a
     total held only in a summary reads 0.
     """
     labels = label_table(nodes.sparkSession, "quickbooks")
@@ -150,8 +150,8 @@ def _first_value_after(cells: F.Column, matches, strip_commas: bool = True) -> F
 def _xero_results(nodes: DataFrame, literal: bool = False) -> DataFrame:
     """(seq, metric, value) of each xero metric with at least one match, fallback applied.
 
-    ``literal=True`` reproduces the original parser: no preference for exact
-    labels, and numbers keep their thousands commas (``1,234.5`` reads 1).
+    ``literal=True`` switches off two corrections: exact labels get no
+    preference, and numbers keep their thousands commas (``1,234.5`` reads 1).
     """
     labels = label_table(nodes.sparkSession, "xero")
     xn = nodes.filter((F.col("provider") == "xero") & F.col("kind").isin(*STATEMENT_KINDS))
@@ -271,8 +271,8 @@ def aging_totals(nodes: DataFrame, headers: DataFrame, literal: bool = False) ->
     to the five buckets, and every row with a cell adds its last cell to the
     total.  xero reads second-level rows with 6 or more cells: cells 1-5 to
     the buckets and the last cell to the total.  overdue = total - current.
-    ``literal=True`` keeps thousands commas in xero numbers, as the original
-    parser did.
+    ``literal=True`` keeps thousands commas in xero numbers, so ``1,234.5``
+    reads 1.
     """
     qb = F.col("provider") == "quickbooks"
 
