@@ -113,11 +113,16 @@ def rfm_segments(customers: DataFrame, as_of: str | dt.date) -> DataFrame:
         "tenant_id", "customer_id", F.datediff(day, F.col("last_purchase")).alias("recency_days"),
         F.col("purchases").cast("bigint").alias("frequency"), F.col("revenue").cast("double").alias("monetary"))
     n = base.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("_n"))
-    scored = base
-    for measure, tag in (("recency_days", "r"), ("frequency", "f"), ("monetary", "m")):
-        scored = rank_in_groups(scored, ["tenant_id"], [(measure, True)], rank_col=f"_{tag}_rank",
-                                ties_col=f"_{tag}_ties")
-    scored = scored.join(n, "tenant_id")
+    # The three measures are stacked and ranked in one skew-safe pass, then pivoted back per customer.
+    long = base.select("tenant_id", "customer_id", F.inline(F.array(
+        F.struct(F.lit("r").alias("measure"), F.col("recency_days").cast("double").alias("value")),
+        F.struct(F.lit("f").alias("measure"), F.col("frequency").cast("double").alias("value")),
+        F.struct(F.lit("m").alias("measure"), F.col("monetary").alias("value")))))
+    ranked = rank_in_groups(long, ["tenant_id", "measure"], [("value", True)], rank_col="_rank", ties_col="_ties")
+    pivoted = ranked.groupBy("tenant_id", "customer_id").agg(*[
+        F.max(F.when(F.col("measure") == tag, F.col(col))).alias(f"_{tag}{col}")
+        for tag in ("r", "f", "m") for col in ("_rank", "_ties")])
+    scored = base.join(pivoted, ["tenant_id", "customer_id"]).join(n, "tenant_id")
     r = _score(F.col("_r_rank") - 1, F.col("_r_ties"), F.col("_n"), higher_is_better=False)
     f = _score(F.col("_f_rank") - 1, F.col("_f_ties"), F.col("_n"), higher_is_better=True)
     m = _score(F.col("_m_rank") - 1, F.col("_m_ties"), F.col("_n"), higher_is_better=True)
