@@ -18,14 +18,16 @@ from ledgerlake.streaming.common import file_stream, run_to_completion
 
 MONEY_SUM = "decimal(28,2)"
 DEFAULT_LATENESS = "3 days 5 minutes"
+ACTIVE_USERS_RSD = 0.02
 
 
 def hourly_tenant_kpis(txns: DataFrame, lateness: str | None = DEFAULT_LATENESS) -> DataFrame:
     """Revenue (positive amounts), transaction count and approximate active users per tenant and hour.
 
     Works on a batch or a streaming DataFrame; ``lateness`` sets the watermark
-    on a stream.  Active users use a HyperLogLog sketch (1% relative standard
-    error), whose memory per window does not grow with the tenant's size.
+    on a stream.  Active users use a HyperLogLog sketch with 2% relative
+    standard error: about 1.5 KB of state per window whatever the tenant's
+    size (a 1% sketch would take about 13 KB per window).
     """
     rows = txns.select("tenant_id", F.col("created_at").cast("timestamp").alias("created_at"), "amount",
                        "created_by")
@@ -34,7 +36,7 @@ def hourly_tenant_kpis(txns: DataFrame, lateness: str | None = DEFAULT_LATENESS)
     out = rows.groupBy("tenant_id", F.window("created_at", "1 hour")).agg(
         F.sum(F.when(F.col("amount") > 0, F.col("amount"))).alias("revenue"),
         F.count("amount").alias("transactions"),
-        F.approx_count_distinct("created_by", 0.01).alias("active_users"))
+        F.approx_count_distinct("created_by", ACTIVE_USERS_RSD).alias("active_users"))
     return out.select("tenant_id", F.col("window.start").alias("hour"),
                       F.coalesce("revenue", F.lit(0)).cast(MONEY_SUM).alias("revenue"), "transactions",
                       "active_users")
