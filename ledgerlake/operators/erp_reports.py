@@ -322,52 +322,68 @@ def kpi_data_type(key: F.Column) -> F.Column:
             .otherwise(F.lit("currency")))
 
 
-def _kpi(key: str, raw: F.Column, display: F.Column | None = None) -> F.Column:
-    raw = raw.cast("double")
-    return F.struct(F.lit(key).alias("key"), raw.alias("raw"),
-                    (display if display is not None else money_text(raw)).alias("display"))
-
-
 def _pct(part: F.Column, whole: F.Column) -> F.Column:
     """part / whole x 100 when ``whole`` is positive, else 0."""
     return F.when(whole > 0, part / whole * 100).otherwise(F.lit(0.0))
 
 
+# Dashboard KPIs of each report kind: (key, figure it shows, display format), in display order.
+KPI_CATALOG = {
+    "profit_and_loss": [("revenue", "revenue", "money"), ("cogs", "cogs", "money"),
+                        ("gross_profit", "gross_profit", "money"),
+                        ("operating_expenses", "operating_expenses", "money"),
+                        ("net_income", "net_income", "money"), ("gross_margin", "gross_margin", "percent"),
+                        ("net_margin", "net_margin", "percent")],
+    "balance_sheet": [("total_assets", "total_assets", "money"), ("current_assets", "current_assets", "money"),
+                      ("total_liabilities", "total_liabilities", "money"), ("equity", "equity", "money"),
+                      ("working_capital", "working_capital", "money"), ("current_ratio", "current_ratio", "ratio"),
+                      ("debt_to_equity", "debt_to_equity", "ratio")],
+    "cash_flow": [("operating_cash_flow", "operating_cash_flow", "money"),
+                  ("investing_cash_flow", "investing_cash_flow", "money"),
+                  ("financing_cash_flow", "financing_cash_flow", "money"),
+                  ("net_cash_change", "net_cash_change", "money"), ("free_cash_flow", "free_cash_flow", "money")],
+    "ar_aging": [("total_ar", "total", "money"), ("ar_current", "current", "money"),
+                 ("ar_overdue", "overdue", "money"), ("ar_1_30", "days_1_30", "money"),
+                 ("ar_31_60", "days_31_60", "money"), ("ar_61_90", "days_61_90", "money"),
+                 ("ar_over_90", "over_90", "money"), ("ar_collection_rate", "collection_rate", "percent")],
+    "ap_aging": [("total_ap", "total", "money"), ("ap_current", "current", "money"),
+                 ("ap_overdue", "overdue", "money"), ("ap_1_30", "days_1_30", "money"),
+                 ("ap_31_60", "days_31_60", "money"), ("ap_61_90", "days_61_90", "money"),
+                 ("ap_over_90", "over_90", "money")],
+}
+
+
+def kpi_catalog(spark: SparkSession) -> DataFrame:
+    """The KPI catalogue as a small table: kind, figure, key, display format and dashboard."""
+    rows = [(kind, figure, key, fmt, DASHBOARD_OF_KIND[kind])
+            for kind, kpis in KPI_CATALOG.items() for key, figure, fmt in kpis]
+    return spark.createDataFrame(rows, "kind string, figure string, key string, format string, dashboard_id int")
+
+
 def statement_kpis(figures: DataFrame, aging: DataFrame) -> DataFrame:
-    """Dashboard KPI rows from every parsed document, in one pass.
+    """Dashboard KPI rows from every parsed document: the figures unpivoted, matched to the catalogue, formatted.
 
     Columns: seq, tenant_id, provider, fetched_at, dashboard_id, key, raw,
-    display.  Each document contributes the KPI list of its report kind.
+    display.  Percent KPIs carry a guard (revenue or total positive); when it
+    fails the value is 0 and shows as ``0%``.
     """
     c = F.col
-    has_rev = c("revenue") > 0
-    pnl = [*[_kpi(k, c(k)) for k in ("revenue", "cogs", "gross_profit", "operating_expenses", "net_income")],
-           _kpi("gross_margin", _pct(c("gross_profit"), c("revenue")),
-                percent_text(_pct(c("gross_profit"), c("revenue")), has_rev)),
-           _kpi("net_margin", _pct(c("net_income"), c("revenue")),
-                percent_text(_pct(c("net_income"), c("revenue")), has_rev))]
-    bal = [*[_kpi(k, c(k)) for k in ("total_assets", "current_assets", "total_liabilities", "equity",
-                                     "working_capital")],
-           _kpi("current_ratio", c("current_ratio"), ratio_text(c("current_ratio"))),
-           _kpi("debt_to_equity", c("debt_to_equity"), ratio_text(c("debt_to_equity")))]
-    cash = [*[_kpi(k, c(k)) for k in CASH_METRICS],
-            _kpi("free_cash_flow", c("operating_cash_flow") + c("investing_cash_flow"))]
-
-    def aging_kpis(prefix: str, with_rate: bool) -> list[F.Column]:
-        out = [_kpi(f"total_{prefix}", c("total")), _kpi(f"{prefix}_current", c("current")),
-               _kpi(f"{prefix}_overdue", c("overdue")), _kpi(f"{prefix}_1_30", c("days_1_30")),
-               _kpi(f"{prefix}_31_60", c("days_31_60")), _kpi(f"{prefix}_61_90", c("days_61_90")),
-               _kpi(f"{prefix}_over_90", c("over_90"))]
-        if with_rate:
-            out.append(_kpi(f"{prefix}_collection_rate", _pct(c("current"), c("total")),
-                            percent_text(_pct(c("current"), c("total")), c("total") > 0)))
-        return out
-
     docs = figures.unionByName(aging, allowMissingColumns=True)
-    kind = c("kind")
-    per_kind = (F.when(kind == "profit_and_loss", F.array(*pnl)).when(kind == "balance_sheet", F.array(*bal))
-                .when(kind == "cash_flow", F.array(*cash)).when(kind == "ar_aging", F.array(*aging_kpis("ar", True)))
-                .when(kind == "ap_aging", F.array(*aging_kpis("ap", False))))
-    dashboard = F.create_map(*[F.lit(x) for kv in DASHBOARD_OF_KIND.items() for x in kv])[kind]
-    return docs.select("seq", "tenant_id", "provider", "fetched_at", dashboard.alias("dashboard_id"),
-                       F.inline(per_kind))
+    has_rev, has_total = c("revenue") > 0, c("total") > 0
+    derived = {
+        "gross_margin": (_pct(c("gross_profit"), c("revenue")), has_rev),
+        "net_margin": (_pct(c("net_income"), c("revenue")), has_rev),
+        "free_cash_flow": (c("operating_cash_flow") + c("investing_cash_flow"), F.lit(True)),
+        "collection_rate": (_pct(c("current"), c("total")), has_total),
+    }
+    figures_used = sorted({figure for kpis in KPI_CATALOG.values() for _, figure, _ in kpis})
+    cells = [F.struct(*(derived.get(f) or (c(f), F.lit(True)))).cast("struct<raw:double,ok:boolean>").alias(f)
+             for f in figures_used]
+    wide = docs.select("seq", "tenant_id", "provider", "kind", "fetched_at", *cells)
+    long = wide.unpivot(["seq", "tenant_id", "provider", "kind", "fetched_at"], figures_used, "figure", "v")
+    rows = long.join(F.broadcast(kpi_catalog(figures.sparkSession)), ["kind", "figure"])
+    raw = c("v.raw")
+    display = (F.when(c("format") == "percent", percent_text(raw, F.coalesce(c("v.ok"), F.lit(False))))
+               .when(c("format") == "ratio", ratio_text(raw)).otherwise(money_text(raw)))
+    return rows.select("seq", "tenant_id", "provider", "fetched_at", "dashboard_id", "key", raw.alias("raw"),
+                       display.alias("display"))
