@@ -265,3 +265,54 @@ SELECT tenant_id,
   CASE WHEN status = 'success' THEN NULL ELSE 'no parseable document' END AS error, last_fetched_at AS created_at
 FROM o
 """
+
+
+ERP_SYNCED_ROW_COUNTS_SQL = r"""
+WITH conn AS (
+  SELECT DISTINCT tenant_id, provider FROM data_connections
+  WHERE status = 'active' AND provider IN ('quickbooks', 'xero')),
+docs AS (
+  SELECT e.seq, e.tenant_id, e.provider, e.kind, e.body FROM erp_documents e JOIN conn USING (tenant_id, provider)
+  WHERE json_valid(e.body)
+    AND e.kind NOT IN ('profit_and_loss', 'balance_sheet', 'cash_flow', 'ar_aging', 'ap_aging', 'trial_balance')),
+lists AS (
+  SELECT tenant_id, provider, kind,
+    CASE WHEN provider = 'quickbooks' AND starts_with(ltrim(body), '[') THEN CAST(json(body) AS JSON[])
+         WHEN provider = 'quickbooks' THEN CAST(coalesce(json_extract(body, '$.QueryResponse.Invoice'),
+              json_extract(body, '$.QueryResponse.Bill'), json_extract(body, '$.QueryResponse.Account'),
+              json_extract(body, '$.QueryResponse.Vendor'), json_extract(body, '$.QueryResponse.Customer'),
+              json_extract(body, '$.QueryResponse.PurchaseOrder')) AS JSON[])
+         ELSE CAST(coalesce(json_extract(body, '$.Invoices'), json_extract(body, '$.Accounts'),
+              json_extract(body, '$.Contacts'), json_extract(body, '$.BankTransactions'),
+              json_extract(body, '$.PurchaseOrders')) AS JSON[]) END AS recs
+  FROM docs),
+recs AS (SELECT tenant_id, provider, kind, unnest(recs) AS r FROM lists),
+keyed AS (
+  SELECT tenant_id, provider, kind, r, json_extract_string(r, '$.Type') AS xtype,
+    CASE WHEN provider = 'quickbooks' THEN json_extract_string(r, '$.Id')
+         WHEN kind = 'invoices' THEN json_extract_string(r, '$.InvoiceID')
+         WHEN kind = 'accounts' THEN json_extract_string(r, '$.AccountID')
+         WHEN kind = 'contacts' THEN json_extract_string(r, '$.ContactID')
+         WHEN kind = 'purchase_orders' THEN json_extract_string(r, '$.PurchaseOrderID') END AS ext
+  FROM recs),
+entities AS (
+  SELECT tenant_id, 'invoices' AS tbl, provider AS src, ext FROM keyed
+  WHERE kind = 'invoices' AND (provider = 'quickbooks' OR xtype = 'ACCREC')
+  UNION SELECT tenant_id, 'purchase_orders', provider || '_bill', ext FROM keyed
+  WHERE (provider = 'quickbooks' AND kind = 'bills') OR (provider = 'xero' AND kind = 'invoices' AND xtype = 'ACCPAY')
+  UNION SELECT tenant_id, 'purchase_orders', provider, ext FROM keyed WHERE kind = 'purchase_orders'
+  UNION SELECT tenant_id, 'accounts', provider, ext FROM keyed
+  WHERE kind = 'accounts' AND (provider = 'xero' OR json_extract_string(r, '$.Active') = 'true')
+  UNION SELECT tenant_id, 'suppliers', provider, ext FROM keyed
+  WHERE (provider = 'quickbooks' AND kind = 'vendors' AND json_extract_string(r, '$.Active') = 'true')
+     OR (provider = 'xero' AND kind = 'contacts' AND json_extract_string(r, '$.IsSupplier') = 'true')),
+counted AS (
+  SELECT tenant_id, tbl, count(*) AS n FROM entities WHERE coalesce(ext, '') <> '' GROUP BY 1, 2),
+tenants_with_docs AS (SELECT DISTINCT tenant_id FROM erp_documents)
+SELECT t.tenant_id,
+  coalesce(max(n) FILTER (WHERE tbl = 'invoices'), 0) AS invoices,
+  coalesce(max(n) FILTER (WHERE tbl = 'purchase_orders'), 0) AS purchase_orders,
+  coalesce(max(n) FILTER (WHERE tbl = 'accounts'), 0) AS accounts,
+  coalesce(max(n) FILTER (WHERE tbl = 'suppliers'), 0) AS suppliers
+FROM tenants_with_docs t LEFT JOIN counted c USING (tenant_id) GROUP BY 1
+"""
