@@ -316,3 +316,39 @@ SELECT t.tenant_id,
   coalesce(max(n) FILTER (WHERE tbl = 'suppliers'), 0) AS suppliers
 FROM tenants_with_docs t LEFT JOIN counted c USING (tenant_id) GROUP BY 1
 """
+
+
+ERP_INCREMENTAL_EXTRACT_SQL = r"""
+WITH lists AS (
+  SELECT seq, tenant_id, provider, kind,
+    CASE WHEN provider = 'quickbooks' AND starts_with(ltrim(body), '[') THEN CAST(json(body) AS JSON[])
+         WHEN provider = 'quickbooks' THEN CAST(coalesce(json_extract(body, '$.QueryResponse.Invoice'),
+              json_extract(body, '$.QueryResponse.Bill'), json_extract(body, '$.QueryResponse.Account'),
+              json_extract(body, '$.QueryResponse.Vendor'), json_extract(body, '$.QueryResponse.Customer'),
+              json_extract(body, '$.QueryResponse.PurchaseOrder')) AS JSON[])
+         ELSE CAST(coalesce(json_extract(body, '$.Invoices'), json_extract(body, '$.Accounts'),
+              json_extract(body, '$.Contacts'), json_extract(body, '$.BankTransactions'),
+              json_extract(body, '$.PurchaseOrders')) AS JSON[]) END AS recs
+  FROM erp_documents
+  WHERE json_valid(body)
+    AND kind NOT IN ('profit_and_loss', 'balance_sheet', 'cash_flow', 'ar_aging', 'ap_aging', 'trial_balance')),
+recs AS (
+  SELECT seq, tenant_id, provider, kind, generate_subscripts(recs, 1) - 1 AS pos, unnest(recs) AS r FROM lists),
+conn AS (
+  SELECT tenant_id, provider, last_sync_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY tenant_id, provider ORDER BY id) AS rn FROM data_connections
+    WHERE status = 'active' AND provider IN ('quickbooks', 'xero')) WHERE rn = 1),
+j AS (
+  SELECT recs.*, conn.last_sync_at,
+         provider = 'quickbooks' AND conn.last_sync_at IS NOT NULL AS incremental
+  FROM recs JOIN conn USING (tenant_id, provider))
+SELECT seq, CAST(pos AS INTEGER) AS pos, tenant_id, provider, kind,
+       CASE WHEN incremental THEN 'incremental' ELSE 'full' END AS mode
+FROM j
+WHERE CASE WHEN incremental THEN kind IN ('invoices', 'bills', 'purchase_orders') AND coalesce(
+             TRY_CAST(json_extract_string(r, '$.MetaData.LastUpdatedTime') AS TIMESTAMPTZ) > last_sync_at, false)
+           WHEN provider = 'quickbooks' AND kind = 'invoices' THEN coalesce(
+             CAST(try_strptime(split_part(json_extract_string(r, '$.TxnDate'), 'T', 1), '%Y-%m-%d') AS DATE)
+               > DATE '2026-07-01' - INTERVAL 90 DAY, false)
+           ELSE true END
+"""
