@@ -165,3 +165,32 @@ def report_headers(documents: DataFrame) -> DataFrame:
                      F.concat(qb["StartPeriod"], F.lit(" to "), qb["EndPeriod"]))
               .otherwise(xero["ReportDate"]))
     return docs.select("seq", "tenant_id", "provider", "kind", "fetched_at", period.alias("period"))
+
+
+ERP_ENTITY_RECORDS_SQL = r"""
+WITH lists AS (
+  SELECT seq, tenant_id, provider, kind, fetched_at,
+    CASE WHEN provider = 'quickbooks' AND starts_with(ltrim(body), '[') THEN CAST(json(body) AS JSON[])
+         WHEN provider = 'quickbooks' THEN CAST(coalesce(json_extract(body, '$.QueryResponse.Invoice'),
+              json_extract(body, '$.QueryResponse.Bill'), json_extract(body, '$.QueryResponse.Account'),
+              json_extract(body, '$.QueryResponse.Vendor'), json_extract(body, '$.QueryResponse.Customer'),
+              json_extract(body, '$.QueryResponse.PurchaseOrder')) AS JSON[])
+         ELSE CAST(coalesce(json_extract(body, '$.Invoices'), json_extract(body, '$.Accounts'),
+              json_extract(body, '$.Contacts'), json_extract(body, '$.BankTransactions'),
+              json_extract(body, '$.PurchaseOrders')) AS JSON[]) END AS recs,
+    CASE WHEN provider = 'quickbooks' THEN 'Id'
+         WHEN json_extract(body, '$.Invoices') IS NOT NULL THEN 'InvoiceID'
+         WHEN json_extract(body, '$.Accounts') IS NOT NULL THEN 'AccountID'
+         WHEN json_extract(body, '$.Contacts') IS NOT NULL THEN 'ContactID'
+         WHEN json_extract(body, '$.BankTransactions') IS NOT NULL THEN 'BankTransactionID'
+         ELSE 'PurchaseOrderID' END AS id_field
+  FROM erp_documents
+  WHERE json_valid(body)
+    AND kind NOT IN ('profit_and_loss', 'balance_sheet', 'cash_flow', 'ar_aging', 'ap_aging', 'trial_balance')),
+recs AS (
+  SELECT seq, tenant_id, provider, kind, fetched_at, id_field, generate_subscripts(recs, 1) - 1 AS pos,
+         unnest(recs) AS r FROM lists)
+SELECT seq, CAST(pos AS INTEGER) AS pos, tenant_id, provider, kind, fetched_at,
+       json_extract_string(r, '$.' || id_field) AS record_id, CAST(r AS VARCHAR) AS record
+FROM recs
+"""
