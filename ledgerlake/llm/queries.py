@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import byte_bpe, html_text, language_id
+from ledgerlake.llm import byte_bpe, exact_dedup, html_text, language_id, near_dedup
 from ledgerlake.llm import token_counts as pieces
 from ledgerlake.sources.tables import read_table
 
@@ -47,3 +47,16 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page and its length."""
     return html_text.extract_main_text(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document the one that stays of all with the same text."""
+    groups = exact_dedup.exact_duplicates(read_table(spark, tables_dir, "documents"))
+    return groups.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+                         F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document the group of near-duplicates it belongs to."""
+    groups = near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
