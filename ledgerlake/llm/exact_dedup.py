@@ -137,7 +137,8 @@ def exact_duplicates(docs: DataFrame, history_share: float = 0.5, id_col: str =
     merged = look_up(arriving, build_history(stored, blocks), blocks)
     groups = stored.unionByName(merged).groupBy("digest").agg(
         F.min("keep_id").alias("keep_id"), F.max("copies").alias("group_size"))
-    # Texts that occur once need no join; those with copies are few beside the rows.
-    repeated = groups.filter(F.col("group_size") > 1)
+    # Texts that occur once need no join; those with copies are few beside the rows.  They are written first, so
+    # that both sides of the join are plain shuffles and Spark can split a text that fills a third of the table.
+    repeated = groups.filter(F.col("group_size") > 1).checkpoint()
     return digests.join(repeated, "digest", "left").select(
         "doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"), "digest")
