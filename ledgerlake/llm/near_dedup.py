@@ -69,7 +69,8 @@ def candidate_pairs(sets: DataFrame, similarity: float) -> DataFrame:
     """
     members = sets.select("rep", "n_shingles", F.explode("bands").alias("bucket"))
     member = F.struct("rep", "n_shingles")
-    centres = members.groupBy("bucket").agg(F.min(member).alias("first"), F.max(member).alias("last")).filter("first.rep != last.rep")
+    centres = members.groupBy("bucket").agg(F.min(member).alias("first"), F.max(member).alias("last")).filter(
+        "first.rep != last.rep").checkpoint()  # written first, so that Spark can split a full bucket in the join
     stars = members.join(centres, "bucket").select("rep", "n_shingles", F.explode(F.array("first", "last")).alias("centre"))
     fits = F.least("n_shingles", "centre.n_shingles") >= similarity * F.greatest("n_shingles", "centre.n_shingles")
     return stars.filter(fits & (F.col("rep") != F.col("centre.rep"))).select(

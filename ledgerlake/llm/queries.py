@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import byte_bpe, exact_dedup, html_text, language_id, near_dedup
+from ledgerlake.llm import byte_bpe, exact_dedup, html_text, language_id, near_dedup, vector_links
 from ledgerlake.llm import token_counts as pieces
 from ledgerlake.sources.tables import read_table
 
@@ -60,3 +60,9 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document the group of near-duplicates it belongs to."""
     groups = near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every embedding its number of near-duplicates under the same label, and their group."""
+    groups = vector_links.link_vectors(read_table(spark, tables_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
