@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import byte_bpe, exact_dedup, html_text, language_id, near_dedup, vector_links
+from ledgerlake.llm import (
+    byte_bpe, exact_dedup, html_text, language_id, near_dedup, packing, token_pieces, vector_links)
 from ledgerlake.llm import token_counts as pieces
 from ledgerlake.sources.tables import read_table
 
@@ -66,3 +67,10 @@ def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every embedding its number of near-duplicates under the same label, and their group."""
     groups = vector_links.link_vectors(read_table(spark, tables_dir, "embeddings")).withColumnRenamed("id", "vec_id")
     return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as token pieces packed into sequences of at most 1,024 tokens."""
+    pieces = token_pieces.token_pieces(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
