@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
-    byte_bpe, exact_dedup, html_text, language_id, near_dedup, packing, token_pieces, vector_links)
+    byte_bpe, exact_dedup, html_text, language_id, near_dedup, packing, personal_data, size_shards, token_pieces, vector_links)
 from ledgerlake.llm import token_counts as pieces
 from ledgerlake.sources.tables import read_table
 
@@ -74,3 +74,20 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = token_pieces.token_pieces(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in eight shards of near-equal bytes, split by language and length."""
+    metadata = {"language": F.crc32("lang"), "length": F.log2(F.octet_length("text") + 1)}
+    sharded = size_shards.shard_by_size(read_table(spark, tables_dir, "documents"), metadata, shards=8)
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents"))
+    of_kind = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS[:4]),
+                        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "term")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
