@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.sizes import sent_if_small
+
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s>/]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -218,7 +220,6 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
 
     checkpoint_root(pages.sparkSession)
     paths = host_paths(pages, url_col, html_col).checkpoint()
-    few = paths.count() <= broadcast_hosts
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -226,6 +227,6 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], [id_col, url_col, "text"])
 
     rows = pages.select(F.col(id_col), F.col(url_col), F.col(html_col).cast("string").alias("_html"), host_of(url_col).alias("host"))
-    joined = rows.join(F.broadcast(paths) if few else paths, "host", "left").select(id_col, url_col, "_html", "path")
+    joined = rows.join(sent_if_small(paths, broadcast_hosts), "host", "left").select(id_col, url_col, "_html", "path")
     kinds = [f.dataType.simpleString() for f in joined.schema[:2]]
     return joined.mapInArrow(run, f"`{id_col}` {kinds[0]}, `{url_col}` {kinds[1]}, text string")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.shingles import PLACES, mix, shingle_sets
+from ledgerlake.llm.sizes import sent_if_small
 
 BINS = 128
 BANDS = 32  # of BINS / BANDS values; two sets with similarity 0.75 share no band once in 200,000 times
@@ -95,7 +96,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, wor
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").cast("binary"))
-    needed = texts.join(F.broadcast(ids) if ids.count() <= broadcast_ids else ids, "id", "left_semi")
+    needed = texts.join(sent_if_small(ids, broadcast_ids), "id", "left_semi")
     sets = needed.mapInArrow(to_sets, "id long, shingles binary").checkpoint()
     both = pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b").join(
         sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a").select("a", "b", "left", "right")

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.sizes import sent_if_small
+
 # Possessive quantifiers and look-behinds only keep the search linear in long runs; the matches are those of the plain
 # patterns [A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+ and so on, leftmost first and without overlaps.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -85,7 +87,7 @@ def revealing_terms(texts: DataFrame, found: DataFrame, threshold: float, suppor
         F.col("contexts") >= support).checkpoint()
     terms = pairs.select("term").distinct().checkpoint()
     every = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-    with_term = every.join(F.broadcast(terms) if terms.count() <= broadcast_terms else terms, "term", "left_semi").groupBy("term").agg(
+    with_term = every.join(sent_if_small(terms, broadcast_terms), "term", "left_semi").groupBy("term").agg(
         F.count(F.lit(1)).alias("with_term"))
     with_entity = contexts.groupBy(F.col("value").alias("entity")).agg(F.count_distinct("row").alias("with_entity"))
     total = texts.count()
