@@ -48,17 +48,17 @@ def shard_by_size(docs: DataFrame, dimensions: dict[str, Column], shards: int |
     axes = [f"_axis{i}" for i in range(len(dimensions))]
     rows = docs.select(F.col(id_col).alias("_id"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
                        *(F.coalesce(column.cast("double"), F.lit(float("-1e300"))).alias(axis) for axis, column in zip(axes, dimensions.values())))
-    rows = rows.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    rows = rows.select("*", F.monotonically_increasing_id().alias("_row"), F.lit(0).alias("first")).checkpoint()
     ranges = rows.agg(F.sum("size").alias("total"), *(F.min(a).alias(f"{a}_min") for a in axes), *(F.max(a).alias(f"{a}_max") for a in axes)).first()
     leaves = shards or max(1, math.ceil((ranges["total"] or 0) / target_bytes))
-    rows = rows.withColumn("first", F.lit(0)).withColumn("leaves", F.lit(leaves))
+    rows = rows.withColumn("leaves", F.lit(leaves))
     for _ in range(math.ceil(math.log2(leaves))):
         widths = [(F.max(a) - F.min(a)) / ((ranges[f"{a}_max"] or 0) - (ranges[f"{a}_min"] or 0) or 1.0) for a in axes]
         # One row per node, so at most as many as there are shards.
-        nodes = rows.groupBy("first", "leaves").agg(
+        nodes = rows.groupBy("first").agg(
             F.sum("size").alias("total"), F.array_position(F.array(*widths), F.array_max(F.array(*widths))).alias("widest"))
-        valued = rows.join(F.broadcast(nodes), ["first", "leaves"]).withColumn("_value", F.element_at(F.array(*axes), F.col("widest").cast("int")))
-        placed = total_before(valued, ["first", "leaves"], ["_value", "text_crc32", "_id", "_row"], "size", "_before")
+        valued = rows.join(F.broadcast(nodes), "first").withColumn("_value", F.element_at(F.array(*axes), F.col("widest").cast("int")))
+        placed = total_before(valued, ["first"], ["_value", "text_crc32", "_id", "_row"], "size", "_before")
         low = F.floor(F.col("leaves") / 2).cast("int")
         is_low = F.col("_before") + F.col("size") / 2 < F.col("total") * low / F.col("leaves")
         rows = placed.select("_id", "size", "text_crc32", "_row", *axes, F.when(is_low, F.col("first")).otherwise(F.col("first") + low).alias("first"),
