@@ -70,6 +70,12 @@ def beside(text: Column, spans: Column, reach: int) -> Column:
     return F.transform(spans, around)
 
 
+def information_share(both: Column, with_term: Column, with_entity: Column, total: int) -> Column:
+    """What a word says about a value, as a share of the value's information: 1 - log p(value | word) / log p(value)."""
+    given_term = F.ln(F.least(both / with_term, F.lit(1.0)))
+    return 1 - F.try_divide(given_term, F.ln(with_entity / F.lit(float(total or 1))))
+
+
 def revealing_terms(texts: DataFrame, found: DataFrame, threshold: float, support: int, broadcast_terms: int) -> DataFrame:
     """``(row, kind, start, end, value)``: words beside protected values that reveal them.
 
@@ -83,17 +89,18 @@ def revealing_terms(texts: DataFrame, found: DataFrame, threshold: float, suppor
                             F.explode(matches(F.col("context"), WORD, "term")).alias("word")).select(
         "row", "entity", "context", (F.col("start") + F.col("word.start")).alias("start"), (F.col("start") + F.col("word.end")).alias("end"),
         F.lower("word.value").alias("term"))
+    with_entity = contexts.groupBy(F.col("value").alias("entity")).agg(F.count_distinct("row").alias("with_entity"))
+    nearby = words.groupBy("term").agg(F.count_distinct("row").alias("nearby"))
+    total = texts.count()
+    # A word is in at least as many texts as have it beside some value, which rules out common words before all texts are read.
     pairs = words.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("row").alias("both")).filter(
-        F.col("contexts") >= support).checkpoint()
+        F.col("contexts") >= support).join(nearby, "term").join(with_entity, "entity").filter(
+        information_share(F.col("both"), F.col("nearby"), F.col("with_entity"), total) >= threshold).checkpoint()
     terms = pairs.select("term").distinct().checkpoint()
     every = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-    with_term = every.join(sent_if_small(terms, broadcast_terms), "term", "left_semi").groupBy("term").agg(
-        F.count(F.lit(1)).alias("with_term"))
-    with_entity = contexts.groupBy(F.col("value").alias("entity")).agg(F.count_distinct("row").alias("with_entity"))
-    total = texts.count()
-    # PMI / IC = 1 - log p(entity | term) / log p(entity)
-    share = 1 - F.try_divide(F.ln(F.least(F.col("both") / F.col("with_term"), F.lit(1.0))), F.ln(F.col("with_entity") / F.lit(float(total or 1))))
-    revealing = pairs.join(with_term, "term").join(with_entity, "entity").filter(share >= threshold).select("entity", "term")
+    with_term = every.join(sent_if_small(terms, broadcast_terms), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    revealing = pairs.join(with_term, "term").filter(
+        information_share(F.col("both"), F.col("with_term"), F.col("with_entity"), total) >= threshold).select("entity", "term")
     return words.join(revealing, ["entity", "term"]).select(
         "row", F.lit("term").alias("kind"), "start", "end", F.col("term").alias("value")).distinct()
 
