@@ -72,7 +72,7 @@ def block_of(digest: Column, blocks: int) -> Column:
 def build_history(groups: DataFrame, blocks: int) -> DataFrame:
     """The history's blocks from ``(digest, keep_id, copies)`` with distinct 32-byte digests.
 
-    Choose ``blocks`` so that a block holds some ten thousand digests.
+    Choose ``blocks`` so that a block holds some thousand digests.
     """
     def run(block: pd.DataFrame) -> pd.DataFrame:
         digests, words = as_words(block["digest"])
@@ -112,7 +112,7 @@ def count_copies(digests: DataFrame) -> DataFrame:
 
 
 def exact_duplicates(docs: DataFrame, history_share: float = 0.5, id_col: str = "doc_id", text_col: str = "text",
-                     block_digests: int = 20_000) -> DataFrame:
+                     block_digests: int = 5_000) -> DataFrame:
     """``(doc_id, keep_id, group_size, digest)`` of every row of ``docs``.
 
     Texts are equal when their :func:`normalised` forms are; of equal ones the row
