@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -68,15 +68,16 @@ def learn_profiles(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
                    sample_per_language: int = 4000, dimensions: int = 1024, seed: int = 7) -> dict[str, list[float]]:
     """A profile vector per language of ``labelled``.
 
-    Learns from at most ``sample_per_language`` rows of each language, those whose
-    ids have the smallest hashes.  Rows without text or language teach nothing; an
-    empty table gives no profiles.
+    Learns from about ``sample_per_language`` rows of each language, or all where there
+    are fewer: those whose ids have the smallest hashes.  Rows without text or language
+    teach nothing; an empty table gives no profiles.
     """
     rows = labelled.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), F.col(lang_col).alias("_lang"))
     rows = rows.filter("_id is not null and _text is not null and _lang is not null")
-    by_hash = Window.partitionBy("_lang").orderBy(F.xxhash64("_id"), "_id")
-    chosen = (rows.select("_lang", "_id").withColumn("_rank", F.row_number().over(by_hash))
-              .filter(F.col("_rank") <= sample_per_language).select("_id").distinct())
+    counts = rows.groupBy("_lang").count().collect()  # a row per language
+    if not counts:
+        return {}
+    shares = F.create_map(*(F.lit(x) for lang, count in counts for x in (lang, sample_per_language / count)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -89,8 +90,7 @@ def learn_profiles(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()),
                                           pa.array(list(sums.values()), pa.list_(pa.float64()))], ["lang", "part"])
 
-    # At most sample_per_language ids per language are broadcast.
-    sample = rows.join(F.broadcast(chosen), "_id", "left_semi").select("_text", "_lang")
+    sample = rows.filter(F.pmod(F.xxhash64("_id"), F.lit(1 << 30)) < shares[F.col("_lang")] * (1 << 30)).select("_text", "_lang")
     parts = sample.mapInArrow(run, "lang string, part array<double>")
     sums = parts.select("lang", F.posexplode("part").alias("at", "value")).groupBy("lang", "at").agg(F.sum("value").alias("value"))
     profiles: dict[str, list[float]] = {}
