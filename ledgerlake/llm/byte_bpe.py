@@ -24,6 +24,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 # How texts are parted before encoding: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+NEVER = 1 << 62  # above all ranks
 # The same for texts whose characters are all below U+0100, in the faster standard module.
 _L, _N, _S = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-\xbe", "\t-\r \x85\xa0"
 LATIN_SPLIT = re.compile(f" ?[{_L}]++| ?[{_N}]++|'(?:[sdmt]|ll|ve|re)| ?[^{_S}{_L}{_N}]++|[{_S}]+(?![^{_S}])|[{_S}]+")
@@ -37,7 +38,7 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
 class Transducer:
     """Encodes byte strings into the ids that merging by lowest rank gives."""
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 500_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 300_000):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.max_states = max_states
@@ -54,7 +55,8 @@ class Transducer:
             self.token_at[node] = rank
         inner = {edge >> 8 for edge in self.children}
         self.goes_on = [node in inner for node in range(len(self.token_at))]
-        self.adjacent: dict[tuple[int, int], bool] = {}
+        self.adjacent: dict[int, bool] = {}
+        self.edges: tuple[dict[int, list], dict[int, list]] = ({}, {})
         self._forget()
 
     def _forget(self) -> None:
@@ -64,28 +66,60 @@ class Transducer:
         self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}  # by state * 256 + byte: next state * 256, emitted
         self.rest: list[tuple[int, ...]] = [()]
 
-    def merge(self, data: bytes) -> list[int]:
-        """Plain merging, used only on the bytes of one or two tokens."""
-        parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, 1 << 62), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == 1 << 62:
-                break
+    def halves(self, token: bytes) -> tuple[bytes, bytes] | None:
+        """The two tokens whose merge makes ``token``; None for a single byte."""
+        parts = [token[i:i + 1] for i in range(len(token))]
+        while len(parts) > 2:
+            _, at = min((self.ranks.get(a + b, NEVER), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[part] for part in parts]
+        return (parts[0], parts[1]) if len(parts) == 2 else None
+
+    def edge(self, token: int, side: int) -> list[tuple[bytes, int]]:
+        """What stands at the left (0) or right (1) edge of ``token`` while it is merged, with the rank that ends each."""
+        known = self.edges[side].get(token)
+        if known is None:
+            known, part, until = [], self.tokens[token], NEVER
+            while True:
+                known.append((part, until))
+                halves = self.halves(part)
+                if halves is None:
+                    break
+                part, until = halves[side], self.ranks[part]
+            known.reverse()
+            self.edges[side][token] = known
+        return known
 
     def may_follow(self, before: int, token: int) -> bool:
-        """Whether merging leaves ``token`` whole right after ``before`` (-1: at the start)."""
-        known = self.adjacent.get((before, token))
+        """Whether merging leaves ``token`` whole right after ``before`` (-1: at the start).
+
+        Merges happen in the order of their ranks, and of equal ones the leftmost first.
+        The two stay apart unless their edges, at some moment, are a pair of lower rank
+        than the merges that come next on either side.
+        """
+        if before < 0:
+            return True
+        known = self.adjacent.get(before << 32 | token)
         if known is None:
-            if len(self.adjacent) > self.max_states:
+            if len(self.adjacent) > 2 * self.max_states:
                 self.adjacent.clear()
-            pair = [token] if before < 0 else [before, token]
-            known = self.adjacent[before, token] = self.merge(b"".join(map(self.tokens.get, pair))) == pair
+            left, right = self.edge(before, 1), self.edge(token, 0)
+            i = j = 0
+            known = True
+            while known:
+                (a, a_until), (b, b_until) = left[i], right[j]
+                rank = self.ranks.get(a + b, NEVER)
+                known = not (rank < a_until and rank <= b_until and rank != NEVER)
+                if a_until == b_until == NEVER:
+                    break
+                if a_until <= b_until:
+                    i += 1
+                if b_until <= a_until:
+                    j += 1
+            self.adjacent[before << 32 | token] = known
         return known
 
     def _make_step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        going, ended = [], None
+        threads, ended = [], None
         for node, before, pending in self.threads[state]:
             nxt = self.children.get(node << 8 | byte)
             if nxt is None:
@@ -94,19 +128,22 @@ class Transducer:
             if ended is None and token >= 0 and self.may_follow(before, token):
                 ended = (0, token, (*pending, token))
             if self.goes_on[nxt]:
-                going.append((nxt, before, pending))
-        threads = [*going, ended]
-        sure = 0
-        while all(len(t[2]) > sure for t in threads) and len({t[2][sure] for t in threads}) == 1:
-            sure += 1
-        emitted = ended[2][:sure]
-        key = tuple((node, before, pending[sure:]) for node, before, pending in threads)
+                threads.append((nxt, before, pending))
+        threads.append(ended)
+        pending = ended[2]
+        sure = len(pending)
+        for _, _, other in threads:
+            if len(other) < sure:
+                sure = len(other)
+            while other[:sure] != pending[:sure]:
+                sure -= 1
+        key = tuple([(node, before, pending[sure:]) for node, before, pending in threads]) if sure else tuple(threads)
         number = self.numbers.get(key)
         if number is None:
             number = self.numbers[key] = len(self.threads)
             self.threads.append(key)
             self.rest.append(key[-1][2])
-        step = self.steps[state << 8 | byte] = number << 8, emitted
+        step = self.steps[state << 8 | byte] = number << 8, pending[:sure]
         return step
 
     def encode(self, data: bytes) -> tuple[int, ...]:
@@ -123,7 +160,7 @@ class Transducer:
 class Encoder(dict):
     """Ids of texts; remembers the ids of parts met before, up to ``max_parts``."""
 
-    def __init__(self, ranks_file: bytes, pattern: str = SPLIT_PATTERN, max_parts: int = 500_000):
+    def __init__(self, ranks_file: bytes, pattern: str = SPLIT_PATTERN, max_parts: int = 400_000):
         import regex
 
         super().__init__()
