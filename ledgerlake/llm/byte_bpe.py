@@ -38,7 +38,7 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
 class Transducer:
     """Encodes byte strings into the ids that merging by lowest rank gives."""
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 100_000):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.max_states = max_states
@@ -160,7 +160,7 @@ class Transducer:
 class Encoder(dict):
     """Ids of texts; remembers the ids of parts met before, up to ``max_parts``."""
 
-    def __init__(self, ranks_file: bytes, pattern: str = SPLIT_PATTERN, max_parts: int = 400_000):
+    def __init__(self, ranks_file: bytes, pattern: str = SPLIT_PATTERN, max_parts: int = 200_000):
         import regex
 
         super().__init__()

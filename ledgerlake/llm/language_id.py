@@ -108,7 +108,7 @@ def identify_language(docs: DataFrame, profiles: dict[str, list[float]], id_col:
     no letters, and all texts when there are no profiles, get ``und`` with score 0.
     """
     names = [*profiles]
-    matrix = unit_rows(np.array([*profiles.values()], np.float32).reshape(len(names), -1))
+    matrix = unit_rows(np.array([*profiles.values()] or [[0.0]], np.float32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
