@@ -30,8 +30,8 @@ def starts_with_number(text: Column, strip_commas: bool = True) -> Column:
 
 
 def lenient_money(text: Column) -> Column:
-    """:func:`lenient_number` as decimal(18,2)."""
-    return lenient_number(text).cast("decimal(18,2)")
+    """:func:`lenient_number` as decimal(18,2); null for amounts that are too large for it."""
+    return lenient_number(text).try_cast("decimal(18,2)")
 
 
 def round_half_up(x: Column, digits: int = 0) -> Column:

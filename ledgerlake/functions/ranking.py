@@ -22,6 +22,18 @@ def top_k(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column]
     return ranked.filter((F.col(rank_col) > F.lit(offset)) & (F.col(rank_col) <= F.lit(offset + k)))
 
 
+def top_k_once(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], k: int,
+               rank_col: str = "rank") -> DataFrame:
+    """:func:`top_k` over rows of which some are whole copies of others; each is kept once.
+
+    Copies share a dense rank, so Spark cuts every group before the first shuffle
+    and only the few rows left are compared with each other.  The order must end
+    in a key that only copies share.
+    """
+    w = Window.partitionBy(*partition_by).orderBy(*order_by)
+    return df.withColumn(rank_col, F.dense_rank().over(w)).filter(F.col(rank_col) <= F.lit(k)).distinct()
+
+
 def global_top_k(df: DataFrame, order_by: Sequence[Column], k: int, rank_col: str = "rank",
                  offset: int = 0) -> DataFrame:
     """The first ``k`` rows after ``offset`` in one global order, with their rank.

@@ -95,16 +95,17 @@ def register_users(users: DataFrame, signups: DataFrame, tenants: DataFrame,
     ``signups`` holds (request_id, name, email, accepted_terms).  A request
     needs accepted terms, a name and an email.  Emails are trimmed and
     lower-cased; an address already used by any user (ignoring case) or by an
-    earlier request is rejected.  The trimmed name splits at its first space.
+    earlier complete request is rejected.  The trimmed name splits at its first space.
     New users are active, non-admin and join the lowest-id active tenant.
     Returns (created users, rejected requests with a reason).
     """
     req = signups.select("request_id", "name", F.lower(F.trim("email")).alias("email"), "accepted_terms")
     taken = users.select(F.lower(F.trim("email")).alias("email")).filter(F.col("email").isNotNull()) \
         .distinct().withColumn("_taken", F.lit(True))
-    first = req.filter(F.col("email").isNotNull()).groupBy("email").agg(F.min("request_id").alias("_first"))
-    req = req.join(taken, "email", "left").join(first, "email", "left")
     name = F.trim(F.col("name"))
+    complete = F.col("accepted_terms") & (name != "") & (F.col("email") != "")
+    first = req.filter(complete).groupBy("email").agg(F.min("request_id").alias("_first"))
+    req = req.join(taken, "email", "left").join(first, "email", "left")
     reason = (F.when(~F.coalesce(F.col("accepted_terms"), F.lit(False)), F.lit("terms not accepted"))
               .when(name.isNull() | (name == ""), F.lit("name missing"))
               .when(F.col("email").isNull() | (F.col("email") == ""), F.lit("email missing"))

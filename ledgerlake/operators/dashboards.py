@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.limits import at_most
 from ledgerlake.functions.ranking import global_top_k, top_k
 
 
@@ -58,7 +59,7 @@ def dashboard_catalog(dashboards: DataFrame, categories: DataFrame, access: Data
         rows = rows.filter(F.coalesce(F.lower("name").contains(term), F.lit(False))
                            | F.coalesce(F.lower("category_name").contains(term), F.lit(False)))
     defs = kpi_defs if tenant_id is None else kpi_defs.filter(F.col("tenant_id") == tenant_id)
-    kpis = defs.groupBy(F.col("dashboard_id").alias("id")).agg(F.count(F.lit(1)).alias("kpi_count"))
+    kpis = defs.groupBy(F.col("dashboard_id").alias("id")).agg(F.count_distinct("key").alias("kpi_count"))
     n_charts = charts.groupBy(F.col("dashboard_id").alias("id")).agg(F.count(F.lit(1)).alias("chart_count"))
     names = _role_names(access, roles).withColumnRenamed("dashboard_id", "id")
     out = rows.join(kpis, "id", "left").join(n_charts, "id", "left").join(names, "id", "left")
@@ -132,6 +133,7 @@ def dashboard_bundle(dashboards: DataFrame, categories: DataFrame, snapshots: Da
                      access: DataFrame, roles: DataFrame, dashboard_id: int | None = None) -> DataFrame:
     """One row per tenant and dashboard: dashboard fields, category and colour, KPI map and role names.
 
+    A dashboard without KPIs has one row, without a tenant and with an empty map.
     No active check, as when a dashboard is opened directly.  ``charts`` stays
     empty here; :func:`dashboard_charts` serves them.
     """
@@ -140,7 +142,8 @@ def dashboard_bundle(dashboards: DataFrame, categories: DataFrame, snapshots: Da
         F.struct("key", F.struct("label", "display", "raw", "delta", "unit")))).alias("kpis"))
     rows = dashboards if dashboard_id is None else dashboards.filter(F.col("id") == dashboard_id)
     cats = categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"), "color")
-    out = maps.join(rows, "id").join(cats, "category_id", "left").join(
+    empty = F.expr(f"cast(map() as {maps.schema['kpis'].dataType.simpleString()})")
+    out = rows.join(maps, "id", "left").withColumn("kpis", F.coalesce("kpis", empty)).join(cats, "category_id", "left").join(
         _role_names(access, roles).withColumnRenamed("dashboard_id", "id"), "id", "left")
     return out.select("tenant_id", "id", "name", "category_name", "color", "refresh_cycle", "kpis",
                       F.coalesce("roles", F.array().cast("array<string>")).alias("roles"),
@@ -180,14 +183,14 @@ def dashboard_alerts(notifications: DataFrame, dashboard_id: int | None = None,
 
 def notification_feed(notifications: DataFrame, dashboards: DataFrame, type_: str | None = None,
                       dashboard_id: int | None = None, limit: int = 20, max_limit: int = 50) -> DataFrame:
-    """Each tenant's newest notifications with the dashboard name; the limit is capped at ``max_limit``."""
+    """Each tenant's newest notifications with the dashboard name; asking for more than ``max_limit`` is an error."""
     rows = notifications
     if type_ is not None:
         rows = rows.filter(F.col("type") == type_)
     if dashboard_id is not None:
         rows = rows.filter(F.col("dashboard_id") == dashboard_id)
     newest = top_k(rows, ["tenant_id"], [F.col("created_at").desc_nulls_last(), F.col("id").desc()],
-                   min(limit, max_limit))
+                   at_most(limit, max_limit, "limit"))
     names = dashboards.select(F.col("id").alias("dashboard_id"), F.col("name").alias("dashboard_name"))
     return newest.join(names, "dashboard_id", "left")
 

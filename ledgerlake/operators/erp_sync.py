@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.erp_reports import kpi_data_type
 from ledgerlake.sources.erp import REPORT_KINDS, is_parseable, record_list
-from ledgerlake.sources.tables import spread
 
 ERP_PROVIDERS = ("quickbooks", "xero")
 FINANCE_DASHBOARDS = (1, 2, 3, 4, 5)
@@ -95,7 +94,6 @@ def document_stats(documents: DataFrame) -> DataFrame:
     Works on any slice of the documents (a whole landing or one micro-batch);
     :func:`sync_outcome` sums these per tenant and provider.
     """
-    documents = spread(documents)
     ok = is_parseable(F.col("body"))
     records = F.when(~F.col("kind").isin(*REPORT_KINDS) & ok,
                      F.coalesce(F.size(record_list()), F.lit(0))).otherwise(F.lit(0))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.ranking import top_k
+from ledgerlake.functions.ranking import top_k_once
 from ledgerlake.sources.tables import once_per_id
 
 MONEY_SUM = "decimal(28,2)"
@@ -91,7 +91,7 @@ def account_ledger(accounts: DataFrame, entries: DataFrame, limit: int = 500) ->
     """
     cols = ["id", "tenant_id", "account_id", "entry_date", "debit", "credit", "description",
             "reference", "source"]
-    latest = top_k(once_per_id(entries.select(*cols)), ["tenant_id", "account_id"],
+    latest = top_k_once(entries.select(*cols), ["tenant_id", "account_id"],
                    [F.col("entry_date").desc_nulls_first(), F.col("id").desc()], limit)
     named = latest.join(_accounts(accounts, "account_name"), ["tenant_id", "account_id"], "inner")
     return named.select("account_id", F.col("rank").cast("int").alias("rank"),

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.limits import at_most
 from ledgerlake.functions.ranking import global_rank, global_top_k, rank_groups, top_k
 from ledgerlake.functions.text import contains_ci, full_name, full_name_or_blank
 from ledgerlake.sources.tables import once_per_id
@@ -41,7 +42,7 @@ def user_stats(users: DataFrame, as_of: str | dt.datetime) -> DataFrame:
 def registration_trend(users: DataFrame, as_of: str | dt.datetime, days: int = 30,
                        max_days: int = 90) -> DataFrame:
     """Registrations, verified and active users per creation day, zero-filled over ``days`` dates."""
-    days = min(days, max_days)
+    days = at_most(days, max_days, "days")
     now = _ts(as_of)
     recent = users.filter(F.col("created_at") >= now - F.make_dt_interval(F.lit(days)))
     per_day = recent.groupBy(F.to_date("created_at").alias("date")).agg(
@@ -56,7 +57,7 @@ def registration_trend(users: DataFrame, as_of: str | dt.datetime, days: int = 3
 
 def login_trend(logs: DataFrame, as_of: str | dt.datetime, days: int = 14, max_days: int = 60) -> DataFrame:
     """Successful, failed and all ``login*`` events per day, zero-filled over ``days`` dates."""
-    days = min(days, max_days)
+    days = at_most(days, max_days, "days")
     now = _ts(as_of)
     rows = (once_per_id(logs.select("id", "action", "created_at"))
             .filter(F.col("action").startswith("login")
@@ -128,7 +129,7 @@ def activity_log_search(logs: DataFrame, users: DataFrame, tenants: DataFrame, a
     Search is case-insensitive on the user's email, action, entity type and IP
     address; both time bounds are inclusive.  ``total`` counts every match.
     """
-    limit = min(limit, max_limit)
+    limit = at_most(limit, max_limit, "limit")
     rows = once_per_id(logs.select("id", "tenant_id", "user_id", "action", "entity_type", "entity_id",
                                    "ip_address", "created_at"))
     if action and action != "all":

@@ -19,7 +19,6 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.sources.tables import spread
 
 # Report kinds; every other kind holds entity records.
 REPORT_KINDS = ("profit_and_loss", "balance_sheet", "cash_flow", "ar_aging", "ap_aging", "trial_balance")
@@ -87,7 +86,7 @@ def entity_records(documents: DataFrame) -> DataFrame:
     fetched_at, record_id (null when absent) and record (compact JSON text).
     A document landed twice yields its records twice.
     """
-    docs = spread(documents.filter(~F.col("kind").isin(*REPORT_KINDS)))
+    docs = documents.filter(~F.col("kind").isin(*REPORT_KINDS))
     env = _envelope()
     xero_idf = F.coalesce(*[F.when(env[k].isNotNull(), F.lit(v)) for k, v in XERO_LISTS.items()])
     id_field = F.when(F.col("provider") == "quickbooks", F.lit("Id")).otherwise(xero_idf)
@@ -117,19 +116,19 @@ _NODE_FIELDS = {
 }
 
 
-def report_nodes(documents: DataFrame, max_rows: int = -1) -> DataFrame:
+def report_nodes(documents: DataFrame) -> DataFrame:
     """Flatten every parseable report document into one row per tree node, any depth.
 
     Columns: seq, tenant_id, provider, kind, path (array<int> of 0-based
     positions from the top level down), cells, header and summary (text).
     Sorting by (seq, path) gives document pre-order.  The tree is walked by a
-    recursive CTE, one level per iteration, so depth is not bounded by a
-    schema; ``max_rows`` (-1 = unlimited) caps the rows the recursion may make.
+    recursive CTE, one level per iteration, so neither depth nor the number of
+    rows is bounded.
     """
     spark = documents.sparkSession
-    spark.conf.set("spark.sql.cteRecursionRowLimit", str(max_rows))
+    spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
     spark.conf.set("spark.sql.cteRecursionLevelLimit", "-1")
-    docs = spread(documents.filter(F.col("kind").isin(*REPORT_KINDS) & is_parseable(F.col("body"))))
+    docs = documents.filter(F.col("kind").isin(*REPORT_KINDS) & is_parseable(F.col("body")))
     parts = []
     for provider, (top, schema, cells, header, summary, children) in _NODE_FIELDS.items():
         view = f"report_docs_{provider}_{uuid.uuid4().hex[:12]}"

@@ -32,19 +32,3 @@ def once_per_id(df: DataFrame, key: str = "id") -> DataFrame:
     if key not in df.columns:
         raise ValueError(f"{key} must be among the selected columns")
     return df.distinct()
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a small input over the cluster before heavy per-row work (JSON parsing).
-
-    A table held in a few large row groups is read by a few tasks; when that
-    is fewer than the cluster's parallelism, the rows are dealt round-robin to
-    that many partitions.  Large inputs already arrive in many splits and are
-    left as they are, so this never adds a shuffle at scale.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:  # sessions without a SparkContext (remote clients) keep the input as it is
-        return df
-    return df if current >= target else df.repartition(target)

@@ -43,8 +43,8 @@ def fold_ops(previous: tuple[DataFrame, DataFrame], fresh: tuple[DataFrame, Data
 def subscription_state(ops: tuple[DataFrame, DataFrame]) -> DataFrame:
     """Live clients (not closed since their last connect) with their sorted dashboard set and role.
 
-    A subscription made before the client's last close does not survive a
-    reconnect.  The dashboard set of one client is bounded by the catalog.
+    Neither a subscription nor a role from before the client's last close
+    survives a reconnect.  The dashboard set of one client is bounded by the catalog.
     """
     clients, subs = ops
     live = clients.filter(F.col("life").isNull() | (F.col("life.op") != "close"))
@@ -52,7 +52,8 @@ def subscription_state(ops: tuple[DataFrame, DataFrame]) -> DataFrame:
         (F.col("last.op") == "subscribe") & (F.col("closed_seq").isNull() | (F.col("last.seq") > F.col("closed_seq"))))
     sets = active.groupBy("client_id").agg(F.sort_array(F.collect_set("dashboard_id")).alias("dashboards"))
     out = live.join(sets, "client_id", "left")
-    return out.select("client_id", "tenant_id", F.col("role_set.role").alias("role"),
+    return out.select("client_id", "tenant_id", F.when(
+        F.col("closed_seq").isNull() | (F.col("role_set.seq") > F.col("closed_seq")), F.col("role_set.role")).alias("role"),
                       F.coalesce("dashboards", F.array().cast("array<bigint>")).alias("dashboards"))
 
 
@@ -78,7 +79,7 @@ def route_updates(updates: DataFrame, subscriptions: DataFrame, access: DataFram
     alerts = updates.filter(F.col("kind") == "alert").join(subs.select("client_id", "tenant_id", "role"), "tenant_id")
     cols = ["update_id", "tenant_id", "dashboard_id", "kind", "client_id", "role"]
     return (no_role.select(*cols).unionByName(with_role.select(*cols)).unionByName(alerts.select(*cols))
-            .dropDuplicates(["update_id", "client_id"]))
+            .dropDuplicates(["kind", "update_id", "client_id"]))
 
 
 def run_subscription_stream(spark, source_path: str, state_dir: str) -> DataFrame:

@@ -27,6 +27,12 @@ def test_per_group_top_k_is_limited_before_the_shuffle(spark, sf01):
         assert "WindowGroupLimit" in plan
 
 
+def test_account_ledger_is_limited_before_copies_are_compared(spark, sf01):
+    plan = finance.account_ledger(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    # Plans print from the result down, so what runs first on the entries stands last.
+    assert plan.rindex("WindowGroupLimit") > plan.rindex("functions=[]")
+
+
 def test_no_python_evaluation_in_reports(spark, sf01):
     for job in (finance.trial_balance, finance.invoice_with_lines, sales.patch_deals, usage.export_summary,
                 usage.activity_log_search):

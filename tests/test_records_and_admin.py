@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import admin, dashboards as dash, records
@@ -74,7 +75,7 @@ def test_catalog_counts_roles_and_alerts(spark):
                                        "id long, name string, display_order int, color string")
     roles = spark.createDataFrame([(1, "Admin"), (2, "Viewer"), (3, "Nobody")], "id long, name string")
     access = spark.createDataFrame([(1, 1), (1, 2), (1, 2), (2, 1)], "role_id long, dashboard_id long")
-    defs = spark.createDataFrame([("a", 1, "revenue"), ("a", 1, "cogs")], "tenant_id string, dashboard_id long, key string")
+    defs = spark.createDataFrame([("a", 1, "revenue"), ("a", 1, "cogs"), ("b", 1, "revenue")], "tenant_id string, dashboard_id long, key string")
     charts = spark.createDataFrame([(10, 1, False)], "id long, dashboard_id long, is_active boolean")
     cat = {r.id: r for r in dash.dashboard_catalog(dashboards, categories, access, roles, defs, charts).collect()}
     assert set(cat) == {1, 2} and cat[1].total == 2
@@ -90,7 +91,9 @@ def test_catalog_counts_roles_and_alerts(spark):
                                   "tenant_id string, id long, dashboard_id long, type string, created_at timestamp")
     alerts = dash.dashboard_alerts(notes)
     assert alerts.count() == 20 and alerts.agg(F.min("id")).first()[0] == 40
-    feed = dash.notification_feed(notes, dashboards, limit=80)
+    with pytest.raises(ValueError, match="at most 50"):
+        dash.notification_feed(notes, dashboards, limit=80)
+    feed = dash.notification_feed(notes, dashboards, limit=50)
     assert feed.count() == 50 and {r.dashboard_name for r in feed.collect()} == {"P&L"}
 
 
