@@ -1,11 +1,11 @@
 """Byte-level BPE encoding with a lazily built transducer, and streaming decoding.
 
 A merge list is compiled into a finite-state transducer over bytes.  Its states
-are sets of threads: places where the next token may have begun, each with the
-token before it and the tokens not yet certain.  A token is emitted as soon as
-all threads agree on it, at most one token's length after its end.  States and
-transitions are made when a text first needs them, so the cost of encoding is
-linear in the text, whatever its words look like.
+are sets of threads: places in the vocabulary's trie where a token that has begun
+may stand, each with the token before it.  Every step names the token that ends
+there if the text ends there.  Tokens are emitted once all threads agree on them.
+States and transitions are made when a text first needs them, so the cost of
+encoding is linear in the text, whatever its words look like.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 # How texts are parted before encoding: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NEVER = 1 << 62  # above all ranks
+LOW = (1 << 32) - 1  # the lower half of a packed number
 # The same for texts whose characters are all below U+0100, in the faster standard module.
 _L, _N, _S = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-\xbe", "\t-\r \x85\xa0"
 LATIN_SPLIT = re.compile(f" ?[{_L}]++| ?[{_N}]++|'(?:[sdmt]|ll|ve|re)| ?[^{_S}{_L}{_N}]++|[{_S}]+(?![^{_S}])|[{_S}]+")
@@ -36,21 +37,28 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
 
 
 class Transducer:
-    """Encodes byte strings into the ids that merging by lowest rank gives."""
+    """Encodes byte strings into the ids that merging by lowest rank gives.
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 100_000):
+    A thread is the number ``node << 32 | 1 + token before``, a step the number
+    ``token ended << 32 | next state << 8``.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 400_000, window: int = 1 << 14):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.max_states = max_states
+        self.window = window
         self.children: dict[int, int] = {}  # the vocabulary's trie, by node * 256 + byte
         self.token_at: list[int] = [-1]
+        self.depth: list[int] = [0]
         for token, rank in ranks.items():
             node = 0
-            for byte in token:
+            for depth, byte in enumerate(token, 1):
                 nxt = self.children.get(node << 8 | byte)
                 if nxt is None:
                     nxt = self.children[node << 8 | byte] = len(self.token_at)
                     self.token_at.append(-1)
+                    self.depth.append(depth)
                 node = nxt
             self.token_at[node] = rank
         inner = {edge >> 8 for edge in self.children}
@@ -60,11 +68,9 @@ class Transducer:
         self._forget()
 
     def _forget(self) -> None:
-        start = ((0, -1, ()),)
-        self.numbers = {start: 0}
-        self.threads = [start]
-        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}  # by state * 256 + byte: next state * 256, emitted
-        self.rest: list[tuple[int, ...]] = [()]
+        self.numbers: dict[tuple[int, ...], int] = {(0,): 0}
+        self.threads: list[tuple[int, ...]] = [(0,)]
+        self.steps: dict[int, int] = {}  # by state * 256 + byte
 
     def halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two tokens whose merge makes ``token``; None for a single byte."""
@@ -118,49 +124,71 @@ class Transducer:
             self.adjacent[before << 32 | token] = known
         return known
 
-    def _make_step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        threads, ended = [], None
-        for node, before, pending in self.threads[state]:
-            nxt = self.children.get(node << 8 | byte)
-            if nxt is None:
+    def _make_step(self, state: int, byte: int) -> int:
+        threads, ended = [], -1
+        for thread in self.threads[state]:
+            node = self.children.get(thread >> 32 << 8 | byte)
+            if node is None:
                 continue
-            token = self.token_at[nxt]
-            if ended is None and token >= 0 and self.may_follow(before, token):
-                ended = (0, token, (*pending, token))
-            if self.goes_on[nxt]:
-                threads.append((nxt, before, pending))
-        threads.append(ended)
-        pending = ended[2]
-        sure = len(pending)
-        for _, _, other in threads:
-            if len(other) < sure:
-                sure = len(other)
-            while other[:sure] != pending[:sure]:
-                sure -= 1
-        key = tuple([(node, before, pending[sure:]) for node, before, pending in threads]) if sure else tuple(threads)
+            before = thread & LOW
+            if ended < 0:
+                token = self.token_at[node]
+                if token >= 0 and self.may_follow(before - 1, token):
+                    ended = token
+            if self.goes_on[node]:
+                threads.append(node << 32 | before)
+        threads.append(ended + 1)
+        key = tuple(threads)
         number = self.numbers.get(key)
         if number is None:
             number = self.numbers[key] = len(self.threads)
             self.threads.append(key)
-            self.rest.append(key[-1][2])
-        step = self.steps[state << 8 | byte] = number << 8, pending[:sure]
+        step = self.steps[state << 8 | byte] = ended << 32 | number << 8
         return step
 
+    def _agreed(self, steps: list[int], state: int) -> int:
+        """The last place in ``steps`` where a token ends for all threads of ``state``."""
+        ends = {len(steps) - self.depth[thread >> 32] for thread in self.threads[state]}
+        while len(ends) > 1:
+            last = max(ends)
+            ends.remove(last)
+            ends.add(last - len(self.tokens[steps[last - 1] >> 32]))
+        return ends.pop()
+
+    def _emit(self, steps: list[int], end: int) -> list[int]:
+        """The tokens up to ``end``, found from the last one backwards."""
+        out = []
+        while end > 0:
+            token = steps[end - 1] >> 32
+            out.append(token)
+            end -= len(self.tokens[token])
+        out.reverse()
+        return out
+
     def encode(self, data: bytes) -> tuple[int, ...]:
         if len(self.threads) > self.max_states:
             self._forget()
-        at, out, known = 0, [], self.steps.get
-        for byte in data:
-            at, emitted = known(at | byte) or self._make_step(at >> 8, byte)
-            if emitted:
-                out += emitted
-        return (*out, *self.rest[at >> 8])
+        out: list[int] = []
+        steps: list[int] = []
+        step, known = 0, self.steps.get
+        for start in range(0, len(data), self.window):
+            for byte in data[start:start + self.window]:
+                at = step & LOW
+                step = known(at | byte)
+                if step is None:
+                    step = self._make_step(at >> 8, byte)
+                steps.append(step)
+            if start + self.window < len(data):
+                sure = self._agreed(steps, (step & LOW) >> 8)
+                out += self._emit(steps, sure)
+                del steps[:sure]
+        return (*out, *self._emit(steps, len(steps)))
 
 
 class Encoder(dict):
     """Ids of texts; remembers the ids of parts met before, up to ``max_parts``."""
 
-    def __init__(self, ranks_file: bytes, pattern: str = SPLIT_PATTERN, max_parts: int = 200_000):
+    def __init__(self, ranks_file: bytes, pattern: str = SPLIT_PATTERN, max_parts: int = 300_000):
         import regex
 
         super().__init__()
