@@ -35,11 +35,11 @@ def weekly_cash_flow(txns: DataFrame, as_of: str | dt.date, days: int = 91) -> D
     return recent.groupBy("tenant_id", week.alias("week")).agg(*_flows())
 
 
-def cash_balance(bank_accounts: DataFrame) -> DataFrame:
-    """Sum of the current balances of active bank accounts per tenant, 0 when none."""
-    return (bank_accounts.groupBy("tenant_id")
-            .agg(F.coalesce(F.sum(F.when(F.col("is_active"), F.col("current_balance"))), F.lit(0))
-                 .cast(MONEY_SUM).alias("cash_balance")))
+def cash_balance(tenants: DataFrame, bank_accounts: DataFrame) -> DataFrame:
+    """Sum of the current balances of each tenant's active bank accounts, 0 when there are none."""
+    balances = bank_accounts.filter("is_active").groupBy("tenant_id").agg(F.sum("current_balance").alias("balance"))
+    return tenants.select(F.col("id").alias("tenant_id")).join(balances, "tenant_id", "left").select(
+        "tenant_id", F.coalesce("balance", F.lit(0)).cast(MONEY_SUM).alias("cash_balance"))
 
 
 def bank_statement(txns: DataFrame, limit: int = 100, account_id: int | None = None) -> DataFrame:
@@ -77,3 +77,9 @@ SELECT * FROM (
     id, transaction_date, amount, type, category
   FROM bank_transactions) WHERE rank <= 100
 """
+
+CASH_BALANCE_SQL = """
+SELECT t.id AS tenant_id, CAST(coalesce(sum(a.current_balance), 0) AS DECIMAL(28,2)) AS cash_balance
+FROM tenants t LEFT JOIN bank_accounts a ON a.tenant_id = t.id AND a.is_active
+GROUP BY 1
+"""

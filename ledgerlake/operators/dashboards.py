@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.limits import at_most
-from ledgerlake.functions.ranking import global_top_k, top_k
+from ledgerlake.functions.ranking import global_top_k, rank_groups, top_k
 
 
 def _role_names(access: DataFrame, roles: DataFrame) -> DataFrame:
@@ -151,11 +151,11 @@ def dashboard_bundle(dashboards: DataFrame, categories: DataFrame, snapshots: Da
 
 
 def category_dashboard_counts(categories: DataFrame, dashboards: DataFrame) -> DataFrame:
-    """Every category in display order with its number of active dashboards."""
-    active = dashboards.filter(F.col("is_active")).groupBy("category_id").agg(F.count(F.lit(1)).alias("dashboards"))
-    out = categories.join(active, categories["id"] == active["category_id"], "left")
-    return out.select(categories["id"], "name", "display_order",
-                      F.coalesce("dashboards", F.lit(0)).cast("bigint").alias("dashboards"))
+    """Every category with its number of active dashboards and its place in display order."""
+    active = dashboards.filter(F.col("is_active")).groupBy("category_id").agg(F.count(F.lit(1)).alias("n"))
+    out = categories.join(active, categories["id"] == active["category_id"], "left").select(
+        categories["id"], "name", "display_order", F.coalesce("n", F.lit(0)).cast("bigint").alias("dashboard_count"))
+    return rank_groups(out, [F.col("display_order").asc_nulls_last(), F.col("id")])
 
 
 def role_dashboard_access(roles: DataFrame, access: DataFrame, dashboards: DataFrame) -> DataFrame:
@@ -178,7 +178,7 @@ def dashboard_alerts(notifications: DataFrame, dashboard_id: int | None = None,
     """The latest ``k`` notifications of each tenant's dashboards."""
     rows = notifications if dashboard_id is None else notifications.filter(F.col("dashboard_id") == dashboard_id)
     return top_k(rows.filter(F.col("dashboard_id").isNotNull()), ["tenant_id", "dashboard_id"],
-                 [F.col("created_at").desc_nulls_last(), F.col("id").desc()], k)
+                 [F.col("created_at").desc_nulls_first(), F.col("id").desc()], k)
 
 
 def notification_feed(notifications: DataFrame, dashboards: DataFrame, type_: str | None = None,

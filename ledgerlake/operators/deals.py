@@ -163,9 +163,12 @@ def apply_deal_changes(deals: DataFrame, changes: DataFrame) -> tuple[DataFrame,
     that point adds a history element; ``duration_days`` counts whole days
     (truncated toward zero) since the latest history element so far, stored or
     added, else since creation.
+    All other columns stay; ``added`` counts the new elements, and a count from
+    earlier changes is replaced.
     The stage sequence is resolved with a window over each deal's stage changes
     seeded with the stored stage, so no change is applied in a driver loop.
     """
+    deals = deals.drop("added")
     base = deals.select("tenant_id", "id", F.col("stage").alias("stored_stage"), "created_at",
                         F.aggregate(F.coalesce("stage_history", F.array()), F.lit(None).cast("timestamp"),
                                     lambda acc, h: F.greatest(acc, h["changed_at"])).alias("stored_last"))
@@ -192,16 +195,12 @@ def apply_deal_changes(deals: DataFrame, changes: DataFrame) -> tuple[DataFrame,
         F.count(F.lit(1)).alias("added"),
         F.sort_array(F.collect_list(F.struct("seq", "element"))).alias("_new"))
     out = (deals.join(latest, ["tenant_id", "id"], "left").join(counts, ["tenant_id", "id"], "left"))
-    state = out.select(
-        "id", "tenant_id",
-        *[F.coalesce(F.col(f"new_{c}"), F.col(c)).alias(c) for c in ("stage", "amount", "probability", "close_date")],
-        F.coalesce("new_updated_at", "updated_at").alias("updated_at"),
-        F.coalesce("added", F.lit(0)).cast("int").alias("added"))
-    history = out.select(
-        "id", "tenant_id",
-        F.concat(F.coalesce("stage_history", F.array()),
-                 F.transform(F.coalesce("_new", F.array()), lambda s: s["element"])).alias("stage_history"))
-    return state, history
+    changed = {c: F.coalesce(F.col(f"new_{c}"), F.col(c)) for c in ("stage", "amount", "probability", "close_date", "updated_at")}
+    changed["stage_history"] = F.concat(F.coalesce("stage_history", F.array()),
+                                        F.transform(F.coalesce("_new", F.array()), lambda s: s["element"]))
+    state = out.select(*[changed.get(c, F.col(c)).alias(c) for c in deals.columns],
+                       F.coalesce("added", F.lit(0)).cast("int").alias("added"))
+    return state, state.select("id", "tenant_id", "stage_history")
 
 
 DEAL_STAGE_SUMMARY_SQL = """

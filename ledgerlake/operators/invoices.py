@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ledgerlake.functions.ranking import top_k
 from ledgerlake.functions.text import contains_ci
+from ledgerlake.operators.records import patch_records
 
 MONEY_SUM = "decimal(28,2)"
 AGING_BUCKETS = ("current", "d30", "d60", "d90")
@@ -177,19 +178,11 @@ def apply_invoice_changes(invoices: DataFrame, changes: DataFrame) -> DataFrame:
 
     For each field the latest change carrying a non-null value wins, which is
     the same as applying the changes one by one; older values are kept
-    otherwise.  ``applied`` counts the valid changes per invoice.  The changes
+    otherwise.  All other columns stay as they are.  ``applied`` counts the valid
+    changes per invoice; a count from earlier changes is replaced.  The changes
     are reduced to one row per invoice before the join.
     """
-    latest = changes.groupBy("tenant_id", "id").agg(
-        F.count(F.lit(1)).alias("applied"),
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("seq"))).alias(f"new_{c}")
-          for c in ("status", "paid_date", "dispute_status")])
-    out = invoices.select("id", "tenant_id", "status", "paid_date", "dispute_status").join(
-        latest, ["tenant_id", "id"], "left")
-    return out.select("id", "tenant_id",
-                      *[F.coalesce(F.col(f"new_{c}"), F.col(c)).alias(c)
-                        for c in ("status", "paid_date", "dispute_status")],
-                      F.coalesce("applied", F.lit(0)).cast("bigint").alias("applied"))
+    return patch_records(invoices, changes, ["status", "paid_date", "dispute_status"], stamp=None, count="applied")
 
 
 INVOICE_AGING_SQL = """

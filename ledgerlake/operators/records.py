@@ -115,30 +115,43 @@ def append_records(table: str, rows: DataFrame, columns: list[str], tenant_id: s
 
 
 def patch_records(target: DataFrame, changes: DataFrame, fields: list[str], key: tuple[str, ...] = ("tenant_id", "id"),
-                  stamp: str | None = "updated_at") -> DataFrame:
+                  stamp: str | None = "updated_at", count: str | None = None) -> DataFrame:
     """Apply field changes in ``seq`` order: non-null values overwrite, null means keep.
 
     ``changes`` holds the key, ``seq``, optionally ``changed_at`` and one column
     per field.  Per field the latest non-null value wins, which equals applying
     the changes one by one; unknown keys do nothing.  ``stamp`` gets the
-    latest change time.
+    latest change time.  ``count`` names a last column for the number of changes
+    of each row; one left by an earlier patch is replaced.
     """
     aggs = [F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col("seq"))).alias(f"_new_{f}") for f in fields]
     if stamp and "changed_at" in changes.columns:
         aggs.append(F.max_by("changed_at", "seq").alias("_stamp"))
-    latest = changes.groupBy(*key).agg(*aggs)
-    out = target.join(latest, list(key), "left")
+    latest = changes.groupBy(*key).agg(*aggs, F.count(F.lit(1)).alias("_count"))
+    kept = [c for c in target.columns if c != count]
+    out = target.select(*kept).join(latest, list(key), "left")
     cols = []
-    for c in target.columns:
+    for c in kept:
         if c in fields:
             cols.append(F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c))
         elif stamp and c == stamp and "_stamp" in out.columns:
             cols.append(F.coalesce(F.col("_stamp"), F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
+    if count:
+        cols.append(F.coalesce("_count", F.lit(0)).cast("bigint").alias(count))
     return out.select(*cols)
 
 
+def patch_campaigns(campaigns: DataFrame, changes: DataFrame) -> DataFrame:
+    """Campaigns after metric changes in ``seq`` order, with the number ``applied`` to each.
+
+    Values are set, not added, so 0 overwrites too; null keeps the old value.
+    """
+    fields = ["status", "spend", "impressions", "clicks", "conversions", "revenue_attributed"]
+    return patch_records(campaigns, changes.withColumnRenamed("campaign_id", "id"), fields, stamp=None, count="applied")
+
+
 def patch_leads(leads: DataFrame, changes: DataFrame) -> DataFrame:
     """Lead changes: status, score and assignee overwrite when non-null.
 
@@ -169,19 +182,42 @@ def review_expense_claims(claims: DataFrame, changes: DataFrame) -> DataFrame:
         F.coalesce(F.col("_appr.changed_at"), F.col("approved_at")).alias("approved_at"))
 
 
-def post_bank_transactions(accounts: DataFrame, txns: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Append new bank transactions and add their signed amounts to each account's current balance.
+def check_bank_postings(postings: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Postings that can be booked, and the others with a ``reject_reason``.
 
-    Transactions whose id is already stored are skipped, so a replayed batch
-    changes nothing; null amounts add nothing.  Returns (accounts, transactions).
+    A posting needs a transaction id, an amount and an account of its own tenant.
     """
-    fresh = new.join(txns.select("id"), "id", "left_anti").dropDuplicates(["id"])
-    moves = fresh.groupBy("tenant_id", F.col("bank_account_id").alias("id")).agg(
-        F.sum("amount").alias("_delta"))
-    out = accounts.join(moves, ["tenant_id", "id"], "left")
-    balance = (F.col("current_balance") + F.coalesce(F.col("_delta"), F.lit(0))).cast("decimal(18,2)")
-    return (out.select(*[balance.alias(c) if c == "current_balance" else F.col(c) for c in accounts.columns]),
-            txns.unionByName(fresh.select(*txns.columns)))
+    known = accounts.select("tenant_id", F.col("id").alias("bank_account_id"), F.lit(True).alias("_known"))
+    reason = (F.when(F.col("transaction_id").isNull(), F.lit("no transaction id"))
+              .when(F.col("amount").isNull(), F.lit("no amount"))
+              .when(F.col("_known").isNull(), F.lit("unknown account")))
+    checked = postings.join(known, ["tenant_id", "bank_account_id"], "left").withColumn("reject_reason", reason)
+    checked = checked.select(*postings.columns, "reject_reason")
+    return checked.filter("reject_reason is null").drop("reject_reason"), checked.filter("reject_reason is not null")
+
+
+def new_bank_transactions(postings: DataFrame, txns: DataFrame) -> DataFrame:
+    """Rows to append to ``txns``: of each transaction id that is not stored yet, the posting that came first."""
+    first = postings.groupBy("transaction_id").agg(F.min_by(F.struct(*postings.columns), "seq").alias("p")).select("p.*")
+    fresh = first.withColumnsRenamed({"transaction_id": "id", "received_at": "created_at"}).join(
+        txns.select("id"), "id", "left_anti")
+    return fresh.select(*[F.col(f.name) if f.name in fresh.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                          for f in txns.schema])
+
+
+def move_balances(accounts: DataFrame, posted: DataFrame) -> DataFrame:
+    """Accounts with the signed amounts of newly ``posted`` transactions added to their balances.
+
+    ``posted`` and ``posted_amount`` tell how many there were and their sum; those
+    of an earlier run are replaced.  An unknown (null) balance stays unknown.
+    """
+    moves = posted.groupBy("tenant_id", F.col("bank_account_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("posted"), F.sum("amount").alias("posted_amount"))
+    kept = [c for c in accounts.columns if c not in ("posted", "posted_amount")]
+    moved = F.coalesce("posted_amount", F.lit(0)).cast("decimal(28,2)")
+    out = accounts.select(*kept).join(moves, ["tenant_id", "id"], "left")
+    return out.select(*[(F.col(c) + moved).cast("decimal(28,2)").alias(c) if c == "current_balance" else c for c in kept],
+                      F.coalesce("posted", F.lit(0)).cast("bigint").alias("posted"), moved.alias("posted_amount"))
 
 
 def mark_notifications_read(notifications: DataFrame, reads: DataFrame) -> DataFrame:
@@ -208,3 +244,35 @@ def list_ordered(table: DataFrame, order_by: list[tuple[str, bool]], filters: di
     for col, value in (filters or {}).items():
         rows = rows.filter(F.col(col) == value)
     return rank_in_groups(rows, [scope], [*order_by, ("id", True)])
+
+
+PATCH_CAMPAIGNS_SQL = """
+WITH l AS (
+  SELECT tenant_id, campaign_id AS id, count(*) AS applied,
+    arg_max(status, seq) FILTER (WHERE status IS NOT NULL) AS status,
+    arg_max(spend, seq) FILTER (WHERE spend IS NOT NULL) AS spend,
+    arg_max(impressions, seq) FILTER (WHERE impressions IS NOT NULL) AS impressions,
+    arg_max(clicks, seq) FILTER (WHERE clicks IS NOT NULL) AS clicks,
+    arg_max(conversions, seq) FILTER (WHERE conversions IS NOT NULL) AS conversions,
+    arg_max(revenue_attributed, seq) FILTER (WHERE revenue_attributed IS NOT NULL) AS revenue_attributed
+  FROM campaign_changes GROUP BY 1, 2)
+SELECT c.id, c.tenant_id, coalesce(l.status, c.status) AS status, coalesce(l.spend, c.spend) AS spend,
+  coalesce(l.impressions, c.impressions) AS impressions, coalesce(l.clicks, c.clicks) AS clicks,
+  coalesce(l.conversions, c.conversions) AS conversions,
+  coalesce(l.revenue_attributed, c.revenue_attributed) AS revenue_attributed,
+  CAST(coalesce(l.applied, 0) AS BIGINT) AS applied
+FROM campaigns c LEFT JOIN l ON l.tenant_id = c.tenant_id AND l.id = c.id
+"""
+
+POST_BANK_TRANSACTIONS_SQL = """
+WITH v AS (
+  SELECT p.*, row_number() OVER (PARTITION BY transaction_id ORDER BY seq) AS n
+  FROM bank_postings p JOIN bank_accounts a ON a.tenant_id = p.tenant_id AND a.id = p.bank_account_id
+  WHERE transaction_id IS NOT NULL AND amount IS NOT NULL),
+m AS (
+  SELECT tenant_id, bank_account_id, count(*) AS posted, sum(amount) AS amount FROM v
+  WHERE n = 1 AND NOT EXISTS (SELECT 1 FROM bank_transactions t WHERE t.id = v.transaction_id) GROUP BY 1, 2)
+SELECT a.id, a.tenant_id, CAST(a.current_balance + coalesce(m.amount, 0) AS DECIMAL(28,2)) AS current_balance,
+  CAST(coalesce(m.posted, 0) AS BIGINT) AS posted, CAST(coalesce(m.amount, 0) AS DECIMAL(28,2)) AS posted_amount
+FROM bank_accounts a LEFT JOIN m ON m.tenant_id = a.tenant_id AND m.bank_account_id = a.id
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import cash, invoices as inv, ledger
+from ledgerlake.operators import cash, invoices as inv, ledger, records
 from ledgerlake.session import checkpoint_root, scratch_path
 from ledgerlake.sources.sinks import append_rows, write_version
 from ledgerlake.sources.tables import read_table
@@ -96,7 +96,7 @@ def patch_invoices(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     patched = inv.apply_invoice_changes(invoices, valid.checkpoint())
     append_rows(rejected, f"{out_dir}/invoice_change_rejects")
     path = write_version(patched, f"{out_dir}/invoices")
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select("id", "tenant_id", "status", "paid_date", "dispute_status", "applied")
 
 
 def tenant_finance_overview(spark: SparkSession, tables_dir: str, as_of: str = FINANCE_AS_OF) -> DataFrame:
@@ -114,3 +114,25 @@ def weekly_cash_flow(spark: SparkSession, tables_dir: str, as_of: str = FINANCE_
 
 def bank_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cash.bank_statement(_t(spark, tables_dir, "bank_transactions"))
+
+
+def cash_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cash.cash_balance(_t(spark, tables_dir, "tenants"), _t(spark, tables_dir, "bank_accounts"))
+
+
+def post_bank_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Book the stored bank postings.
+
+    New transactions are appended to ``<out_dir>/bank_transactions``, postings that
+    can't be booked go to ``<out_dir>/bank_posting_rejects``, and all accounts are
+    written with their new balances as a new version.  Returns the balances.
+    """
+    out_dir = out_dir or scratch_path(spark, "post_bank_transactions")
+    accounts, txns = _t(spark, tables_dir, "bank_accounts"), _t(spark, tables_dir, "bank_transactions")
+    valid, rejected = records.check_bank_postings(_t(spark, tables_dir, "bank_postings"), accounts)
+    checkpoint_root(spark)
+    posted = records.new_bank_transactions(valid, txns).checkpoint()
+    append_rows(rejected, f"{out_dir}/bank_posting_rejects")
+    append_rows(posted, f"{out_dir}/bank_transactions")
+    path = write_version(records.move_balances(accounts, posted), f"{out_dir}/bank_accounts")
+    return spark.read.parquet(path).select("id", "tenant_id", "current_balance", "posted", "posted_amount")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import deals as d
+from ledgerlake.operators import records
 from ledgerlake.session import checkpoint_root, scratch_path
 from ledgerlake.sources.sinks import append_rows, write_version
 from ledgerlake.sources.tables import read_table
@@ -44,4 +45,13 @@ def patch_deals(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     state, history = d.apply_deal_changes(deals, valid.checkpoint())
     append_rows(rejected, f"{out_dir}/deal_change_rejects")
     write_version(history, f"{out_dir}/deal_history")
-    return spark.read.parquet(write_version(state, f"{out_dir}/deals"))
+    return spark.read.parquet(write_version(state, f"{out_dir}/deals")).select(
+        "id", "tenant_id", "stage", "amount", "probability", "close_date", "updated_at", "added")
+
+
+def patch_campaigns(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stored metric changes to the campaigns and write them as a new version."""
+    out_dir = out_dir or scratch_path(spark, "patch_campaigns")
+    patched = records.patch_campaigns(read_table(spark, tables_dir, "campaigns"), read_table(spark, tables_dir, "campaign_changes"))
+    return spark.read.parquet(write_version(patched, f"{out_dir}/campaigns")).select(
+        "id", "tenant_id", "status", "spend", "impressions", "clicks", "conversions", "revenue_attributed", "applied")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import dashboards as dash
 from ledgerlake.operators import records, reference_data as ref
+from ledgerlake.plans import finance, sales
 from ledgerlake.sources.upload import MissingColumnsError, ingest_upload
 from ledgerlake.streaming import subscriptions as subs
 
@@ -90,14 +91,41 @@ def test_append_defaults_fill_only_nulls(spark):
 
 
 def test_bank_postings_are_replay_safe(spark):
-    accounts = spark.createDataFrame([("a", 1, Decimal("100.00"))], "tenant_id string, id long, current_balance decimal(18,2)")
-    txns = spark.createDataFrame([(5, "a", 1, Decimal("1.00"))], "id long, tenant_id string, bank_account_id long, amount decimal(18,2)")
-    new = spark.createDataFrame([(5, "a", 1, Decimal("1.00")), (6, "a", 1, Decimal("-30.00")), (7, "a", 1, None)],
-                                txns.schema)
-    acc, all_txns = records.post_bank_transactions(accounts, txns, new)
-    assert acc.collect()[0].current_balance == Decimal("70.00")
-    acc2, all2 = records.post_bank_transactions(acc, all_txns, new)
-    assert acc2.collect()[0].current_balance == Decimal("70.00") and all2.count() == 3
+    accounts = spark.createDataFrame([("a", 1, Decimal("100.00")), ("a", 2, None)],
+                                     "tenant_id string, id long, current_balance decimal(18,2)")
+    txns = spark.createDataFrame([(5, "a", 1, Decimal("1.00"), None)],
+                                 "id long, tenant_id string, bank_account_id long, amount decimal(18,2), reference string")
+    postings = spark.createDataFrame(
+        [(1, 5, "a", 1, Decimal("1.00")), (3, 6, "a", 1, Decimal("9.00")), (2, 6, "a", 1, Decimal("-30.00")),
+         (4, 7, "a", 1, None), (5, 8, "b", 1, Decimal("1.00")), (6, None, "a", 1, Decimal("1.00")), (7, 9, "a", 2, Decimal("4.00"))],
+        "seq long, transaction_id long, tenant_id string, bank_account_id long, amount decimal(18,2)")
+    valid, rejected = records.check_bank_postings(postings, accounts)
+    assert {r.seq: r.reject_reason for r in rejected.collect()} == {4: "no amount", 5: "unknown account", 6: "no transaction id"}
+    posted = records.new_bank_transactions(valid, txns)
+    moved = records.move_balances(accounts, posted)
+    assert {r.id: (r.current_balance, r.posted, r.posted_amount) for r in moved.collect()} == {
+        1: (Decimal("70.00"), 1, Decimal("-30.00")), 2: (None, 1, Decimal("4.00"))}
+    again = records.new_bank_transactions(valid, txns.unionByName(posted))
+    assert again.count() == 0
+    assert {r.id: (r.current_balance, r.posted) for r in records.move_balances(moved, again).collect()} == {
+        1: (Decimal("70.00"), 0), 2: (None, 0)}
+
+
+def test_patched_tables_keep_all_columns_and_can_be_patched_again(spark, tmp_path):
+    tables = os.environ["TEST_DATA_DIR"] + "/sf0.001"
+    for job, name in ((finance.patch_invoices, "invoices"), (sales.patch_deals, "deals"), (sales.patch_campaigns, "campaigns")):
+        out = str(tmp_path / name)
+        job(spark, tables, out)
+        stored = spark.read.parquet(f"{tables}/{name}.parquet")
+        assert set(stored.columns) <= set(spark.read.parquet(f"{out}/{name}").columns)
+    changes = spark.createDataFrame([(1, "a", 1, Decimal("0.00"), None)],
+                                    "seq long, tenant_id string, campaign_id long, spend decimal(18,2), status string")
+    changes = changes.selectExpr("*", *(f"cast(null as long) {c}" for c in ("impressions", "clicks", "conversions", "revenue_attributed")))
+    campaign = spark.createDataFrame([("a", 1, "x", "draft", 1, 1, 1, 1, Decimal("5.00"))],
+                                     "tenant_id string, id long, name string, status string, impressions long, clicks long, "
+                                     "conversions long, revenue_attributed long, spend decimal(18,2)")
+    twice = records.patch_campaigns(records.patch_campaigns(campaign, changes), changes).collect()
+    assert [(r.name, r.status, r.spend, r.applied) for r in twice] == [("x", "draft", Decimal("0.00"), 1)]
 
 
 def test_subscriptions_fold_and_routing(spark):

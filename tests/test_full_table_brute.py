@@ -94,7 +94,7 @@ def test_deal_patches_equal_sequential_application(spark, sf01):
     df_deals = spark.read.parquet(os.path.join(sf01, "deals.parquet"))
     valid, _ = deal_ops.deal_changes(spark.read.parquet(os.path.join(sf01, "record_changes.parquet")), df_deals)
     state, _ = deal_ops.apply_deal_changes(df_deals, valid)
-    got = sorted(tuple(r) for r in state.collect())
+    got = sorted(tuple(r) for r in state.select("id", "tenant_id", "stage", "amount", "probability", "close_date", "updated_at", "added").collect())
     assert got == want
 
 

@@ -82,7 +82,7 @@ def test_catalog_counts_roles_and_alerts(spark):
     assert (cat[1].kpi_count, cat[1].chart_count, list(cat[1].roles)) == (2, 1, ["Admin", "Viewer"])
     viewer_only = dash.dashboard_catalog(dashboards, categories, access, roles, defs, charts, role=2)
     assert [r.id for r in viewer_only.collect()] == [1]
-    counts = {r.name: r.dashboards for r in dash.category_dashboard_counts(categories, dashboards).collect()}
+    counts = {r.name: r.dashboard_count for r in dash.category_dashboard_counts(categories, dashboards).collect()}
     assert counts == {"Finance": 2, "Archive": 0, "Empty": 0}
     grants = {r.role_name: (r.grants, list(r.dashboards)) for r in
               dash.role_dashboard_access(roles, access, dashboards).collect()}
