@@ -266,11 +266,8 @@ FROM o
 
 
 ERP_SYNCED_ROW_COUNTS_SQL = r"""
-WITH conn AS (
-  SELECT DISTINCT tenant_id, provider FROM data_connections
-  WHERE status = 'active' AND provider IN ('quickbooks', 'xero')),
-docs AS (
-  SELECT e.seq, e.tenant_id, e.provider, e.kind, e.body FROM erp_documents e JOIN conn USING (tenant_id, provider)
+WITH docs AS (
+  SELECT e.seq, e.tenant_id, e.provider, e.kind, e.body FROM erp_documents e
   WHERE json_valid(e.body)
     AND e.kind NOT IN ('profit_and_loss', 'balance_sheet', 'cash_flow', 'ar_aging', 'ap_aging', 'trial_balance')),
 lists AS (

@@ -122,35 +122,42 @@ def _statements(docs: DataFrame):
     return nodes, headers, figures
 
 
-def qbo_report_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _reports(spark: SparkSession, tables_dir: str, *kinds: str, provider: str | None = None) -> DataFrame:
+    """Landed reports of the given kinds and provider; no other report's tree is walked."""
     docs = _docs(spark, tables_dir)
+    docs = docs.filter(F.col("kind").isin(*kinds)) if kinds else docs
+    return docs.filter(F.col("provider") == provider) if provider else docs
+
+
+def qbo_report_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    docs = _reports(spark, tables_dir, provider="quickbooks")
     return rep.qbo_report_values(erp.report_nodes(docs), erp.report_headers(docs))
 
 
 def xero_report_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = _docs(spark, tables_dir)
+    docs = _reports(spark, tables_dir, provider="xero")
     return rep.xero_report_values(erp.report_nodes(docs), erp.report_headers(docs))
 
 
 def erp_profit_and_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.profit_and_loss(_statements(_docs(spark, tables_dir))[2])
+    return rep.profit_and_loss(_statements(_reports(spark, tables_dir, "profit_and_loss"))[2])
 
 
 def erp_balance_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.balance_sheet(_statements(_docs(spark, tables_dir))[2])
+    return rep.balance_sheet(_statements(_reports(spark, tables_dir, "balance_sheet"))[2])
 
 
 def erp_cash_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.cash_flow(_statements(_docs(spark, tables_dir))[2])
+    return rep.cash_flow(_statements(_reports(spark, tables_dir, "cash_flow"))[2])
 
 
 def qbo_aging_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = _docs(spark, tables_dir)
+    docs = _reports(spark, tables_dir, "ar_aging", "ap_aging", provider="quickbooks")
     return rep.qbo_aging_totals(erp.report_nodes(docs), erp.report_headers(docs))
 
 
 def xero_aging_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = _docs(spark, tables_dir)
+    docs = _reports(spark, tables_dir, "ar_aging", "ap_aging", provider="xero")
     return rep.xero_aging_totals(erp.report_nodes(docs), erp.report_headers(docs))
 
 
@@ -194,23 +201,15 @@ def invoice_register_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ent.invoice_register_kpis(ent.upsert_invoices(inv))
 
 
-def _synced_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed documents of tenants and providers with an active ERP connection."""
-    conns = sync.active_erp_connections(read_table(spark, tables_dir, "data_connections"))
-    return _docs(spark, tables_dir).join(conns.select("tenant_id", "provider"), ["tenant_id", "provider"],
-                                         "left_semi")
-
-
 def run_batch_sync(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """The whole accounting sync for all tenants; returns the paths it wrote.
 
-    Parses every landed document of tenants with an active connection,
-    quarantines unparseable bodies and records without an id, merges the
+    Parses every landed document, quarantines unparseable bodies and records without an id, merges the
     entity tables, writes KPI definitions, values and snapshots, then the
     advanced connection cursors and the sync log (cursor and log last, so a
     failed run leaves them untouched).
     """
-    docs = _synced_documents(spark, tables_dir)
+    docs = _docs(spark, tables_dir)
     connections = read_table(spark, tables_dir, "data_connections")
     paths: dict[str, str] = {}
     _, bad_docs = erp.split_parseable(docs)
@@ -244,17 +243,17 @@ def erp_batch_sync(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return spark.read.parquet(paths["sync_outcome"])
 
 
-def erp_synced_row_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    paths = run_batch_sync(spark, tables_dir, out_dir or scratch_path(spark, "erp_synced_row_counts"))
-    t = {k: spark.read.parquet(paths[k]) for k in ("erp_invoices", "erp_purchase_orders", "erp_gl_accounts",
-                                                   "erp_suppliers")}
-    return sync.synced_row_counts(_docs(spark, tables_dir), t["erp_invoices"], t["erp_purchase_orders"],
-                                  t["erp_gl_accounts"], t["erp_suppliers"])
+def erp_synced_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    docs = _docs(spark, tables_dir)
+    checkpoint_root(spark)
+    t = merged_entity_tables(erp.entity_records(docs).checkpoint())
+    return sync.synced_row_counts(docs, t["erp_invoices"], t["erp_purchase_orders"], t["erp_gl_accounts"], t["erp_suppliers"])
 
 
-def sync_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    paths = run_batch_sync(spark, tables_dir, out_dir or scratch_path(spark, "sync_history"))
-    return sync.sync_history(spark.read.parquet(paths["sync_log"]))
+def sync_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log a sync of all landed documents writes, newest runs first."""
+    outcome = sync.sync_outcome(_docs(spark, tables_dir), read_table(spark, tables_dir, "data_connections"))
+    return sync.sync_history(sync.sync_log(outcome))
 
 
 def erp_incremental_extract(spark: SparkSession, tables_dir: str, as_of: str = SYNC_AS_OF) -> DataFrame:

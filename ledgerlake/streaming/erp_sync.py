@@ -1,7 +1,6 @@
 """Streaming ERP sync: keep entity and KPI tables current as documents land.
 
-Each micro-batch of landed documents (of tenants with an active connection)
-is processed in ``foreachBatch``:
+Each micro-batch of landed documents is processed in ``foreachBatch``:
 
 * its per-(tenant, provider) outcome counts are written to
   ``outcome/batch=<id>``;
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import erp_entities as ent
 from ledgerlake.operators import erp_sync as sync
+from ledgerlake.session import checkpoint_root
 from ledgerlake.streaming.common import file_stream, run_to_completion
 
 ENTITY_TABLES = ("erp_invoices", "erp_purchase_orders", "erp_gl_accounts", "erp_suppliers")
@@ -43,36 +43,33 @@ def latest_version(spark: SparkSession, folder: str, before: int | None = None)
     return spark.read.parquet(f"{folder}/batch={ids[-1]}") if ids else None
 
 
-def process_batch(docs: DataFrame, batch_id: int, state_dir: str, connections: DataFrame) -> None:
+def process_batch(docs: DataFrame, batch_id: int, state_dir: str) -> None:
     """Apply one micro-batch of landed documents to the state below ``state_dir``."""
     from ledgerlake.plans.erp import document_kpis, merged_entity_tables
     from ledgerlake.sources import erp
 
     spark = docs.sparkSession
-    docs = docs.join(sync.active_erp_connections(connections).select("tenant_id", "provider"),
-                     ["tenant_id", "provider"], "left_semi").persist()
-    try:
-        sync.sync_outcome_parts(sync.document_stats(docs)).write.mode("overwrite").parquet(
-            f"{state_dir}/outcome/batch={batch_id}")
-        fresh = merged_entity_tables(erp.entity_records(docs))
-        for name in ENTITY_TABLES:
-            previous = latest_version(spark, f"{state_dir}/{name}", before=batch_id)
-            table = fresh[name]
-            if previous is not None:
-                table = ent.fold_versions(previous, table, ent.ENTITY_KEY, ent.ENTITY_TABLE_COLUMNS[name],
-                                          ent.ENTITY_TABLE_MUTABLE[name])
-            table.write.mode("overwrite").parquet(f"{state_dir}/{name}/batch={batch_id}")
-        document_kpis(docs).write.mode("overwrite").parquet(f"{state_dir}/kpis/batch={batch_id}")
-    finally:
-        docs.unpersist()
-
-
-def start_sync(spark: SparkSession, source_path: str, connections: DataFrame, state_dir: str,
+    checkpoint_root(spark)
+    docs = docs.checkpoint()
+    sync.sync_outcome_parts(sync.document_stats(docs)).write.mode("overwrite").parquet(
+        f"{state_dir}/outcome/batch={batch_id}")
+    fresh = merged_entity_tables(erp.entity_records(docs))
+    for name in ENTITY_TABLES:
+        previous = latest_version(spark, f"{state_dir}/{name}", before=batch_id)
+        table = fresh[name]
+        if previous is not None:
+            table = ent.fold_versions(previous, table, ent.ENTITY_KEY, ent.ENTITY_TABLE_COLUMNS[name],
+                                      ent.ENTITY_TABLE_MUTABLE[name])
+        table.write.mode("overwrite").parquet(f"{state_dir}/{name}/batch={batch_id}")
+    document_kpis(docs).write.mode("overwrite").parquet(f"{state_dir}/kpis/batch={batch_id}")
+
+
+def start_sync(spark: SparkSession, source_path: str, state_dir: str,
                available_now: bool = True, max_files_per_trigger: int | None = None):
     """Start the streaming sync from landed documents at ``source_path``."""
     stream = file_stream(spark, source_path, max_files_per_trigger)
     writer = (stream.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint")
-              .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, state_dir, connections)))
+              .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, state_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -96,6 +93,6 @@ def sync_state(spark: SparkSession, state_dir: str, connections: DataFrame) -> d
 def run_sync(spark: SparkSession, source_path: str, connections: DataFrame, state_dir: str,
              max_files_per_trigger: int | None = None) -> dict[str, DataFrame]:
     """Run (or resume) the streaming sync until caught up; return the resulting state."""
-    run_to_completion(start_sync(spark, source_path, connections, state_dir,
+    run_to_completion(start_sync(spark, source_path, state_dir,
                                  max_files_per_trigger=max_files_per_trigger))
     return sync_state(spark, state_dir, connections)

@@ -66,10 +66,8 @@ def test_streaming_sync_equals_batch_sync(spark, sf01, workdir):
     docs.filter((F.col("seq") >= seqs[third]) & (F.col("seq") < seqs[2 * third])).repartition(2) \
         .write.mode("append").parquet(landing)
     result = erp_sync.run_sync(spark, landing, connections, state, max_files_per_trigger=1)
-    synced = docs.join(sync.active_erp_connections(connections).select("tenant_id", "provider"),
-                       ["tenant_id", "provider"], "left_semi")
     assert rows_of(result["outcome"]) == rows_of(sync.sync_outcome(docs, connections))
-    batch_tables = erp_jobs.merged_entity_tables(erp.entity_records(synced))
+    batch_tables = erp_jobs.merged_entity_tables(erp.entity_records(docs))
     for name in erp_sync.ENTITY_TABLES:
         cols = [c for c in batch_tables[name].columns if c != "loads"]
         assert rows_of(result[name].select(*cols)) == rows_of(batch_tables[name].select(*cols)), name
