@@ -50,7 +50,7 @@ def test_transducer_agrees_with_merging_on_random_bytes():
 
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
     whole = tiktoken.Encoding("whole", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
-    transducer = byte_bpe.Transducer(ranks, max_states=500)
+    transducer = byte_bpe.Transducer(ranks, max_states=500, window=7)  # so that tokens are emitted before the end
     rng = np.random.default_rng(0)
     for letters in ("ab", "thein ", "aeiou .,\n", "éñ漢x"):
         for _ in range(100):
