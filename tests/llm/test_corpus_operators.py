@@ -105,6 +105,27 @@ def test_near_copies_equal_brute_force(spark):
     assert got == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_near_copies_unlike_the_centres_of_their_buckets(spark, monkeypatch):
+    # All sets share one bucket, whose smallest and largest id are unlike the near-copies between them.
+    monkeypatch.setattr(near_dedup, "band_keys", lambda shingles: np.array([1]))
+    copies = {group: " ".join(f"{group}{n}" for n in range(60)) for group in "bcd"}
+    texts = [" ".join(f"a{n}" for n in range(60)), *(copies[g] + end for end in ("", " more", " most") for g in "bcd"), " ".join(f"e{n}" for n in range(60))]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(table).collect()}
+    assert got == {0: 0, 10: 10} | {i: (i - 1) % 3 + 1 for i in range(1, 10)}
+
+
+def test_full_buckets_are_compared_in_tiles(spark):
+    sets = spark.createDataFrame([(i, 8, bytearray(near_dedup.range_counts(np.arange(8, dtype=np.uint64) + np.uint64((i % 2) << 60)))) for i in range(9)],
+                                 "rep long, n_shingles long, counts binary")
+    shared = sets.selectExpr("1L as bucket", "rep")
+    groups = spark.createDataFrame([(0, 0), (2, 0)], "id long, component_id long")
+    want = {(a, b) for a, b in itertools.combinations(range(9), 2) if (b - a) % 2 == 0} - {(0, 2)}
+    for tile in (2, 100):
+        got = near_dedup.pairs_between_groups(shared, sets, groups, 75, tile).collect()
+        assert len(got) == len(want) and {(r.a, r.b) for r in got} == want
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(8, 16))
