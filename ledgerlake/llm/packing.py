@@ -4,8 +4,8 @@ Pieces are dealt into regions of a few thousand.  Several islands evolve packing
 of each region on their own; then their elites migrate to one place and evolve
 together.  A crossover puts whole well-filled sequences of one parent into the
 other, drops the sequences that hold the same pieces, and best-fits what these
-leave over.  The few poorly filled sequences of all regions are then dissolved and
-packed again in fewer regions, until one region is left.
+leave over.  The poorly filled sequences of all regions are then dissolved and
+packed again in fewer regions, until one region is left or their number stays.
 """
 
 from __future__ import annotations
@@ -143,13 +143,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, length_col: str = "leng
         regions = math.ceil(left / region_items)
         bins = pack_regions(items, regions, capacity, islands).groupBy("region", "bin").agg(
             F.sort_array(F.collect_list(F.struct("item", "size"))).alias("members"), F.sum("size").alias("fill")).checkpoint()
-        done = F.lit(True) if regions == 1 else F.col("fill") >= well_filled * capacity
+        well = F.col("fill") >= well_filled * capacity
+        left = bins.filter(~well).agg(F.coalesce(F.sum(F.size("members")), F.lit(0))).first()[0] if regions > 1 else 0
+        if math.ceil(left / region_items) >= regions:  # hardly any well-filled: other regions would be no better
+            left = 0
+        done = well if left else F.lit(True)
         members = bins.filter(done).select(F.col("members")[0]["item"].alias("sequence_id"), "members", F.posexplode("members").alias("at", "member"))
         before = F.aggregate(F.slice("members", 1, F.col("at")), F.lit(0).cast("long"), lambda total, m: total + m["size"])
         packed = packed.unionByName(members.select("member.item", "sequence_id", before.alias("offset")))
-        items = bins.filter(~done).select(F.inline("members")) if regions > 1 else None
-        remaining = items.count() if items is not None else 0
-        if remaining and math.ceil(remaining / region_items) >= regions:  # hardly any well-filled: keep what there is
-            region_items = math.ceil(region_items * 1.5)
-        left = remaining
+        items = bins.filter(~done).select(F.inline("members"))
     return numbered.join(packed, numbered["_item"] == packed["item"]).drop("_item", "item")

@@ -162,6 +162,18 @@ def test_pieces_are_packed_whole_and_without_gaps(docs):
     assert packing.pack_pieces(pieces.limit(0), capacity=64).count() == 0
 
 
+def test_pieces_that_leave_gaps_stay_in_small_regions(spark, monkeypatch):
+    dealt, pack_regions = [], packing.pack_regions
+
+    def watched(items, regions, *rest):
+        dealt.append(items.count() / regions)
+        return pack_regions(items, regions, *rest)
+
+    monkeypatch.setattr(packing, "pack_regions", watched)
+    rows = packing.pack_pieces(spark.range(60).selectExpr("id", "70L as length"), capacity=100, region_items=8).collect()
+    assert max(dealt) <= 8 and len({r.sequence_id for r in rows}) == 60 == len(rows)
+
+
 def test_crossover_keeps_packings_valid():
     rng = np.random.default_rng(4)
     sizes = rng.integers(0, 100, 300)
