@@ -15,36 +15,58 @@ from ledgerlake.llm.sizes import sent_if_small
 from ledgerlake.session import checkpoint_root, scratch_path
 from ledgerlake.sources.tables import read_table
 
-SMALL = 2_000_000  # ids sent to all tasks at most; more are joined by a shuffle
+SMALL = 2_000_000  # row numbers sent to all tasks at most; more are joined by a shuffle
+ROW = "_row"
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` except those whose doc_id is in ``ids``; texts are not shuffled for it while these are few."""
-    checkpoint_root(docs.sparkSession)
-    return docs.join(sent_if_small(ids.select("doc_id").distinct().checkpoint(), SMALL), "doc_id", "left_anti").select(docs.columns)
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row, as ids may be null or repeated; stored, so that the numbers stay."""
+    path = scratch_path(docs.sparkSession, "corpus-rows")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Numbered ``rows`` except those in ``dropped``, without their numbers; texts are not shuffled for it while these are few."""
+    checkpoint_root(rows.sparkSession)
+    return rows.join(sent_if_small(dropped.select(ROW).checkpoint(), SMALL), ROW, "left_anti").drop(ROW)
+
+
+def all_but_first(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Numbers of the rows in ``groups`` (row number, group) that don't have the smallest doc_id of their group."""
+    several = groups.groupBy("group").agg(F.count(F.lit(1)).alias("size")).filter("size > 1").select("group")
+    members = groups.join(several, "group").join(rows.select(ROW, "doc_id"), ROW)
+    first = members.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias("first"))
+    return members.join(first, "group").filter(F.col(ROW) != F.col("first"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no recognisable language: null texts and texts without letters."""
-    found = language_id.identify_language(docs, language_id.learn_profiles(docs))
-    return without(docs, found.filter(F.col("lang_pred") == language_id.UNKNOWN))
+    rows = numbered(docs)
+    found = language_id.identify_language(rows, language_id.learn_profiles(rows), ROW)
+    return without(rows, found.filter(F.col("lang_pred") == language_id.UNKNOWN))
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of every text."""
-    return without(docs, exact_dedup.exact_duplicates(docs).filter("doc_id != keep_id"))
+    rows = numbered(docs)
+    copies = exact_dedup.exact_duplicates(rows, id_col=ROW).filter("group_size > 1")
+    return without(rows, all_but_first(rows, copies.select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group"))))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of every group of near-duplicates."""
-    return without(docs, near_dedup.near_duplicates(docs).filter("doc_id != component_id"))
+    rows = numbered(docs)
+    groups = near_dedup.near_duplicates(rows, id_col=ROW).select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group"))
+    return without(rows, all_but_first(rows, groups.checkpoint()))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data, and words that reveal it, by their kind; every document stays."""
-    found = personal_data.find_personal_data(docs).filter(F.size("spans") > 0).checkpoint()
+    rows = numbered(docs)
+    found = personal_data.find_personal_data(rows, id_col=ROW).filter(F.size("spans") > 0).checkpoint()
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(personal_data.redact(F.col("text"), F.col("spans")))
-    cleaned = docs.join(sent_if_small(found, SMALL // 10), "doc_id", "left").withColumn("text", text)
+    cleaned = rows.join(sent_if_small(found, SMALL // 10), ROW, "left").withColumn("text", text)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

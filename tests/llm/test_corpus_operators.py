@@ -234,3 +234,19 @@ def test_pipeline_stages_keep_clean_documents(spark):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, "")
     assert sorted(r.doc_id for r in docs.collect()) == list(range(20))
+
+
+def test_pipeline_stages_tell_rows_with_null_and_repeated_ids_apart(spark):
+    import corpus_pipeline
+
+    rng = np.random.default_rng(8)
+    words = ["river", "stone", "cloud", "tree", "house", "light", "wind"]
+    one, two, three, four = (" ".join(rng.choice(words, 60)) for _ in range(4))
+    mail = " made.up@home.example"  # an invented address
+    rows = [(None, one + mail), (None, one + mail), (1, two + mail), (1, two + mail), (2, three), (2, four), (3, four), (None, three)]
+    docs = spark.createDataFrame([(i, text, "en", "s", len(text)) for i, text in rows], "doc_id long, text string, lang string, source string, n_chars int")
+    cleaned = corpus_pipeline.without_personal_data(spark, docs, "")
+    assert cleaned.count() == 8 and cleaned.filter("text like '%made.up%'").count() == 0
+    want = sorted([(-1, one + mail), (1, two + mail), (2, three), (2, four)])
+    for stage in (corpus_pipeline.one_of_each_text, corpus_pipeline.one_of_each_group):
+        assert sorted((-1 if r.doc_id is None else r.doc_id, r.text) for r in stage(spark, docs, "").collect()) == want
