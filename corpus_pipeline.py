@@ -44,7 +44,9 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """Drop documents in no recognisable language: null texts and texts without letters."""
     rows = numbered(docs)
     found = language_id.identify_language(rows, language_id.learn_profiles(rows), ROW)
-    return without(rows, found.filter(F.col("lang_pred") == language_id.UNKNOWN))
+    # Without labelled documents no language is known, which says nothing about a text.
+    wordless = rows.filter(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    return without(rows, found.filter(F.col("lang_pred") == language_id.UNKNOWN).join(wordless.select(ROW), ROW, "left_semi"))
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

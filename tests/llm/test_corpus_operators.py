@@ -250,3 +250,11 @@ def test_pipeline_stages_tell_rows_with_null_and_repeated_ids_apart(spark):
     want = sorted([(-1, one + mail), (1, two + mail), (2, three), (2, four)])
     for stage in (corpus_pipeline.one_of_each_text, corpus_pipeline.one_of_each_group):
         assert sorted((-1 if r.doc_id is None else r.doc_id, r.text) for r in stage(spark, docs, "").collect()) == want
+
+
+def test_documents_without_language_labels_stay(spark):
+    import corpus_pipeline
+
+    texts = ["river and stone", "оно", "1 2 3", None, ""]
+    docs = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [0, 1]
