@@ -2,7 +2,8 @@
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.  Words
 beside them are then weighed by what the corpus says: a word that occurs almost only
-together with one address or number reveals it even when that itself is removed.
+together with one address or number reveals it even when that itself is removed,
+wherever it stands in a text that holds the value.
 How strongly is measured as the pointwise mutual information of the two, as a share
 of the information in the protected value.  Everything is built from column
 functions; positions are counted in code points.
@@ -27,7 +28,7 @@ SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 WORD = r"\p{L}{4,}+"
 
 
-def matches(text: Column, pattern: str, kind: str) -> Column:
+def matches(text: Column, pattern: str | Column, kind: str) -> Column:
     """Every match of ``pattern`` in ``text`` with its place, from the lengths of the matches and of what lies between."""
     found = F.arrays_zip(F.slice(F.split(text, pattern), 1, F.size(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))).alias("gap"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
@@ -70,6 +71,25 @@ def beside(text: Column, spans: Column, reach: int) -> Column:
     return F.transform(spans, around)
 
 
+def blanked(text: Column, spans: Column) -> Column:
+    """``text`` with blanks in place of all ``spans``; every other character stays where it is."""
+    def blank(state: Column, span: Column) -> Column:
+        first = F.greatest(span["start"], state["at"])
+        return F.struct(F.greatest(span["end"], state["at"]).alias("at"),
+                        F.concat(state["out"], F.substring(text, state["at"] + 1, first - state["at"]),
+                                 F.repeat(F.lit(" "), F.greatest(span["end"] - first, F.lit(0)))).alias("out"))
+
+    by_place = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    return F.aggregate(by_place, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), blank,
+                       lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+
+
+def places_of(text: Column, terms: Column) -> Column:
+    """Every place in ``text`` of the words that are in ``terms`` when written in small letters."""
+    written = F.filter(F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))), lambda word: F.array_contains(terms, F.lower(word)))
+    return matches(text, F.concat(F.lit(r"(?<!\p{L})(?=\p{L})(?:"), F.array_join(written, "|"), F.lit(r")(?!\p{L})")), "term")
+
+
 def information_share(both: Column, with_term: Column, with_entity: Column, total: int) -> Column:
     """What a word says about a value, as a share of the value's information: 1 - log p(value | word) / log p(value)."""
     given_term = F.ln(F.least(both / with_term, F.lit(1.0)))
@@ -77,7 +97,7 @@ def information_share(both: Column, with_term: Column, with_entity: Column, tota
 
 
 def revealing_terms(texts: DataFrame, found: DataFrame, threshold: float, support: int, broadcast_terms: int) -> DataFrame:
-    """``(row, kind, start, end, value)``: words beside protected values that reveal them.
+    """``(row, terms)``: for texts that hold protected values, the words that reveal these.
 
     ``texts`` is (text) of the whole corpus, ``found`` (row, contexts).  A word
     qualifies when it stands beside the value in at least ``support`` different
@@ -85,10 +105,9 @@ def revealing_terms(texts: DataFrame, found: DataFrame, threshold: float, suppor
     is at least ``threshold`` of the value's own.
     """
     contexts = found.select("row", F.explode("contexts").alias("c")).select("row", "c.*")
-    words = contexts.select("row", F.col("value").alias("entity"), F.xxhash64("context").alias("context"), "start",
-                            F.explode(matches(F.col("context"), WORD, "term")).alias("word")).select(
-        "row", "entity", "context", (F.col("start") + F.col("word.start")).alias("start"), (F.col("start") + F.col("word.end")).alias("end"),
-        F.lower("word.value").alias("term"))
+    words = contexts.select("row", F.col("value").alias("entity"), F.xxhash64("context").alias("context"),
+                            F.explode(F.regexp_extract_all("context", F.lit(WORD), F.lit(0))).alias("word")).select(
+        "row", "entity", "context", F.lower("word").alias("term"))
     with_entity = contexts.groupBy(F.col("value").alias("entity")).agg(F.count_distinct("row").alias("with_entity"))
     nearby = words.groupBy("term").agg(F.count_distinct("row").alias("nearby"))
     total = texts.count()
@@ -101,8 +120,10 @@ def revealing_terms(texts: DataFrame, found: DataFrame, threshold: float, suppor
     with_term = every.join(sent_if_small(terms, broadcast_terms), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     revealing = pairs.join(with_term, "term").filter(
         information_share(F.col("both"), F.col("with_term"), F.col("with_entity"), total) >= threshold).select("entity", "term")
-    return words.join(revealing, ["entity", "term"]).select(
-        "row", F.lit("term").alias("kind"), "start", "end", F.col("term").alias("value")).distinct()
+    of_entity = revealing.groupBy("entity").agg(F.collect_set("term").alias("terms")).checkpoint()
+    held = contexts.select("row", F.col("value").alias("entity")).distinct()
+    return held.join(sent_if_small(of_entity, broadcast_terms // 10), "entity").groupBy("row").agg(
+        F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", reach: int = 80, threshold: float = 0.9,
@@ -117,11 +138,13 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     found = texts.withColumn("spans", base_spans(F.col("text"))).select(
-        "id", "spans", beside(F.col("text"), F.col("spans"), reach).alias("contexts")).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    terms = revealing_terms(texts, found, threshold, support, broadcast_terms).groupBy("row").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end", "value"))).alias("terms"))
-    more = F.transform("terms", lambda t: F.struct(F.lit("term").alias("kind"), t["start"].alias("start"), t["end"].alias("end"), t["value"].alias("value")))
-    return found.drop("contexts").join(terms, "row", "left").select(
+        "id", "spans", beside(F.col("text"), F.col("spans"), reach).alias("contexts"),
+        F.when(F.size("spans") > 0, blanked(F.col("text"), F.col("spans"))).alias("rest")).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    terms = revealing_terms(texts, found, threshold, support, broadcast_terms).checkpoint()
+    places = F.transform(places_of(F.col("rest"), F.col("terms")), lambda t: F.struct(
+        t["kind"].alias("kind"), t["start"].alias("start"), t["end"].alias("end"), F.lower(t["value"]).alias("value")))
+    more = F.when(F.col("terms").isNotNull(), places)
+    return found.drop("contexts").join(sent_if_small(terms, broadcast_terms // 10), "row", "left").select(
         F.col("id").alias(id_col), F.concat("spans", F.coalesce(more, F.expr(f"cast(array() as {SPAN})"))).alias("spans"))
 
 

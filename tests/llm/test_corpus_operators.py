@@ -212,6 +212,18 @@ def test_personal_data_is_found_and_replaced(spark):
     assert clean[4] == "alpha [TERM] wrote [EMAIL] today alpha"
 
 
+def test_revealing_words_are_marked_in_the_whole_text(spark):
+    # An invented person; the name stands beside the address and far from it.
+    texts = [f"{w} Zanderquist wrote zq@home.example, 10.0.0.1 {'and so on ' * 20}signed ZANDERQUIST ñ Zanderquists"
+             for w in ("alpha", "bravo", "gamma", "delta")] + [f"{w} wrote and signed so on" for w in ("omega", "sigma", "kappa", "theta")]
+    texts.append("someone else wrote zq@home.example")
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in personal_data.find_personal_data(table).filter("doc_id < 4").collect():
+        places = [(s.start, s.end) for s in row.spans if s.value == "zanderquist"]
+        assert places == [m.span() for m in re.finditer(r"(?i)zanderquist\b", texts[row.doc_id])] and len(places) == 2
+    assert [s.kind for s in personal_data.find_personal_data(table).filter("doc_id = 8").first().spans] == ["email"]
+
+
 def test_main_text_follows_the_paths_of_the_host(spark):
     # Invented pages; on the third, a reader comment is longer than the article.
     page = ("<html><head><title>t</title></head><body><nav><a href=/>Home</a></nav><div class='post-{n}'><h1>Head {n}</h1><p>Body &amp; <b>bo</b>ld{more}"
