@@ -33,6 +33,7 @@ ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bre
                "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "masthead", "menu", "modal", "nav",
                "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies", "search",
                "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+REPLY_WORDS = {"comment", "comments", "disqus", "replies"}  # these may be longer than the article
 CLOSES_P = {"address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset", "figure", "footer", "form", "h1", "h2",
             "h3", "h4", "h5", "h6", "header", "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul"}
 PROSE = {"p", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6", "li", "td", "dd"}
@@ -48,6 +49,9 @@ class Element:
     last: int = 0
     own: int = 0  # characters of prose outside links
     names: list[str] = field(default_factory=list)
+    doubtful: bool = False  # marked as boilerplate by a form or a word, which may also wrap the whole page
+    replies: bool = False
+    held: int = 0  # characters of prose in it, boilerplate included
 
 
 def words_of(attributes: str) -> tuple[list[str], list[str]]:
@@ -62,26 +66,52 @@ def words_of(attributes: str) -> tuple[list[str], list[str]]:
     return classes, words
 
 
+def settle_asides(elements: list[Element], written: list[tuple[Element, Element, int]]) -> None:
+    """Decide which elements are boilerplate, from their marks and their share of the page's prose.
+
+    ``written`` is (element, block, characters) of all text outside links.  Without
+    prose all of it counts.
+    """
+    prose = [w for w in written if w[1].tag in PROSE and w[2]] or written
+    for element, _, size in prose:
+        element.held += size
+    for element in reversed(elements[1:]):  # parents come before their children
+        element.parent.held += element.held
+    total = elements[0].held
+    for element in elements[1:]:
+        most = 2 * element.held > total
+        if element.tag == "main" or element.tag == "article" and most:
+            element.aside = False
+        else:
+            whole = element.held == total > 0 if element.replies else most
+            element.aside = element.parent.aside or element.aside or element.doubtful and not whole
+    for element, block, size in written:
+        if block.tag in PROSE and not element.aside:
+            block.own += size
+
+
 def parse(page: str) -> tuple[list[str], list[Element]]:
     """Text parts of a page in order, and its elements with the parts they hold.
 
-    Parts of boilerplate are left out.  A block or line break adds a blank part.
+    Parts of boilerplate are empty.  A block or line break adds a blank part.
     """
     parts: list[str] = []
+    owners: list[Element] = []
+    written: list[tuple[Element, Element, int]] = []
     root = Element("", "", False, None)
     elements, here, links, at = [root], root, 0, 0
     end = len(page)
 
     def add(text: str) -> None:
-        if here.aside or not text:
+        if not text:
             return
-        parts.append(html.unescape(text))
+        parts.append(text)
+        owners.append(here)
         if not links:
             block = here
             while block.tag in INLINE and block.parent:
                 block = block.parent
-            if block.tag in PROSE:
-                block.own += len(text.strip())
+            written.append((here, block, len(text.strip())))
 
     while at < end:
         token = TOKEN.search(page, at)
@@ -93,8 +123,9 @@ def parse(page: str) -> tuple[list[str], list[Element]]:
         tag = (token[2] or "").lower()
         if not tag:
             continue
-        if tag not in INLINE and not here.aside:
+        if tag not in INLINE:
             parts.append(" ")
+            owners.append(here)
         if token[1]:
             match = here
             while match.parent and match.tag != tag:
@@ -123,20 +154,20 @@ def parse(page: str) -> tuple[list[str], list[Element]]:
             close = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
             at = close.end() if close else end
             continue
-        if tag in INLINE and here.aside:
-            continue
         classes, words = words_of(token[3]) if "=" in token[3] else ([], [])
         inside = any(name in ("article", "main") for name in here.names)
-        aside = here.aside or tag in ASIDE or tag == "header" and not inside or (
-            tag not in ("html", "body", "article", "main") and not ASIDE_WORDS.isdisjoint(words))
+        aside = tag in ASIDE and tag != "form" or tag == "header" and not inside
+        marks = ASIDE_WORDS.intersection(words) if tag not in ("html", "body", "article", "main") else set()
         path = here.path if tag in INLINE else "/".join(filter(None, (here.path, ".".join([tag, *classes]))))
-        here = Element(tag, path, aside, here, len(parts), 0, 0, here.names if tag in INLINE else [*here.names, tag])
+        here = Element(tag, path, aside, here, len(parts), 0, 0, here.names if tag in INLINE else [*here.names, tag],
+                       tag == "form" or bool(marks), not REPLY_WORDS.isdisjoint(marks))
         links += tag == "a"
         elements.append(here)
     while here:
         here.last = len(parts)
         here = here.parent
-    return parts, elements
+    settle_asides(elements, written)
+    return ["" if owner.aside else html.unescape(part) for part, owner in zip(parts, owners)], elements
 
 
 def best_container(elements: list[Element]) -> tuple[str, float]:

@@ -235,6 +235,16 @@ def test_main_text_follows_the_paths_of_the_host(spark):
     assert got[4] == "" and got[5] == "just text"
 
 
+def test_wrappers_of_the_whole_page_are_no_boilerplate():
+    # Invented pages.
+    body = "<div class=sidebar><p>Links</div><div class=text><h1>Head</h1><p>The body of the page</div><div class=comments><p>{}</div>"
+    for start, end in (("<form id=aspnetForm>", "</form>"), ("<div class='has-sidebar'>", "</div>"), ("<div class='content-sidebar-wrap'><form>", "</form></div>")):
+        assert html_text.extract(start + body.format("Nice") + end, None) == "Head The body of the page"
+    assert html_text.extract("<aside><main><p>Text</main><p>More</aside>", None) == "Text"
+    assert html_text.extract(body.format("A long reply " * 9), None) == "Head The body of the page"
+    assert html_text.extract("<form><div>Only plain text<br>in lines</div></form>", None) == "Only plain text in lines"
+
+
 def test_pipeline_stages_keep_clean_documents(spark):
     import corpus_pipeline
 
