@@ -1,7 +1,7 @@
 """Personal data in texts, and the words that give it away.
 
-E-mail addresses, IP addresses, card and phone numbers are found by pattern.  Words
-beside them are then weighed by what the corpus says: a word that occurs almost only
+E-mail addresses, IP addresses, card and phone numbers are found by pattern.  The words
+of texts that hold them are then weighed by what the corpus says: a word that occurs almost only
 together with one address or number reveals it even when that itself is removed,
 wherever it stands in a text that holds the value.
 How strongly is measured as the pointwise mutual information of the two, as a share
@@ -96,32 +96,46 @@ def information_share(both: Column, with_term: Column, with_entity: Column, tota
     return 1 - F.try_divide(given_term, F.ln(with_entity / F.lit(float(total or 1))))
 
 
+def sketch(text: Column) -> Column:
+    """A number that copies of a text share, and near-copies mostly: the least hash of any three words in a row."""
+    triples = F.regexp_extract_all(text, F.lit(r"(?<!\p{L})(?=(\p{L}++\P{L}++\p{L}++\P{L}++\p{L}++))\p{L}++"), F.lit(1))
+    return F.coalesce(F.array_min(F.transform(triples, lambda t: F.xxhash64(t))), F.xxhash64(text))
+
+
+def distinct_words(text: Column) -> Column:
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lower))
+
+
 def revealing_terms(texts: DataFrame, found: DataFrame, threshold: float, support: int, broadcast_terms: int) -> DataFrame:
     """``(row, terms)``: for texts that hold protected values, the words that reveal these.
 
-    ``texts`` is (text) of the whole corpus, ``found`` (row, contexts).  A word
-    qualifies when it stands beside the value in at least ``support`` different
-    contexts, so copies of one text prove nothing, and its information about the value
-    is at least ``threshold`` of the value's own.
+    ``texts`` is (text) of the whole corpus, ``found`` (row, contexts, rest, sketch).
+    A word qualifies when it stands beside the value in at least ``support`` different
+    contexts, or anywhere in as many different texts, so copies of one text prove
+    nothing, and its information about the value is at least ``threshold`` of the
+    value's own.
     """
     contexts = found.select("row", F.explode("contexts").alias("c")).select("row", "c.*")
-    words = contexts.select("row", F.col("value").alias("entity"), F.xxhash64("context").alias("context"),
-                            F.explode(F.regexp_extract_all("context", F.lit(WORD), F.lit(0))).alias("word")).select(
-        "row", "entity", "context", F.lower("word").alias("term"))
-    with_entity = contexts.groupBy(F.col("value").alias("entity")).agg(F.count_distinct("row").alias("with_entity"))
-    nearby = words.groupBy("term").agg(F.count_distinct("row").alias("nearby"))
-    total = texts.count()
-    # A word is in at least as many texts as have it beside some value, which rules out common words before all texts are read.
-    pairs = words.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("row").alias("both")).filter(
-        F.col("contexts") >= support).join(nearby, "term").join(with_entity, "entity").filter(
-        information_share(F.col("both"), F.col("nearby"), F.col("with_entity"), total) >= threshold).checkpoint()
-    terms = pairs.select("term").distinct().checkpoint()
-    every = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-    with_term = every.join(sent_if_small(terms, broadcast_terms), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    revealing = pairs.join(with_term, "term").filter(
-        information_share(F.col("both"), F.col("with_term"), F.col("with_entity"), total) >= threshold).select("entity", "term")
+    held = contexts.select("row", F.col("value").alias("entity")).distinct().checkpoint()
+    with_entity = held.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity")).checkpoint()
+    total, most = texts.count(), with_entity.agg(F.coalesce(F.max("with_entity"), F.lit(0))).first()[0]
+
+    def may_reveal(with_value: Column) -> Column:  # even if every text with the rarer of the two had both
+        return information_share(F.least("with_term", with_value), F.col("with_term"), with_value, total) >= threshold
+
+    with_term = texts.select(F.explode(distinct_words(F.col("text"))).alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("with_term")).filter(may_reveal(F.lit(most))).checkpoint()
+    near = contexts.select("row", F.col("value").alias("entity"), F.xxhash64("context").alias("context"),
+                           F.explode(distinct_words(F.col("context"))).alias("term"))
+    beside = near.groupBy("entity", "term").agg(F.count_distinct("context").alias("seen"), F.count_distinct("row").alias("both"))
+    several = held.join(with_entity.filter(F.col("with_entity") >= support), "entity").checkpoint()
+    words = found.join(several.select("row").distinct(), "row", "left_semi").select("row", "sketch", F.explode(distinct_words(F.col("rest"))).alias("term"))
+    anywhere = words.join(with_term.filter(F.col("with_term") >= support), "term").join(several, "row").filter(
+        may_reveal(F.col("with_entity"))).groupBy("entity", "term").agg(F.count_distinct("sketch").alias("seen"), F.count(F.lit(1)).alias("both"))
+    pairs = beside.unionByName(anywhere).filter(F.col("seen") >= support).groupBy("entity", "term").agg(F.max("both").alias("both"))
+    revealing = pairs.join(with_entity, "entity").join(with_term, "term").filter(
+        information_share(F.col("both"), F.col("with_term"), F.col("with_entity"), total) >= threshold)
     of_entity = revealing.groupBy("entity").agg(F.collect_set("term").alias("terms")).checkpoint()
-    held = contexts.select("row", F.col("value").alias("entity")).distinct()
     return held.join(sent_if_small(of_entity, broadcast_terms // 10), "entity").groupBy("row").agg(
         F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
 
@@ -139,12 +153,13 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     found = texts.withColumn("spans", base_spans(F.col("text"))).select(
         "id", "spans", beside(F.col("text"), F.col("spans"), reach).alias("contexts"),
-        F.when(F.size("spans") > 0, blanked(F.col("text"), F.col("spans"))).alias("rest")).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+        F.when(F.size("spans") > 0, blanked(F.col("text"), F.col("spans"))).alias("rest")).withColumn(
+        "row", F.monotonically_increasing_id()).withColumn("sketch", F.when(F.col("rest").isNotNull(), sketch(F.col("rest")))).checkpoint()
     terms = revealing_terms(texts, found, threshold, support, broadcast_terms).checkpoint()
     places = F.transform(places_of(F.col("rest"), F.col("terms")), lambda t: F.struct(
         t["kind"].alias("kind"), t["start"].alias("start"), t["end"].alias("end"), F.lower(t["value"]).alias("value")))
     more = F.when(F.col("terms").isNotNull(), places)
-    return found.drop("contexts").join(sent_if_small(terms, broadcast_terms // 10), "row", "left").select(
+    return found.drop("contexts", "sketch").join(sent_if_small(terms, broadcast_terms // 10), "row", "left").select(
         F.col("id").alias(id_col), F.concat("spans", F.coalesce(more, F.expr(f"cast(array() as {SPAN})"))).alias("spans"))
 
 

@@ -224,6 +224,16 @@ def test_revealing_words_are_marked_in_the_whole_text(spark):
     assert [s.kind for s in personal_data.find_personal_data(table).filter("doc_id = 8").first().spans] == ["email"]
 
 
+def test_revealing_words_far_from_the_value_are_weighed(spark):
+    # Invented persons and filler; the names stand only far from the addresses, the second one in copies of one text.
+    filler = [" ".join(f"{a}{b}{c}a" for b in "klmnprst" for c in "aeiou") for a in ("ba", "de", "fi", "go")]
+    texts = [f"Zanderquist {f} zq@home.example" for f in filler] + [f"Quillhaven {filler[0]} qh@home.example"] * 4 + filler * 3
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [s.value for s in r.spans] for r in personal_data.find_personal_data(table).collect()}
+    assert [got[i] for i in range(4)] == [["zq@home.example", "zanderquist"]] * 4
+    assert [got[i] for i in range(4, 8)] == [["qh@home.example"]] * 4 and not any(got[i] for i in range(8, 20))
+
+
 def test_main_text_follows_the_paths_of_the_host(spark):
     # Invented pages; on the third, a reader comment is longer than the article.
     page = ("<html><head><title>t</title></head><body><nav><a href=/>Home</a></nav><div class='post-{n}'><h1>Head {n}</h1><p>Body &amp; <b>bo</b>ld{more}"
