@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns what the next one works
-on.  All but the last keep the columns of the documents table.
+on.  All but the last keep the columns of the documents table, and the row number
+that the first one adds.
 """
 
 from __future__ import annotations
@@ -20,16 +21,21 @@ ROW = "_row"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for every row, as ids may be null or repeated; stored, so that the numbers stay."""
+    """``docs`` with a number of its own for every row, as ids may be null or repeated.
+
+    New numbers are stored with the rows, so that they stay; rows that have one keep it.
+    """
+    if ROW in docs.columns:
+        return docs
     path = scratch_path(docs.sparkSession, "corpus-rows")
     docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Numbered ``rows`` except those in ``dropped``, without their numbers; texts are not shuffled for it while these are few."""
+    """Numbered ``rows`` except those in ``dropped``; texts are not shuffled for it while these are few."""
     checkpoint_root(rows.sparkSession)
-    return rows.join(sent_if_small(dropped.select(ROW).checkpoint(), SMALL), ROW, "left_anti").drop(ROW)
+    return rows.join(sent_if_small(dropped.select(ROW).checkpoint(), SMALL), ROW, "left_anti").select(rows.columns)
 
 
 def all_but_first(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -69,12 +75,12 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
     found = personal_data.find_personal_data(rows, id_col=ROW).filter(F.size("spans") > 0).checkpoint()
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(personal_data.redact(F.col("text"), F.col("spans")))
     cleaned = rows.join(sent_if_small(found, SMALL // 10), ROW, "left").withColumn("text", text)
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(rows.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token pieces of the documents, packed into sequences of 1,024 tokens."""
-    pieces = token_pieces.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"))
+    pieces = token_pieces.token_pieces(docs.drop(ROW), tokenizer_file("byte_bpe_50k.json"))
     return packing.pack_pieces(pieces.drop("ids"))
 
 

@@ -284,6 +284,15 @@ def test_pipeline_stages_tell_rows_with_null_and_repeated_ids_apart(spark):
         assert sorted((-1 if r.doc_id is None else r.doc_id, r.text) for r in stage(spark, docs, "").collect()) == want
 
 
+def test_pipeline_stores_row_numbers_once(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(None, "river and stone"), (None, "river and stone")], "doc_id long, text string")
+    rows = corpus_pipeline.numbered(docs)
+    assert corpus_pipeline.numbered(rows) is rows and rows.select(corpus_pipeline.ROW).distinct().count() == 2
+    assert corpus_pipeline.ROW in corpus_pipeline.one_of_each_text(spark, rows, "").columns
+
+
 def test_documents_without_language_labels_stay(spark):
     import corpus_pipeline
 
