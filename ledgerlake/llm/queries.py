@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
-    byte_bpe, exact_dedup, html_text, language_id, near_dedup, packing, personal_data, size_shards, token_pieces, vector_links)
+    byte_bpe, exact_dedup, html_text, language_id, line_dedup, near_dedup, packing, personal_data, size_shards, token_pieces, vector_links)
 from ledgerlake.llm import token_counts as pieces
 from ledgerlake.sources.tables import read_table
 
@@ -91,3 +91,9 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select("doc_id", *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS[:4]),
                         F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "term")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document how many lines it has, how many it loses as others share them, and the digest of the rest."""
+    return line_dedup.drop_repeated_lines(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
