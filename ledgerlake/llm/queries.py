@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
-    byte_bpe, exact_dedup, html_text, language_id, line_dedup, near_dedup, packing, personal_data, size_shards, token_pieces, vector_links)
+    byte_bpe, exact_dedup, html_text, language_id, line_dedup, near_dedup, packing, personal_data, size_shards,
+    token_alignment, token_pieces, vector_links)
 from ledgerlake.llm import token_counts as pieces
 from ledgerlake.sources.tables import read_table
 
@@ -97,3 +98,11 @@ def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document how many lines it has, how many it loses as others share them, and the digest of the rest."""
     return line_dedup.drop_repeated_lines(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alignment of two vocabularies over every document, and how many documents support its links."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    aligned = token_alignment.align_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"), model)
