@@ -18,6 +18,7 @@ from functools import lru_cache
 from itertools import chain
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -281,7 +282,9 @@ def decode_ids(encoded: DataFrame, ranks_file: bytes, ids_col: str = "ids", text
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                texts = [decode(tokens, ids or []) for ids in part.column(len(kept)).to_pylist()]
+                ids = part.column(len(kept))
+                flat, ends = ids.flatten().to_numpy().tolist(), pc.fill_null(pc.list_value_length(ids), 0).to_numpy().cumsum().tolist()
+                texts = [decode(tokens, flat[first:last]) for first, last in zip([0, *ends], ends)]
                 yield pa.RecordBatch.from_arrays([*part.columns[:len(kept)], pa.array(texts, pa.string())], [*kept, text_col])
 
     rows = encoded.select(*(F.col(f"`{name}`") for name in [*kept, ids_col]))
