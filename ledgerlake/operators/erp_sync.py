@@ -22,11 +22,10 @@ def kpi_definitions(kpis: DataFrame) -> DataFrame:
         "first_seq")
 
 
-def register_definitions(existing: DataFrame, kpis: DataFrame) -> DataFrame:
+def register_definitions(existing: DataFrame, fresh: DataFrame) -> DataFrame:
     """Add unseen definitions to ``existing``; existing definitions never change."""
-    fresh = kpi_definitions(kpis).join(existing.select("tenant_id", "dashboard_id", "metric_key"),
-                                       ["tenant_id", "dashboard_id", "metric_key"], "left_anti")
-    return existing.unionByName(fresh)
+    key = ["tenant_id", "dashboard_id", "metric_key"]
+    return existing.unionByName(fresh.join(existing.select(*key), key, "left_anti"))
 
 
 def kpi_values(kpis: DataFrame) -> DataFrame:
@@ -136,23 +135,36 @@ def sync_outcome(documents: DataFrame, connections: DataFrame) -> DataFrame:
     return combine_outcome_parts(sync_outcome_parts(document_stats(documents)), connections)
 
 
-def advance_cursors(connections: DataFrame, outcome: DataFrame) -> DataFrame:
-    """Next connection table: successful syncs move the cursor to the newest document loaded and count one more sync.
+def newest_updates(records: DataFrame) -> DataFrame:
+    """``(tenant_id, provider, newest_update)``: when the latest changed of the loaded records was changed in its system."""
+    times = F.from_json("record", "struct<MetaData: struct<LastUpdatedTime: string>, UpdatedDateUTC: string>")
+    updated = F.coalesce(times["MetaData"]["LastUpdatedTime"], times["UpdatedDateUTC"]).try_cast("timestamp")
+    return records.groupBy("tenant_id", "provider").agg(F.max(updated).alias("newest_update"))
 
-    Only each tenant's chosen (lowest-id active) connection moves; failed
-    syncs leave the cursor where it was.
+
+def with_cursors(connections: DataFrame, synced: DataFrame | None) -> DataFrame:
+    """``connections`` as they are now with the cursors that earlier syncs left in ``synced``."""
+    if synced is None:
+        return connections
+    left = synced.select("id", F.struct("last_sync_at", "sync_count").alias("_left"))
+    return connections.join(left, "id", "left").select(*(
+        F.coalesce(f"_left.{c}", c).alias(c) if c in ("last_sync_at", "sync_count") else c for c in connections.columns))
+
+
+def advance_cursors(connections: DataFrame, outcome: DataFrame, updates: DataFrame) -> DataFrame:
+    """The connections after a sync: successful ones count one more and stand at the newest record update loaded.
+
+    ``updates`` comes from :func:`newest_updates`.  The time of a record's change is
+    used, not that of its fetch: a change made before a fetch can arrive after it.
+    A cursor never moves back, and a failed sync leaves it where it was.
     """
-    chosen = active_erp_connections(connections).select("tenant_id", "provider", F.col("connection_id").alias("id"))
-    done = outcome.filter(F.col("status") == "success").join(chosen, ["tenant_id", "provider"]).select(
-        "id", F.col("last_fetched_at").alias("_new_cursor"))
-    out = connections.join(done, "id", "left")
-    moved = F.col("_new_cursor").isNotNull()
-    return out.select(
-        *[c for c in connections.columns if c not in ("last_sync_at", "sync_count")],
-        F.when(moved, F.greatest(F.col("last_sync_at"), F.col("_new_cursor"))).otherwise(F.col("last_sync_at"))
-        .alias("last_sync_at"),
-        F.when(moved, F.coalesce(F.col("sync_count"), F.lit(0)) + 1).otherwise(F.col("sync_count"))
-        .cast("int").alias("sync_count"))
+    done = outcome.filter(F.col("status") == "success").join(updates, ["tenant_id", "provider"], "left").select(
+        "tenant_id", "provider", F.struct("newest_update").alias("_done"))
+    out = connections.join(done, ["tenant_id", "provider"], "left")
+    moved = F.col("_done").isNotNull() & F.coalesce(F.col("status") == "active", F.lit(False))
+    moves = {"last_sync_at": F.greatest("last_sync_at", "_done.newest_update"),
+             "sync_count": (F.coalesce("sync_count", F.lit(0)) + 1).cast("int")}
+    return out.select(*(F.when(moved, moves[c]).otherwise(F.col(c)).alias(c) if c in moves else c for c in connections.columns))
 
 
 def sync_log(outcome: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from ledgerlake.operators import webhooks
 from ledgerlake.session import checkpoint_root, scratch_path
 from ledgerlake.sources import erp
 from ledgerlake.sources.sinks import append_rows, write_version
+from ledgerlake.sources.table_set import TableSet
 from ledgerlake.sources.tables import read_table
 
 FINANCE_AS_OF = "2026-07-01"
@@ -80,29 +81,33 @@ def normalize_purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def merged_entity_tables(records: DataFrame) -> dict[str, DataFrame]:
     """Current ERP entity tables (invoices, purchase orders with bills, accounts, suppliers) from records."""
-    inv, _ = ent.normalize_invoices(records)
-    bills, _ = ent.normalize_bills(records)
-    orders, _ = ent.normalize_purchase_orders(records)
-    accounts, _ = ent.normalize_accounts(records)
-    vendors, _ = ent.normalize_vendors(records)
-    po_cols = ent.ENTITY_TABLE_COLUMNS["erp_purchase_orders"]
-    po_rows = (bills.select("seq", "pos", "tenant_id", "fetched_at", F.col("source").alias("external_source"),
-                            "external_id", *po_cols)
-               .unionByName(orders.select("seq", "pos", "tenant_id", "fetched_at",
-                                          F.col("source").alias("external_source"), "external_id", *po_cols)))
-    rows = {"erp_invoices": inv, "erp_purchase_orders": po_rows, "erp_gl_accounts": accounts,
-            "erp_suppliers": vendors}
+    mapped = {entity: mapper(records)[0] for entity, mapper in MAPPERS.items()}
+    orders = [mapped[entity].withColumnRenamed("source", "external_source").select(
+        "seq", "pos", "tenant_id", "fetched_at", "external_source", "external_id", *ent.ENTITY_TABLE_COLUMNS["erp_purchase_orders"])
+        for entity in ("bills", "purchase_orders")]
+    rows = {"erp_invoices": mapped["invoices"], "erp_purchase_orders": orders[0].unionByName(orders[1]),
+            "erp_gl_accounts": mapped["accounts"], "erp_suppliers": mapped["vendors"]}
     return {name: ent.upsert_entities(df, ent.ENTITY_KEY, ent.ENTITY_TABLE_COLUMNS[name],
                                       ent.ENTITY_TABLE_MUTABLE[name]) for name, df in rows.items()}
 
 
+def sync_rejects(docs: DataFrame, records: DataFrame) -> DataFrame:
+    """Documents that can't be parsed and records without an id, each with its ``reject_reason``."""
+    columns = ["seq", "tenant_id", "provider", "kind", "pos", "reject_reason"]
+    rejects = erp.split_parseable(docs)[1].withColumn("pos", F.lit(None).cast("int")).select(columns)
+    for mapper in MAPPERS.values():
+        rejects = rejects.unionByName(mapper(records)[1].select(columns))
+    return rejects
+
+
 def upsert_erp_entities(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge every landed ERP record into current entity tables; write each as a new version.
 
     Returns the current invoice table.
     """
     out_dir = out_dir or scratch_path(spark, "upsert_erp_entities")
-    tables = merged_entity_tables(erp.entity_records(_docs(spark, tables_dir)))
+    checkpoint_root(spark)
+    tables = merged_entity_tables(erp.entity_records(_docs(spark, tables_dir)).checkpoint())
     paths = {name: write_version(df, f"{out_dir}/{name}") for name, df in tables.items()}
     invoices = spark.read.parquet(paths["erp_invoices"])
     return invoices.select("tenant_id", "external_source", "external_id", *ent.INVOICE_TABLE_COLUMNS, "updated_at")
@@ -201,46 +206,50 @@ def invoice_register_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ent.invoice_register_kpis(ent.upsert_invoices(inv))
 
 
-def run_batch_sync(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """The whole accounting sync for all tenants; returns the paths it wrote.
+def sync_landed(landed: DataFrame, connections: DataFrame, state_dir: str) -> TableSet:
+    """Continue the accounting sync of all tenants below ``state_dir`` with the ``landed`` documents it hasn't loaded yet.
 
-    Parses every landed document, quarantines unparseable bodies and records without an id, merges the
-    entity tables, writes KPI definitions, values and snapshots, then the
-    advanced connection cursors and the sync log (cursor and log last, so a
-    failed run leaves them untouched).
+    The first run starts from empty tables.  Every run merges the new documents'
+    records into the entity tables, as a load later than all before, and their KPIs
+    into the KPI tables; it adds rejects, one log row per tenant and provider and
+    the list of documents loaded, and moves the connections' cursors.  All tables
+    change together at its end, so a run that stops halfway can simply be repeated.
+    Documents are told apart by ``seq`` alone: late ones are loaded too, and without
+    new ones nothing changes.
     """
-    docs = _docs(spark, tables_dir)
-    connections = read_table(spark, tables_dir, "data_connections")
-    paths: dict[str, str] = {}
-    _, bad_docs = erp.split_parseable(docs)
+    spark = landed.sparkSession
     checkpoint_root(spark)
+    state = TableSet(spark, state_dir)
+    loaded = state.read("loaded_documents")
+    # Written first, so that all steps see the same documents while more land.
+    docs = (landed if loaded is None else landed.join(loaded.select("seq"), "seq", "left_anti")).checkpoint()
+    if state.commit and docs.isEmpty():
+        return state
     records = erp.entity_records(docs).checkpoint()
-    rejects = bad_docs.select("seq", "tenant_id", "provider", "kind", F.lit(None).cast("int").alias("pos"),
-                              "reject_reason")
-    for mapper in MAPPERS.values():
-        _, bad = mapper(records)
-        rejects = rejects.unionByName(bad.select("seq", "tenant_id", "provider", "kind", "pos", "reject_reason"))
-    append_rows(rejects, f"{out_dir}/erp_rejects")
-    for name, table in merged_entity_tables(records).items():
-        paths[name] = write_version(table, f"{out_dir}/{name}")
     kpis = document_kpis(docs).checkpoint()
-    paths["kpi_definitions"] = write_version(sync.kpi_definitions(kpis), f"{out_dir}/kpi_definitions")
-    paths["kpi_values"] = write_version(sync.kpi_values(kpis), f"{out_dir}/kpi_values")
-    paths["kpi_snapshots"] = write_version(sync.kpi_snapshots(kpis), f"{out_dir}/kpi_snapshots")
-    outcome_path = write_version(sync.sync_outcome(docs, connections), f"{out_dir}/sync_outcome")
-    outcome = spark.read.parquet(outcome_path)
-    paths["sync_outcome"] = outcome_path
-    paths["data_connections"] = write_version(sync.advance_cursors(connections, outcome), f"{out_dir}/data_connections")
-    log = f"{out_dir}/sync_log"
-    append_rows(sync.sync_log(outcome), log)
-    paths["sync_log"] = log
-    return paths
+    replaced = {}
+    for name, table in merged_entity_tables(records).items():
+        stored = state.read(name)
+        replaced[name] = table if stored is None else ent.load_after(
+            stored, table, ent.ENTITY_KEY, ent.ENTITY_TABLE_COLUMNS[name], ent.ENTITY_TABLE_MUTABLE[name])
+    for name, fresh, merge in (("kpi_definitions", sync.kpi_definitions(kpis), sync.register_definitions),
+                               ("kpi_values", sync.kpi_values(kpis), sync.merge_kpi_values),
+                               ("kpi_snapshots", sync.kpi_snapshots(kpis), sync.replace_snapshots)):
+        stored = state.read(name)
+        replaced[name] = fresh if stored is None else merge(stored, fresh)
+    connections = sync.with_cursors(connections, state.read("data_connections"))
+    outcome = sync.sync_outcome(docs, connections).checkpoint()
+    replaced |= {"sync_outcome": outcome, "data_connections": sync.advance_cursors(connections, outcome, sync.newest_updates(records))}
+    state.publish(replaced, {
+        "rejects": sync_rejects(docs, records), "loaded_documents": docs.select("seq"),
+        "sync_log": sync.sync_log(outcome).withColumn("run", F.lit(state.commit + 1))})
+    return state
 
 
 def erp_batch_sync(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the batch sync and return its outcome: one row per tenant and provider."""
-    paths = run_batch_sync(spark, tables_dir, out_dir or scratch_path(spark, "erp_batch_sync"))
-    return spark.read.parquet(paths["sync_outcome"])
+    """Sync all landed documents and return the outcome: one row per tenant and provider."""
+    docs, connections = _docs(spark, tables_dir), read_table(spark, tables_dir, "data_connections")
+    return sync_landed(docs, connections, out_dir or scratch_path(spark, "erp_batch_sync")).read("sync_outcome")
 
 
 def erp_synced_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
