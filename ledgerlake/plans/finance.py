@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import cash, invoices as inv, ledger, records
 from ledgerlake.session import checkpoint_root, scratch_path
 from ledgerlake.sources.sinks import append_rows, write_version
+from ledgerlake.sources.table_set import TableSet
 from ledgerlake.sources.tables import read_table
 
 FINANCE_AS_OF = "2026-07-01"
@@ -120,19 +121,30 @@ def cash_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cash.cash_balance(_t(spark, tables_dir, "tenants"), _t(spark, tables_dir, "bank_accounts"))
 
 
-def post_bank_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Book the stored bank postings.
+def book_postings(postings: DataFrame, accounts: DataFrame, txns: DataFrame, state_dir: str) -> TableSet:
+    """Book ``postings`` below ``state_dir``, on top of what earlier runs have booked there.
 
-    New transactions are appended to ``<out_dir>/bank_transactions``, postings that
-    can't be booked go to ``<out_dir>/bank_posting_rejects``, and all accounts are
-    written with their new balances as a new version.  Returns the balances.
+    ``accounts`` and ``txns`` are the tables before the first run.  New transactions,
+    rejects and the new balances of all accounts become current together, so a run
+    that stops halfway counts for nothing, and postings that arrive again are neither
+    appended nor added to a balance.
     """
-    out_dir = out_dir or scratch_path(spark, "post_bank_transactions")
-    accounts, txns = _t(spark, tables_dir, "bank_accounts"), _t(spark, tables_dir, "bank_transactions")
-    valid, rejected = records.check_bank_postings(_t(spark, tables_dir, "bank_postings"), accounts)
-    checkpoint_root(spark)
-    posted = records.new_bank_transactions(valid, txns).checkpoint()
-    append_rows(rejected, f"{out_dir}/bank_posting_rejects")
-    append_rows(posted, f"{out_dir}/bank_transactions")
-    path = write_version(records.move_balances(accounts, posted), f"{out_dir}/bank_accounts")
-    return spark.read.parquet(path).select("id", "tenant_id", "current_balance", "posted", "posted_amount")
+    checkpoint_root(postings.sparkSession)
+    state = TableSet(postings.sparkSession, state_dir)
+    booked, refused, balances = (state.read(name) for name in ("bank_transactions", "rejects", "bank_accounts"))
+    valid, rejected = records.check_bank_postings(postings, accounts)
+    stored = txns if booked is None else txns.unionByName(booked)
+    # Written once: the appended rows and the balances must come from the same postings.
+    posted = records.new_bank_transactions(valid, stored).checkpoint()
+    if refused is not None:
+        rejected = rejected.join(refused.select("seq"), "seq", "left_anti").select(refused.columns)
+    state.publish({"bank_accounts": records.move_balances(accounts if balances is None else balances, posted)},
+                  {"bank_transactions": posted, "rejects": rejected})
+    return state
+
+
+def post_bank_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Book the stored bank postings and return all accounts with their new balances."""
+    state = book_postings(*(_t(spark, tables_dir, name) for name in ("bank_postings", "bank_accounts", "bank_transactions")),
+                          out_dir or scratch_path(spark, "post_bank_transactions"))
+    return state.read("bank_accounts").select("id", "tenant_id", "current_balance", "posted", "posted_amount")
