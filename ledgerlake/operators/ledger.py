@@ -165,6 +165,54 @@ def with_period_change(series: DataFrame, keys: list[str], period: str,
     return out.withColumn("direction", direction)
 
 
+def close_months(accounts: DataFrame, entries: DataFrame, until: str) -> tuple[DataFrame, DataFrame]:
+    """Every account's months up to the day ``until``, each opening where the last one closed, and the rejected entries.
+
+    An account's months start with its first entry and have no gaps; ``closing`` is
+    ``opening + debit - credit`` for every account type.  Entries are summed per
+    account and month before anything else, so the running balance goes over at most
+    one row per month, also for an account that holds a third of the ledger.
+    Entries without a date or without an account of their tenant are rejected with a reason.
+    """
+    last = F.lit(until).cast("date")
+    once = once_per_id(entries.select("id", "tenant_id", "account_id", "entry_date", "debit", "credit"))
+    known = _accounts(accounts)
+    sides = [F.coalesce(F.sum(side), F.lit(0)).cast(MONEY_SUM).alias(side) for side in ("debit", "credit")]
+    sums = once.filter(F.col("entry_date") <= last).groupBy(
+        "tenant_id", "account_id", F.trunc("entry_date", "month").alias("month")).agg(*sides).join(known, ["tenant_id", "account_id"], "left_semi")
+    calendar = sums.groupBy("tenant_id", "account_id").agg(F.min("month").alias("first")).select(
+        "tenant_id", "account_id", F.explode(F.sequence("first", F.trunc(last, "month"), F.expr("interval 1 month"))).alias("month"))
+    months = sums.unionByName(calendar, allowMissingColumns=True).groupBy("tenant_id", "account_id", "month").agg(*sides)
+    so_far = Window.partitionBy("tenant_id", "account_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closing = F.sum(F.col("debit") - F.col("credit")).over(so_far).cast(MONEY_SUM)
+    closed = months.withColumn("closing", closing).select(
+        "account_id", "tenant_id", "month", (F.col("closing") - F.col("debit") + F.col("credit")).cast(MONEY_SUM).alias("opening"),
+        "debit", "credit", "closing")
+    undated = once.filter("entry_date is null").withColumn("reject_reason", F.lit("no entry date"))
+    unknown = once.filter("entry_date is not null").join(known, ["tenant_id", "account_id"], "left_anti").withColumn(
+        "reject_reason", F.lit("unknown account"))
+    return closed, undated.unionByName(unknown)
+
+
+CLOSE_LEDGER_MONTHS_SQL = """
+WITH e AS (
+  SELECT DISTINCT e.id, e.tenant_id, e.account_id, date_trunc('month', e.entry_date) AS month, e.debit, e.credit
+  FROM gl_entries e JOIN gl_accounts a ON a.id = e.account_id AND a.tenant_id = e.tenant_id
+  WHERE e.entry_date <= DATE '2026-06-30'),
+g AS (
+  SELECT account_id, tenant_id, unnest(generate_series(min(month)::TIMESTAMP, TIMESTAMP '2026-06-01', INTERVAL 1 MONTH))::DATE AS month
+  FROM e GROUP BY 1, 2),
+m AS (
+  SELECT g.account_id, g.tenant_id, g.month, coalesce(sum(debit), 0) AS debit, coalesce(sum(credit), 0) AS credit
+  FROM g LEFT JOIN e ON e.account_id = g.account_id AND e.tenant_id = g.tenant_id AND e.month = g.month GROUP BY 1, 2, 3),
+c AS (SELECT *, sum(debit - credit) OVER (PARTITION BY account_id, tenant_id ORDER BY month) AS closing FROM m)
+SELECT account_id, tenant_id, month, CAST(closing - debit + credit AS DECIMAL(28,2)) AS opening, CAST(debit AS DECIMAL(28,2)) AS debit,
+  CAST(credit AS DECIMAL(28,2)) AS credit, CAST(closing AS DECIMAL(28,2)) AS closing
+FROM c
+"""
+
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 TRIAL_BALANCE_SQL = """
 WITH e AS (SELECT DISTINCT * FROM gl_entries),

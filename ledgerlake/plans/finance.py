@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import cash, invoices as inv, ledger, records
+from ledgerlake.operators import cash, exchange, invoices as inv, ledger, records
 from ledgerlake.session import checkpoint_root, scratch_path
 from ledgerlake.sources.sinks import append_rows, write_version
 from ledgerlake.sources.table_set import TableSet
@@ -53,6 +53,25 @@ def append_gl_entries(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.parquet(target)
 
 
+def close_ledger_months(spark: SparkSession, tables_dir: str, until: str = "2026-06-30", out_dir: str | None = None) -> DataFrame:
+    """Close all months up to ``until`` anew and return them; late entries change their own month and all later ones.
+
+    The months and the rejected entries become current together below ``out_dir``.
+    """
+    months, rejects = ledger.close_months(_t(spark, tables_dir, "gl_accounts"), _t(spark, tables_dir, "gl_entries"), until)
+    state = TableSet(spark, out_dir or scratch_path(spark, "close_ledger_months"))
+    state.publish({"ledger_months": months, "rejects": rejects})
+    return state.read("ledger_months")
+
+
+def fx_exposure(invoices: DataFrame, quotes: DataFrame, out_dir: str, as_of: str = FINANCE_AS_OF) -> DataFrame:
+    """Value unpaid foreign-currency invoices by ``quotes``; invoices without a rate go to the rejects below ``out_dir``."""
+    exposure, rejects = exchange.fx_exposure(invoices, quotes, as_of)
+    state = TableSet(invoices.sparkSession, out_dir)
+    state.publish({"fx_exposure": exposure, "rejects": rejects})
+    return state.read("fx_exposure")
+
+
 def revenue_kpi_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.monthly_revenue_change(_t(spark, tables_dir, "gl_accounts"), _t(spark, tables_dir, "gl_entries"))
 
