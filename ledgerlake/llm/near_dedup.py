@@ -61,7 +61,7 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataF
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, keys, bands, counts = [], [], [], []
-            for shingles in shingle_sets(batch.column(1).to_pylist(), words):
+            for shingles in shingle_sets((text.as_py() for text in batch.column(1)), words):
                 sizes.append(len(shingles))
                 keys.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 bands.append(band_keys(shingles) if len(shingles) else None)
@@ -141,7 +141,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, wor
     """The ``pairs`` whose full shingle sets are similar enough."""
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles.tobytes() for shingles in shingle_sets(batch.column(1).to_pylist(), words)]
+            sets = [shingles.tobytes() for shingles in shingle_sets((text.as_py() for text in batch.column(1)), words)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -40,11 +40,12 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, mix((sums[ends] - sums[starts]) * back[starts])
 
 
-def shingle_sets(texts: list[bytes | None], words: int = 5, chunk_bytes: int = 1 << 20) -> Iterator[np.ndarray]:
+def shingle_sets(texts: Iterable[bytes | None], words: int = 5, chunk_bytes: int = 1 << 18) -> Iterator[np.ndarray]:
     """For each UTF-8 text the sorted distinct hashes of its ``words``-word shingles.
 
     Words are parted by ASCII white space and A-Z count as a-z.  A text with fewer
     words has one shingle, all of them; one without words, or null, has none.
+    Texts are taken and hashed about ``chunk_bytes`` at a time.
     """
     chunk: list[bytes] = []
     size = 0

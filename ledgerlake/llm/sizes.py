@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def sent_if_small(rows: DataFrame, most: int) -> DataFrame:
+def sent_if_small(rows: DataFrame, most: int, entries: Column | None = None) -> DataFrame:
     """``rows`` marked for sending to all tasks if there are at most ``most``; joined by a shuffle otherwise.
 
-    Give a table that is already stored, as it is counted here.
+    Where rows hold lists, ``entries`` gives the entries of a row, and these are
+    counted instead.  Give a table that is already stored, as it is counted here.
     """
-    return F.broadcast(rows) if rows.count() <= most else rows
+    size = rows.agg(F.coalesce(F.sum(entries), F.lit(0))).first()[0] if entries is not None else rows.count()
+    return F.broadcast(rows) if size <= most else rows
