@@ -74,14 +74,18 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
     rows = numbered(docs)
     found = personal_data.find_personal_data(rows, id_col=ROW).filter(F.size("spans") > 0).checkpoint()
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(personal_data.redact(F.col("text"), F.col("spans")))
-    cleaned = rows.join(sent_if_small(found, SMALL // 10), ROW, "left").withColumn("text", text)
+    cleaned = rows.join(sent_if_small(found, SMALL // 10, F.size("spans")), ROW, "left").withColumn("text", text)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(rows.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token pieces of the documents, packed into sequences of 1,024 tokens."""
-    pieces = token_pieces.token_pieces(docs.drop(ROW), tokenizer_file("byte_bpe_50k.json"))
-    return packing.pack_pieces(pieces.drop("ids"))
+    """Token pieces of the documents, packed into sequences of 1,024 tokens, with their ids as little-endian 32-bit numbers."""
+    rows = numbered(docs).select(F.struct(ROW, "doc_id").alias("row"), "text")
+    pieces = token_pieces.token_pieces(rows, tokenizer_file("byte_bpe_50k.json"), id_col="row").withColumnRenamed("doc_id", "row")
+    # Places are found without the ids, which are many times their size and cheap to compute again.
+    placed = packing.pack_pieces(pieces.drop("ids"))
+    return placed.join(pieces.select("row", "piece", "ids"), ["row", "piece"]).select(
+        "row.doc_id", "piece", "start", "length", "sequence_id", "offset", "ids")
 
 
 STAGES = [
