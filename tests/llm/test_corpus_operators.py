@@ -299,3 +299,18 @@ def test_documents_without_language_labels_stay(spark):
     texts = ["river and stone", "оно", "1 2 3", None, ""]
     docs = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [0, 1]
+
+
+def test_packed_documents_have_their_token_ids(spark):
+    import corpus_pipeline
+
+    texts = ["river and stone", "x" * 3000 + " clouds" * 1500, None, "river and stone"]
+    docs = spark.createDataFrame([(i, text) for i, text in zip([1, 2, None, None], texts)], "doc_id long, text string")
+    rows = corpus_pipeline.packed(spark, docs, "").orderBy("sequence_id", "offset").collect()
+    encoding = token_pieces.read_tokenizer(tokenizer_file("byte_bpe_50k.json"))
+    assert all(len(r.ids) == 4 * r.length for r in rows)
+    pieces = sorted((-1 if r.doc_id is None else r.doc_id, r.piece, r.ids) for r in rows)
+    whole = {i: b"".join(ids for doc, _, ids in pieces if doc == i) for i in (1, 2)}
+    assert {i: np.frombuffer(ids, "<u4").tolist() for i, ids in whole.items()} == {
+        i: encoding.encode_ordinary(text) + [2] for i, text in ((1, texts[0]), (2, texts[1]))}
+    assert sorted(r.length for r in rows if r.doc_id is None) == [1, 1 + len(encoding.encode_ordinary(texts[0]))]
