@@ -21,6 +21,7 @@ LATIN = 0x250  # letters below have vectors of their own, those above share OTHE
 OTHERS = 432
 SYMBOLS = LATIN + OTHERS
 ROWS = 128  # texts compared at a time
+BLOCK = 512  # trigrams added up at a time
 
 
 @lru_cache(maxsize=1)
@@ -50,14 +51,27 @@ def trigrams(text: str) -> np.ndarray:
 
 
 def bundle(texts: list[str], dimensions: int, seed: int) -> np.ndarray:
-    """One row per text: the sum of its trigram vectors, each weighted by the root of its count."""
+    """One row per text: the sum of its trigram vectors, each weighted by the root of its count.
+
+    The vectors of ``BLOCK`` trigrams are in memory at a time, however many the texts have.
+    """
     grams = [trigrams(text) for text in texts]
     rows = np.repeat(np.arange(len(texts)), [len(g) for g in grams])
-    distinct, at = np.unique(np.concatenate(grams), return_inverse=True)
-    counts = np.bincount(rows * len(distinct) + at, minlength=len(texts) * len(distinct))
+    found, counts = np.unique(np.concatenate(grams) * len(texts) + rows, return_counts=True)  # by trigram, then text
+    gram, row = np.divmod(found, len(texts))
+    distinct, at = np.unique(gram, return_inverse=True)
     first, second, third = letter_vectors(dimensions, seed)
-    bound = first[distinct // SYMBOLS ** 2] * second[distinct // SYMBOLS % SYMBOLS] * third[distinct % SYMBOLS]
-    return np.sqrt(counts.reshape(len(texts), -1), dtype=np.float32) @ bound
+    total = np.zeros((len(texts), dimensions), np.float32)
+    for start in range(0, len(distinct), BLOCK):
+        block = distinct[start:start + BLOCK]
+        low, high = np.searchsorted(at, (start, start + BLOCK))
+        weights = np.zeros((len(texts), len(block)), np.float32)
+        weights[row[low:high], at[low:high] - start] = np.sqrt(counts[low:high])
+        bound = first[block // SYMBOLS ** 2]
+        bound *= second[block // SYMBOLS % SYMBOLS]
+        bound *= third[block % SYMBOLS]
+        total += weights @ bound
+    return total
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:

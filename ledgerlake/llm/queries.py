@@ -11,6 +11,7 @@ from ledgerlake.llm import (
     byte_bpe, exact_dedup, html_text, language_id, line_dedup, near_dedup, packing, personal_data, size_shards,
     token_alignment, token_pieces, vector_links)
 from ledgerlake.llm import token_counts as pieces
+from ledgerlake.llm.sizes import use_short_batches
 from ledgerlake.sources.tables import read_table
 
 CONTEXT_TOKENS = 4096
@@ -38,6 +39,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the text decoded from them."""
+    use_short_batches(spark)
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     encoded = byte_bpe.encode_texts(read_table(spark, tables_dir, "documents"), ranks)
     digested = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
