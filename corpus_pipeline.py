@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import exact_dedup, language_id, near_dedup, packing, personal_data, token_pieces
 from ledgerlake.llm.queries import tokenizer_file
-from ledgerlake.llm.sizes import sent_if_small
+from ledgerlake.llm.sizes import sent_if_small, use_short_batches
 from ledgerlake.session import checkpoint_root, scratch_path
 from ledgerlake.sources.tables import read_table
 
@@ -24,7 +24,9 @@ def numbered(docs: DataFrame) -> DataFrame:
     """``docs`` with a number of its own for every row, as ids may be null or repeated.
 
     New numbers are stored with the rows, so that they stay; rows that have one keep it.
+    Every stage begins here, so this is also where batches for Python workers are kept short.
     """
+    use_short_batches(docs.sparkSession)
     if ROW in docs.columns:
         return docs
     path = scratch_path(docs.sparkSession, "corpus-rows")
