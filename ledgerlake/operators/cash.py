@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.ranking import top_k
@@ -42,6 +42,42 @@ def cash_balance(tenants: DataFrame, bank_accounts: DataFrame) -> DataFrame:
         "tenant_id", F.coalesce("balance", F.lit(0)).cast(MONEY_SUM).alias("cash_balance"))
 
 
+def cash_forecast(tenants: DataFrame, accounts: DataFrame, invoices: DataFrame, as_of: str, weeks: int = 13) -> DataFrame:
+    """Each tenant's expected cash for the ``weeks`` from ``as_of`` on, from its balances and unpaid invoices.
+
+    Receivables are expected in and payables out in the week they fall due; what is
+    overdue counts in the first week, and invoices without a due date in none.
+    """
+    start = F.lit(as_of).cast("date")
+    week = F.greatest(F.floor(F.datediff("due_date", start) / 7), F.lit(0)).cast("int") + 1
+    sums = [F.sum(F.when(F.col("type") == kind, F.col("amount"))).alias(name) for kind, name in (("receivable", "expected_in"), ("payable", "expected_out"))]
+    due = invoices.filter(F.col("type").isin("receivable", "payable") & (F.col("status") != "paid") & F.col("due_date").isNotNull()).groupBy(
+        "tenant_id", week.alias("week")).agg(*sums).filter(F.col("week") <= weeks)
+    grid = cash_balance(tenants, accounts).select("tenant_id", "cash_balance", F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("week"))
+    money = lambda column: F.coalesce(column, F.lit(0)).cast("decimal(28,2)")
+    rows = grid.join(due, ["tenant_id", "week"], "left").withColumns({name: money(F.col(name)) for name in ("expected_in", "expected_out")})
+    so_far = Window.partitionBy("tenant_id").orderBy("week")  # as many rows as weeks
+    closing = F.col("cash_balance") + F.sum(F.col("expected_in") - F.col("expected_out")).over(so_far)
+    return rows.select("tenant_id", "week", F.date_add(start, 7 * (F.col("week") - 1)).alias("week_start"), "expected_in", "expected_out",
+                       closing.cast("decimal(28,2)").alias("closing"))
+
+
+CASH_FORECAST_SQL = """
+WITH i AS (
+  SELECT tenant_id, type, amount, greatest(floor((due_date - DATE '2026-07-01') / 7), 0) + 1 AS week FROM invoices
+  WHERE status <> 'paid' AND due_date IS NOT NULL),
+w AS (
+  SELECT t.id AS tenant_id, CAST(n AS INTEGER) AS week,
+    CAST(coalesce((SELECT sum(amount) FROM i WHERE i.tenant_id = t.id AND i.week = n AND type = 'receivable'), 0) AS DECIMAL(28,2)) AS expected_in,
+    CAST(coalesce((SELECT sum(amount) FROM i WHERE i.tenant_id = t.id AND i.week = n AND type = 'payable'), 0) AS DECIMAL(28,2)) AS expected_out,
+    coalesce((SELECT sum(current_balance) FROM bank_accounts a WHERE a.tenant_id = t.id AND is_active), 0) AS cash
+  FROM tenants t, range(1, 14) r(n))
+SELECT tenant_id, week, DATE '2026-07-01' + 7 * (week - 1) AS week_start, expected_in, expected_out,
+  CAST(cash + sum(expected_in - expected_out) OVER (PARTITION BY tenant_id ORDER BY week) AS DECIMAL(28,2)) AS closing
+FROM w
+"""
+
+
 def bank_statement(txns: DataFrame, limit: int = 100, account_id: int | None = None) -> DataFrame:
     """The latest ``limit`` transactions of every bank account, newest date first."""
     rows = txns if account_id is None else txns.filter(F.col("bank_account_id") == account_id)

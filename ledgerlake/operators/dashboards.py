@@ -196,22 +196,21 @@ def notification_feed(notifications: DataFrame, dashboards: DataFrame, type_: st
 
 
 def export_rows(kpis: DataFrame, fmt: str = "json") -> DataFrame:
-    """KPI rows shaped for an export file: JSON keeps key, label, unit, value and delta; CSV has label,
-    value, delta (null as 0) and unit."""
+    """KPI rows shaped for export, with the tenant and dashboard they belong to: JSON keeps key, label, unit,
+    value and delta; CSV has label, value, delta (null as 0) and unit."""
     if fmt == "csv":
-        return kpis.select("label", F.col("display").alias("value"), F.coalesce("delta", F.lit(0.0)).alias("delta"),
+        return kpis.select("tenant_id", "dashboard_id", "label", F.col("display").alias("value"), F.coalesce("delta", F.lit(0.0)).alias("delta"),
                            "unit")
-    return kpis.select("key", "label", "unit", F.col("display").alias("value"), "delta")
+    return kpis.select("tenant_id", "dashboard_id", "key", "label", "unit", F.col("display").alias("value"), "delta")
 
 
 def export_log_rows(kpis: DataFrame, dashboards: DataFrame, fmt: str, as_of) -> DataFrame:
-    """One report-export log row per exported (tenant, dashboard), named ``<dashboard>_<date>.<format>``."""
+    """One report-export log row per exported (tenant, dashboard), with the ``folder`` its file is in."""
     per = kpis.groupBy("tenant_id", "dashboard_id").agg(F.count(F.lit(1)).alias("rows"))
     names = dashboards.select(F.col("id").alias("dashboard_id"), F.col("name").alias("dashboard_name"))
-    day = F.date_format(F.lit(as_of).cast("timestamp"), "yyyy-MM-dd")
-    file_name = F.concat(F.regexp_replace(F.lower("dashboard_name"), r"\s+", "_"), F.lit("_"), day, F.lit("." + fmt))
+    folder = F.concat(F.lit("tenant_id="), "tenant_id", F.lit("/dashboard_id="), F.col("dashboard_id").cast("string"))
     return per.join(names, "dashboard_id", "left").select(
-        "tenant_id", "dashboard_id", F.lit(fmt).alias("format"), file_name.alias("file_name"), "rows",
+        "tenant_id", "dashboard_id", "dashboard_name", F.lit(fmt).alias("format"), folder.alias("folder"), "rows",
         F.lit(as_of).cast("timestamp").alias("created_at"))
 
 

@@ -140,6 +140,10 @@ def cash_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cash.cash_balance(_t(spark, tables_dir, "tenants"), _t(spark, tables_dir, "bank_accounts"))
 
 
+def cash_forecast_13_weeks(spark: SparkSession, tables_dir: str, as_of: str = FINANCE_AS_OF) -> DataFrame:
+    return cash.cash_forecast(*(_t(spark, tables_dir, name) for name in ("tenants", "bank_accounts", "invoices")), as_of)
+
+
 def book_postings(postings: DataFrame, accounts: DataFrame, txns: DataFrame, state_dir: str) -> TableSet:
     """Book ``postings`` below ``state_dir``, on top of what earlier runs have booked there.
 
