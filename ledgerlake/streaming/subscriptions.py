@@ -21,7 +21,7 @@ def command_ops(commands: DataFrame) -> tuple[DataFrame, DataFrame]:
     clients = commands.groupBy("client_id").agg(
         F.max_by("tenant_id", "seq").alias("tenant_id"),
         F.max_by(F.struct("seq", "op"), F.when(life, F.col("seq"))).alias("life"),
-        F.max(F.when(F.col("op") == "close", F.col("seq"))).alias("closed_seq"),
+        F.max(F.when(F.col("op") == "connect", F.col("seq"))).alias("connected_seq"),
         F.max_by(F.struct("seq", "role"), F.when(role_set, F.col("seq"))).alias("role_set"))
     subs = (commands.filter(F.col("op").isin("subscribe", "unsubscribe"))
             .select("client_id", "seq", "op", F.explode("dashboards").alias("dashboard_id"))
@@ -34,27 +34,27 @@ def fold_ops(previous: tuple[DataFrame, DataFrame], fresh: tuple[DataFrame, Data
     (pc, ps), (fc, fs) = previous, fresh
     clients = pc.unionByName(fc).groupBy("client_id").agg(
         F.max_by("tenant_id", F.coalesce(F.col("life.seq"), F.col("role_set.seq"))).alias("tenant_id"),
-        F.max_by("life", "life.seq").alias("life"), F.max("closed_seq").alias("closed_seq"),
+        F.max_by("life", "life.seq").alias("life"), F.max("connected_seq").alias("connected_seq"),
         F.max_by("role_set", "role_set.seq").alias("role_set"))
     subs = ps.unionByName(fs).groupBy("client_id", "dashboard_id").agg(F.max_by("last", "last.seq").alias("last"))
     return clients, subs
 
 
 def subscription_state(ops: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """Live clients (not closed since their last connect) with their sorted dashboard set and role.
+    """Live clients (connected and not closed since) with their sorted dashboard set and role.
 
-    Neither a subscription nor a role from before the client's last close
-    survives a reconnect.  The dashboard set of one client is bounded by the catalog.
+    Only what a client sent since its last connect counts: a client that never
+    connected is not live, and commands that arrive between a close and the next
+    connect do nothing.  The dashboard set of one client is bounded by the catalog.
     """
     clients, subs = ops
-    live = clients.filter(F.col("life").isNull() | (F.col("life.op") != "close"))
-    active = subs.join(clients.select("client_id", "closed_seq"), "client_id").filter(
-        (F.col("last.op") == "subscribe") & (F.col("closed_seq").isNull() | (F.col("last.seq") > F.col("closed_seq"))))
+    live = clients.filter(F.col("life.op") == "connect")
+    active = subs.join(live.select("client_id", "connected_seq"), "client_id").filter(
+        (F.col("last.op") == "subscribe") & (F.col("last.seq") > F.col("connected_seq")))
     sets = active.groupBy("client_id").agg(F.sort_array(F.collect_set("dashboard_id")).alias("dashboards"))
-    out = live.join(sets, "client_id", "left")
-    return out.select("client_id", "tenant_id", F.when(
-        F.col("closed_seq").isNull() | (F.col("role_set.seq") > F.col("closed_seq")), F.col("role_set.role")).alias("role"),
-                      F.coalesce("dashboards", F.array().cast("array<bigint>")).alias("dashboards"))
+    role = F.when(F.col("role_set.seq") >= F.col("connected_seq"), F.col("role_set.role"))
+    return live.join(sets, "client_id", "left").select(
+        "client_id", "tenant_id", role.alias("role"), F.coalesce("dashboards", F.array().cast("array<bigint>")).alias("dashboards"))
 
 
 def route_updates(updates: DataFrame, subscriptions: DataFrame, access: DataFrame) -> DataFrame:

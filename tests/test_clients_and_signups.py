@@ -9,6 +9,17 @@ from ledgerlake.operators import admin
 from ledgerlake.streaming import subscriptions as live
 
 
+def test_only_commands_of_a_connection_count(spark):
+    rows = [(1, "never", "subscribe", [7]), (2, "back", "connect", None), (3, "back", "close", None), (4, "back", "subscribe", [7]), (5, "back", "connect", None),
+            (6, "back", "subscribe", [8]), (7, "again", "connect", None), (8, "again", "subscribe", [1]), (9, "again", "connect", None), (10, "gone", "connect", None),
+            (11, "gone", "close", None), (12, "gone", "subscribe", [1])]
+    commands = spark.createDataFrame([(seq, client, "t", op, None, boards) for seq, client, op, boards in rows],
+                                     "seq long, client_id string, tenant_id string, op string, role string, dashboards array<long>")
+    halves = [live.command_ops(commands.filter(part)) for part in ("seq % 2 = 0", "seq % 2 = 1")]
+    for ops in (live.command_ops(commands), live.fold_ops(*halves)):
+        assert {r.client_id: r.dashboards for r in live.subscription_state(ops).collect()} == {"back": [8], "again": []}
+
+
 def test_role_and_subscriptions_end_with_the_connection(spark):
     commands = spark.createDataFrame([
         (1, "c", "t", "connect", "Admin", None), (2, "c", "t", "subscribe", None, [7]), (3, "c", "t", "close", None, None),
