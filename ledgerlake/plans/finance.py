@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import cash, exchange, invoices as inv, ledger, records
+from ledgerlake.operators import cash, exchange, finance_kpis, invoices as inv, ledger, records
 from ledgerlake.session import checkpoint_root, scratch_path
 from ledgerlake.sources.sinks import append_rows, write_version
 from ledgerlake.sources.table_set import TableSet
@@ -144,6 +144,27 @@ def cash_forecast_13_weeks(spark: SparkSession, tables_dir: str, as_of: str = FI
     return cash.cash_forecast(*(_t(spark, tables_dir, name) for name in ("tenants", "bank_accounts", "invoices")), as_of)
 
 
+def refresh_finance_dashboards(spark: SparkSession, tables_dir: str, as_of: str = FINANCE_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Refresh the finance dashboards' KPIs of all tenants and return them.
+
+    Below ``out_dir`` the run replaces the ``snapshots``, keeps one value per KPI and
+    day in the ``history`` and adds KPIs not seen before to the ``definitions``; a
+    repeated run for the same day adds nothing.
+    """
+    names = ("tenants", "bank_accounts", "bank_transactions", "gl_accounts", "gl_entries", "invoices")
+    checkpoint_root(spark)
+    kpis = finance_kpis.finance_kpis(*(_t(spark, tables_dir, name) for name in names), as_of).checkpoint()
+    state = TableSet(spark, out_dir or scratch_path(spark, "refresh_finance_dashboards"))
+    key = ["tenant_id", "dashboard_id", "key"]
+    today, defined = kpis.withColumn("recorded_at", F.lit(as_of).cast("date")), kpis.select(*key)
+    history, definitions = state.read("history"), state.read("definitions")
+    if history is not None:
+        today = history.join(today.select(*key, "recorded_at"), [*key, "recorded_at"], "left_anti").select(today.columns).unionByName(today)
+        defined = defined.join(definitions, key, "left_anti")
+    state.publish({"snapshots": kpis, "history": today}, {"definitions": defined})
+    return state.read("snapshots")
+
+
 def book_postings(postings: DataFrame, accounts: DataFrame, txns: DataFrame, state_dir: str) -> TableSet:
     """Book ``postings`` below ``state_dir``, on top of what earlier runs have booked there.
 
