@@ -26,14 +26,22 @@ def live_kpis(spark: SparkSession, tables_dir: str, work_dir: str | None = None)
     """Hourly revenue, transactions and active users per tenant with the change against the previous hour."""
     hourly = live.run_rollup(spark, _path(tables_dir, "bank_transactions"),
                              work_dir or scratch_path(spark, "live_kpis"))
-    return live.with_hourly_change(hourly)
+    return live.with_change(hourly)
+
+
+def live_kpi_periods(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The same KPIs per calendar week, month and quarter, from the hours that the stream has stored."""
+    hourly = live.run_rollup(spark, _path(tables_dir, "bank_transactions"),
+                             work_dir or scratch_path(spark, "live_kpi_periods"))
+    return live.with_change(live.period_kpis(hourly), ("tenant_id", "cycle"), "period_start")
 
 
 def live_hourly_revenue(spark: SparkSession, tables_dir: str, as_of: str = LIVE_AS_OF,
                         work_dir: str | None = None) -> DataFrame:
     """Per-tenant revenue chart of the 12 hours before ``as_of``."""
     hourly = live.run_rollup(spark, _path(tables_dir, "bank_transactions"),
-                             work_dir or scratch_path(spark, "live_hourly_revenue"))
+                             work_dir or scratch_path(spark, "live_hourly_revenue"),
+                             since=live.chart_span(as_of)[0])
     return live.hourly_revenue_chart(hourly, as_of)
 
 
@@ -42,7 +50,8 @@ def live_category_revenue(spark: SparkSession, tables_dir: str, as_of: str = LIV
     """Per-tenant revenue by category over the 12 hours before ``as_of``."""
     hourly = live.run_rollup(spark, _path(tables_dir, "bank_transactions"),
                              work_dir or scratch_path(spark, "live_category_revenue"),
-                             rollup=live.hourly_category_revenue, keys=("tenant_id", "hour", "category"))
+                             rollup=live.hourly_category_revenue, keys=("tenant_id", "hour", "category"),
+                             since=live.chart_span(as_of)[0])
     return live.category_revenue(hourly, as_of)
 
 
@@ -57,7 +66,3 @@ def erp_streaming_sync(spark: SparkSession, tables_dir: str, work_dir: str | Non
     state = erp_sync.run_sync(spark, _path(tables_dir, "erp_documents"), connections,
                               work_dir or scratch_path(spark, "erp_streaming_sync"))
     return state["outcome"]
-
-
-
-

@@ -73,6 +73,16 @@ def test_streaming_sync_equals_batch_sync(spark, sf01, workdir):
         assert rows_of(result[name].select(*cols)) == rows_of(batch_tables[name].select(*cols)), name
 
 
+def test_users_of_many_hours_count_once_in_a_period(spark):
+    # Each of 60,000 made-up users acts in two hours of one week.
+    rows = spark.range(120_000).selectExpr("'t' tenant_id", "timestamp'2026-03-02' + make_dt_interval(0, cast(id % 50 as int)) created_at",
+                                           "cast(1 as decimal(18,2)) amount", "id % 60000 created_by")
+    periods = live.period_kpis(live.hourly_tenant_kpis(rows, None)).collect()
+    assert sorted((r.cycle, str(r.period_start), r.revenue, r.transactions) for r in periods) == [
+        ("month", "2026-03-01", 120_000, 120_000), ("quarter", "2026-01-01", 120_000, 120_000), ("week", "2026-03-02", 120_000, 120_000)]
+    assert all(abs(r.active_users - 60_000) <= 3_000 for r in periods)
+
+
 @pytest.mark.parametrize("as_of", ["2026-07-01 00:00:00"])
 def test_live_charts_zero_fill(spark, sf01, workdir, as_of):
     src = spark.read.parquet(os.path.join(sf01, "bank_transactions.parquet"))
