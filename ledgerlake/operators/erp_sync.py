@@ -16,8 +16,9 @@ FINANCE_DASHBOARDS = (1, 2, 3, 4, 5)
 
 def kpi_definitions(kpis: DataFrame) -> DataFrame:
     """One definition per (tenant, dashboard, KPI key), created by the first document that produced it."""
+    first = "first_seq" if "first_seq" in kpis.columns else "seq"
     return kpis.groupBy("tenant_id", "dashboard_id", F.col("key").alias("metric_key")).agg(
-        F.min("seq").alias("first_seq")).select(
+        F.min(first).alias("first_seq")).select(
         "tenant_id", "dashboard_id", "metric_key", kpi_data_type(F.col("metric_key")).alias("data_type"),
         "first_seq")
 
@@ -110,12 +111,17 @@ def sync_outcome_parts(stats: DataFrame) -> DataFrame:
         F.max(F.when(F.col("parseable"), F.col("fetched_at"))).alias("last_fetched_at"))
 
 
-def combine_outcome_parts(parts: DataFrame, connections: DataFrame) -> DataFrame:
-    """Final sync outcome per (tenant, provider) with an active connection, from partial outcomes."""
-    merged = parts.groupBy("tenant_id", "provider").agg(
+def fold_outcome_parts(parts: DataFrame) -> DataFrame:
+    """Partial outcomes of several slices as one per (tenant, provider)."""
+    return parts.groupBy("tenant_id", "provider").agg(
         F.sum("documents").alias("documents"), F.sum("rejected").alias("rejected"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("sections")))).alias("sections"),
         F.sum("records").alias("records"), F.max("last_fetched_at").alias("last_fetched_at"))
+
+
+def combine_outcome_parts(parts: DataFrame, connections: DataFrame) -> DataFrame:
+    """Final sync outcome per (tenant, provider) with an active connection, from partial outcomes."""
+    merged = fold_outcome_parts(parts)
     active = active_erp_connections(connections).select("tenant_id", "provider")
     out = merged.join(active, ["tenant_id", "provider"], "left_semi")
     return out.select(
@@ -225,6 +231,21 @@ def incremental_extract(records: DataFrame, connections: DataFrame, as_of: str |
                        F.when(incremental, F.lit("incremental")).otherwise(F.lit("full")).alias("mode"))
 
 
+def latest_kpis(kpis: DataFrame) -> DataFrame:
+    """Per (tenant, dashboard, key, UTC day) the KPI row of the day's latest fetch, then highest ``seq``.
+
+    ``first_seq`` keeps the first document that had the KPI.  The rows can be folded
+    with later or earlier ones by calling this on both, and hold all that
+    :func:`kpi_definitions`, :func:`kpi_values` and :func:`kpi_snapshots` need: the
+    latest document of a dashboard is also the latest of its day for each of its KPIs.
+    """
+    first = F.col("first_seq") if "first_seq" in kpis.columns else F.col("seq")
+    row = F.struct("seq", "raw", "display", "provider", "fetched_at")
+    return kpis.groupBy("tenant_id", "dashboard_id", "key", F.to_date("fetched_at").alias("day")).agg(
+        F.max_by(row, F.struct("fetched_at", "seq")).alias("row"), F.min(first).alias("first_seq")).select(
+        "tenant_id", "dashboard_id", "key", "day", "row.*", "first_seq")
+
+
 def merge_kpi_values(existing: DataFrame, fresh: DataFrame) -> DataFrame:
     """Fold a newer sync's KPI values into the stored ones: a newer value for the same
     (tenant, dashboard, key, day) replaces the stored one; everything else is kept."""

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+LANDED_DOCUMENT = "seq long, tenant_id string, provider string, kind string, fetched_at timestamp, body string"
+
 # Report kinds; every other kind holds entity records.
 REPORT_KINDS = ("profit_and_loss", "balance_sheet", "cash_flow", "ar_aging", "ap_aging", "trial_balance")
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.streaming.common import file_stream, run_to_completion
+from ledgerlake.streaming.common import file_stream, latest_version, run_to_completion
 
 
 def command_ops(commands: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -84,8 +84,6 @@ def route_updates(updates: DataFrame, subscriptions: DataFrame, access: DataFram
 
 def run_subscription_stream(spark, source_path: str, state_dir: str) -> DataFrame:
     """Fold commands landing at ``source_path`` into versioned op state, one version per micro-batch."""
-    from ledgerlake.streaming.erp_sync import latest_version
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh = command_ops(batch)
         prev_c = latest_version(spark, f"{state_dir}/clients", before=batch_id)

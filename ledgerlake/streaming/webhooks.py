@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import webhooks
-from ledgerlake.streaming.common import file_stream, run_to_completion
-from ledgerlake.streaming.erp_sync import batch_ids
+from ledgerlake.streaming.common import batch_ids, file_stream, run_to_completion
 
 
 def run_intake(spark: SparkSession, source_path: str, keys: dict[str, str], state_dir: str,

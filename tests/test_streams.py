@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import erp_sync as sync
 from ledgerlake.plans import erp as erp_jobs
 from ledgerlake.sources import erp
+from ledgerlake.sources.table_set import TableSet
 from ledgerlake.streaming import activity, erp_sync, live
 from tests.conftest import rows_of
 
@@ -71,6 +73,40 @@ def test_streaming_sync_equals_batch_sync(spark, sf01, workdir):
     for name in erp_sync.ENTITY_TABLES:
         cols = [c for c in batch_tables[name].columns if c != "loads"]
         assert rows_of(result[name].select(*cols)) == rows_of(batch_tables[name].select(*cols)), name
+    kpis = erp_jobs.document_kpis(docs.distinct()).checkpoint()
+    for name, table in (("kpi_definitions", sync.kpi_definitions(kpis)), ("kpi_values", sync.kpi_values(kpis)),
+                        ("kpi_snapshots", sync.kpi_snapshots(kpis))):
+        assert rows_of(result[name]) == rows_of(table), name
+
+
+def test_streaming_sync_rewrites_only_the_parts_it_touches(spark, workdir):
+    def land(seq: int, body: str):
+        return spark.createDataFrame([(seq, "t", "quickbooks", "invoices", dt.datetime(2026, 1, seq), body)], erp.LANDED_DOCUMENT)
+
+    # Made-up invoices.
+    invoices = ",".join(f'{{"Id": "{i}", "Balance": 5, "TotalAmt": 5}}' for i in range(40))
+    connections = spark.createDataFrame([(1, "t", "quickbooks", "active", None, 0)],
+                                        "id long, tenant_id string, provider string, status string, last_sync_at timestamp, sync_count int")
+    landing, state = f"{workdir}/docs", f"{workdir}/sync"
+    os.mkdir(landing)
+    empty = erp_sync.run_sync(spark, landing, connections, state)
+    assert all(table.isEmpty() for table in empty.values())
+    land(1, f"[{invoices}]").write.mode("append").parquet(landing)
+    erp_sync.run_sync(spark, landing, connections, state)
+    before = TableSet(spark, f"{state}/tables")
+    change = land(2, '[{"Id": "7", "Balance": 0, "TotalAmt": 5}, {"Balance": 1}]').unionByName(land(3, '[{"Id"'))
+    change.coalesce(1).write.mode("append").parquet(landing)
+    result = erp_sync.run_sync(spark, landing, connections, state)
+    after = TableSet(spark, f"{state}/tables")
+    old, new = set(before.folders["erp_invoices"]), set(after.folders["erp_invoices"])
+    assert len(old) > 8 and len(old - new) == len(new - old) == 1
+    assert {r.external_id for r in result["erp_invoices"].collect() if r.status == "Paid"} == {"7"}
+    assert result["outcome"].select("documents", "rejected", "records").first() == (3, 1, 42)
+    rejects = spark.read.parquet(f"{state}/rejects").select("seq", "pos").distinct()
+    assert rows_of(rejects) == [(2, 1), (3, None)]
+    # A batch that is repeated after its tables became current changes nothing.
+    erp_sync.process_batch(change, 1, state, 16)
+    assert TableSet(spark, f"{state}/tables").commit == after.commit
 
 
 def test_users_of_many_hours_count_once_in_a_period(spark):
