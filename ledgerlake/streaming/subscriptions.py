@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.ranking import global_rank
 from ledgerlake.streaming.common import file_stream, latest_version, run_to_completion
 
 
@@ -57,29 +58,58 @@ def subscription_state(ops: tuple[DataFrame, DataFrame]) -> DataFrame:
         "client_id", "tenant_id", role.alias("role"), F.coalesce("dashboards", F.array().cast("array<bigint>")).alias("dashboards"))
 
 
+def address_updates(updates: DataFrame, subscriptions: DataFrame, access: DataFrame, number: str = "client_id") -> DataFrame:
+    """Every update with the clients it is meant for, as bitmaps over the whole ``number`` of each client.
+
+    A dashboard update is for the tenant's clients that subscribed to the dashboard,
+    or to none at all, and whose role, if they have one, may see it.  An alert
+    (``kind = 'alert'``) is for all the tenant's live clients.  There is one row per
+    update and ``block`` of 32,768 client numbers, however many clients that is: the
+    bitmaps are built once per tenant and dashboard.  Client n is bit
+    ``bitmap_bit_position(n)`` in block ``bitmap_bucket_number(n)``; updates for
+    nobody have no row.
+    """
+    block, bits = F.bitmap_bucket_number(number), F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("clients")
+    # Clients without subscriptions get a null dashboard here, which stands for all.
+    wishes = subscriptions.select("tenant_id", "role", F.explode_outer("dashboards").alias("dashboard_id"), number).groupBy(
+        "tenant_id", "role", "dashboard_id", block.alias("block")).agg(bits)
+    updates = updates.select("update_id", "tenant_id", "dashboard_id", "kind").distinct()
+    news = updates.filter(F.col("kind") != "alert")
+    topics = news.select("tenant_id", "dashboard_id").distinct()
+    wished = topics.join(wishes, ["tenant_id", "dashboard_id"]).unionByName(
+        topics.join(wishes.filter(F.col("dashboard_id").isNull()).drop("dashboard_id"), "tenant_id"))
+    allowed = access.select(F.col("role_name").alias("role"), "dashboard_id")
+    audiences = wished.filter(F.col("role").isNull()).unionByName(
+        wished.join(allowed, ["role", "dashboard_id"], "left_semi"), allowMissingColumns=True).groupBy(
+        "tenant_id", "dashboard_id", "block").agg(F.bitmap_or_agg("clients").alias("clients"))
+    everyone = subscriptions.groupBy("tenant_id", block.alias("block")).agg(bits)
+    addressed = news.join(audiences, ["tenant_id", "dashboard_id"]).unionByName(
+        updates.filter(F.col("kind") == "alert").join(everyone, "tenant_id"))
+    return addressed.select("update_id", "tenant_id", "dashboard_id", "kind", "block", "clients",
+                            F.bitmap_count("clients").alias("client_count"))
+
+
+def client_numbers(addressed: DataFrame) -> DataFrame:
+    """The rows of :func:`address_updates` once per client, with its positive ``number`` instead of the bitmap."""
+    byte = F.expr("explode(filter(sequence(0, length(clients) - 1), i -> substring(clients, i + 1, 1) <> X'00'))")
+    value = F.conv(F.hex(F.expr("substring(clients, byte + 1, 1)")), 16, 10).cast("int")
+    kept = ["update_id", "tenant_id", "dashboard_id", "kind"]
+    return (addressed.select(*kept, "block", "clients", byte.alias("byte")).select(*kept, "block", "byte", value.alias("value"))
+            .select("*", F.expr("explode(filter(sequence(0, 7), i -> getbit(value, i) = 1))").alias("bit"))
+            .select(*kept, ((F.col("block") - 1) * 32768 + F.col("byte") * 8 + F.col("bit") + 1).alias("number")))
+
+
 def route_updates(updates: DataFrame, subscriptions: DataFrame, access: DataFrame) -> DataFrame:
-    """One delivery row per (update, client) of the same tenant.
+    """One delivery row per update and client it is meant for, by the rules of :func:`address_updates`.
 
-    A dashboard update reaches a client that is subscribed to the dashboard,
-    or has no subscriptions, and whose role (if any) may see the dashboard.
-    Alerts (``kind = 'alert'``) reach every live client of the tenant.  Each
-    client gets an update once.
+    For handing updates over; it grows with updates times clients.  Clients may have
+    ids of any type.  Each client gets an update once.
     """
-    subs = subscriptions.select("client_id", "tenant_id", "role", "dashboards")
-    pairs = subs.filter(F.size("dashboards") > 0).select(
-        "client_id", "tenant_id", "role", F.explode("dashboards").alias("dashboard_id"))
-    roaming = subs.filter(F.size("dashboards") == 0).select("client_id", "tenant_id", "role")
-    dash = updates.filter(F.col("kind") != "alert")
-    to_subscribed = dash.join(pairs, ["tenant_id", "dashboard_id"])
-    to_roaming = dash.join(roaming, "tenant_id")
-    allowed = access.select(F.col("role_name").alias("role"), "dashboard_id").distinct()
-    routed = to_subscribed.unionByName(to_roaming)
-    no_role = routed.filter(F.col("role").isNull())
-    with_role = routed.filter(F.col("role").isNotNull()).join(allowed, ["role", "dashboard_id"], "left_semi")
-    alerts = updates.filter(F.col("kind") == "alert").join(subs.select("client_id", "tenant_id", "role"), "tenant_id")
-    cols = ["update_id", "tenant_id", "dashboard_id", "kind", "client_id", "role"]
-    return (no_role.select(*cols).unionByName(with_role.select(*cols)).unionByName(alerts.select(*cols))
-            .dropDuplicates(["kind", "update_id", "client_id"]))
+    numbered = global_rank(subscriptions.select("client_id", "tenant_id", "role", "dashboards"),
+                           [F.col("tenant_id"), F.col("client_id")], "number")
+    routed = client_numbers(address_updates(updates, numbered, access, "number"))
+    return routed.join(numbered.select("number", "client_id", "role"), "number").drop("number").dropDuplicates(
+        ["kind", "update_id", "client_id"])
 
 
 def run_subscription_stream(spark, source_path: str, state_dir: str) -> DataFrame:

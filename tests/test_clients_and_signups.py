@@ -36,6 +36,22 @@ def test_an_alert_and_an_update_with_one_id_are_both_delivered(spark):
     assert {r.kind for r in live.route_updates(updates, clients, access).collect()} == {"kpi", "alert"}
 
 
+def test_addressed_updates_equal_a_plain_match(spark):
+    # Made-up clients over three blocks of numbers, with and without roles and subscriptions.
+    clients = [(1 + i * 977, "ab"[i % 2], ("Admin", "Viewer", None)[i % 3], [d for d in range(4) if (i >> d) & 1]) for i in range(80)]
+    updates = [(i, "abc"[i % 3], i % 5, "alert" if i % 7 == 0 else "kpi") for i in range(40)]
+    may_see = {("Admin", 0), ("Admin", 1), ("Admin", 4), ("Viewer", 1)}
+    frames = (spark.createDataFrame(updates + updates[:5], "update_id long, tenant_id string, dashboard_id long, kind string"),
+              spark.createDataFrame(clients, "client_id long, tenant_id string, role string, dashboards array<long>"),
+              spark.createDataFrame(sorted(may_see), "role_name string, dashboard_id long"))
+    want = {(u, c) for u, tenant, board, kind in updates for c, home, role, boards in clients
+            if tenant == home and (kind == "alert" or ((not boards or board in boards) and (role is None or (role, board) in may_see)))}
+    addressed = live.address_updates(*frames).checkpoint()
+    assert sorted((r.update_id, r.number) for r in live.client_numbers(addressed).collect()) == sorted(want)
+    assert sum(r.client_count for r in addressed.collect()) == len(want) and addressed.count() <= 3 * len(updates)
+    assert {(r.update_id, r.client_id) for r in live.route_updates(*frames).collect()} == want
+
+
 def test_an_incomplete_signup_does_not_block_a_later_one(spark):
     # Invented sign-ups.
     users = spark.createDataFrame([], "email string")
