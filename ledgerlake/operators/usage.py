@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.limits import at_most
-from ledgerlake.functions.ranking import global_rank, global_top_k, rank_groups, top_k
+from ledgerlake.functions.ranking import global_rank, global_top_k, rank_groups, top_k_once
 from ledgerlake.functions.text import contains_ci, full_name, full_name_or_blank
 from ledgerlake.sources.tables import once_per_id
 
@@ -158,9 +158,8 @@ def activity_log_search(logs: DataFrame, users: DataFrame, tenants: DataFrame, a
 
 
 def activity_log_latest(logs: DataFrame, users: DataFrame, k: int = 20) -> DataFrame:
-    """The newest ``k`` log rows with the user's email and name; cut before the join."""
-    rows = once_per_id(logs.select("id", "user_id", "action", "created_at"))
-    top = global_top_k(rows, [F.col("created_at").desc(), F.col("id").desc()], k)
+    """The newest ``k`` log rows with the user's email and name; cut before copies are removed and names joined."""
+    top = top_k_once(logs.select("id", "user_id", "action", "created_at"), [], [F.col("created_at").desc(), F.col("id").desc()], k)
     named = _log_people(top, users)
     return named.select(F.col("rank").cast("int"), "id", "action", "created_at", "email",
                         full_name().alias("name"))
@@ -241,11 +240,11 @@ def recent_records(table: DataFrame, columns: list[str], page: int = 1, page_siz
     """One page of a record table per ``scope``, newest first (nulls last), then id descending.
 
     This is the generic list every record table is served by; rows without a
-    scope are not listed.
+    scope are not listed, and whole copies of a row only once.
     """
     rows = table.filter(F.col(scope).isNotNull()).select(*columns)
-    paged = top_k(rows, [scope], [F.col(time_col).desc_nulls_last(), F.col("id").desc()], page_size,
-                  offset=(page - 1) * page_size)
+    paged = top_k_once(rows, [scope], [F.col(time_col).desc_nulls_last(), F.col("id").desc()], page * page_size).filter(
+        F.col("rank") > (page - 1) * page_size)
     rest = [c for c in columns if c != scope]
     return paged.select(scope, F.col("rank").cast("int"), *rest)
 

@@ -23,8 +23,11 @@ def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "erp_documents")
 
 
-def erp_entity_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return erp.entity_records(_docs(spark, tables_dir))
+def erp_entity_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every record of the landed documents; documents that can't be parsed are added to ``rejects`` below ``out_dir``."""
+    docs = _docs(spark, tables_dir)
+    append_rows(erp.split_parseable(docs)[1], f"{out_dir or scratch_path(spark, 'erp_entity_records')}/rejects")
+    return erp.entity_records(docs)
 
 
 def erp_report_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,29 +57,31 @@ MAPPERS = {
 }
 
 
-def _normalized(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
-    rows, _ = MAPPERS[entity](erp.entity_records(_docs(spark, tables_dir)))
+def _normalized(spark: SparkSession, tables_dir: str, entity: str, out_dir: str | None) -> DataFrame:
+    """The landed records of one kind in the library's columns; those without an id are added to ``rejects`` below ``out_dir``."""
+    rows, rejects = MAPPERS[entity](erp.entity_records(_docs(spark, tables_dir)))
+    append_rows(rejects, f"{out_dir or scratch_path(spark, f'normalize_{entity}')}/rejects")
     return rows.select(*NORMALIZED_COLUMNS[entity])
 
 
-def normalize_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _normalized(spark, tables_dir, "invoices")
+def normalize_invoices(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _normalized(spark, tables_dir, "invoices", out_dir)
 
 
-def normalize_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _normalized(spark, tables_dir, "bills")
+def normalize_bills(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _normalized(spark, tables_dir, "bills", out_dir)
 
 
-def normalize_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _normalized(spark, tables_dir, "accounts")
+def normalize_accounts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _normalized(spark, tables_dir, "accounts", out_dir)
 
 
-def normalize_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _normalized(spark, tables_dir, "vendors")
+def normalize_vendors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _normalized(spark, tables_dir, "vendors", out_dir)
 
 
-def normalize_purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _normalized(spark, tables_dir, "purchase_orders")
+def normalize_purchase_orders(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _normalized(spark, tables_dir, "purchase_orders", out_dir)
 
 
 def merged_entity_tables(records: DataFrame) -> dict[str, DataFrame]:
@@ -196,7 +201,11 @@ def erp_dashboard_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_history(spark: SparkSession, tables_dir: str, as_of: str = FINANCE_AS_OF, days: int = 30,
                 dashboard_id: int = 1) -> DataFrame:
-    values = sync.kpi_values(document_kpis(_docs(spark, tables_dir)))
+    """KPI values of one dashboard since ``days`` before ``as_of``; only reports that feed it since then are parsed."""
+    kinds = [kind for kind, dashboard in rep.DASHBOARD_OF_KIND.items() if dashboard == dashboard_id]
+    recent = F.col("fetched_at") >= F.date_sub(F.lit(as_of).cast("date"), days).cast("timestamp")
+    docs = _docs(spark, tables_dir).filter(F.col("kind").isin(*kinds) & recent)
+    values = sync.kpi_values(document_kpis(docs))
     return sync.kpi_history(values, as_of, days, dashboard_id).select(
         "tenant_id", "key", "recorded_at", "raw", "display")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import admin, usage
 from ledgerlake.session import scratch_path
 from ledgerlake.sources.sinks import export_csv, write_version
-from ledgerlake.sources.tables import once_per_id, read_table
+from ledgerlake.sources.tables import read_table
 
 USAGE_AS_OF = "2026-06-30 20:00:00"
 CONNECTIONS_AS_OF = "2026-07-01 00:00:00"
@@ -77,7 +77,7 @@ def export_users(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 def recent_audit_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["tenant_id", "id", "user_id", "action", "entity_type", "entity_id", "severity", "created_at"]
-    return usage.recent_records(once_per_id(read_table(spark, tables_dir, "audit_logs")), cols)
+    return usage.recent_records(read_table(spark, tables_dir, "audit_logs"), cols)
 
 
 def usage_overview(spark: SparkSession, tables_dir: str, as_of: str = USAGE_AS_OF) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.sources.sinks import append_rows
+
 # Columns an uploaded customer file must have, with the type each is read as.
 CUSTOMER_UPLOAD_COLUMNS = {
     "customer_id": "bigint",
@@ -50,3 +52,10 @@ def ingest_upload(spark: SparkSession, path: str, columns: dict[str, str] | None
         *[F.col(f"_raw_{c}").alias(c) for c in columns],
         F.concat(F.lit("bad value in "), F.col("_bad")).alias("reject_reason"))
     return good, rejects
+
+
+def load_upload(spark: SparkSession, path: str, out_dir: str, columns: dict[str, str] | None = None) -> DataFrame:
+    """The typed rows of an upload; its rejects are added to ``rejects`` below ``out_dir`` for the uploader to mend."""
+    good, rejects = ingest_upload(spark, path, columns)
+    append_rows(rejects, f"{out_dir}/rejects")
+    return good
