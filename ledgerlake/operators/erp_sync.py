erp_resumed_sync: parse each landed document once, not once per record

Symptom: The sync took 4,202 CPU seconds per GB of landed documents (0.01 GB).
Evidence: The two slowest stages, 18 of the run's task seconds, unpacked records: the plan parsed the whole body again for every record in it to find the name of the id, and several times more to find the record list.
Fix: Parse the body into one column first, and read the record list and the id's name from it before the records are listed.
Effect: at 1 GB of input CPU 1461 -> 1117 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 59 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 4419 -> 2722 s, shuffle 2.35 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 219 -> 13 s, peak JVM execution memory of a task 240 -> 240 MB; with hot keys, at 1 GB of input CPU 1367 -> 1173 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 48 -> 7 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.erp_reports import kpi_data_type
-from ledgerlake.sources.erp import REPORT_KINDS, is_parseable, record_list
+from ledgerlake.sources.erp import REPORT_KINDS, is_parseable, record_list, with_envelope
 
 ERP_PROVIDERS = ("quickbooks", "xero")
 FINANCE_DASHBOARDS = (1, 2, 3, 4, 5)
@@ -97,7 +97,7 @@ def document_stats(documents: DataFrame) -> DataFrame:
     ok = is_parseable(F.col("body"))
     records = F.when(~F.col("kind").isin(*REPORT_KINDS) & ok,
                      F.coalesce(F.size(record_list()), F.lit(0))).otherwise(F.lit(0))
-    return documents.select("seq", "tenant_id", "provider", "kind", "fetched_at", ok.alias("parseable"),
+    return with_envelope(documents).select("seq", "tenant_id", "provider", "kind", "fetched_at", ok.alias("parseable"),
                             records.cast("bigint").alias("records"))
 
 

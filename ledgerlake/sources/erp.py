@@ -59,19 +59,21 @@ def _is_bare_array() -> F.Column:
     return F.ltrim(F.col("body")).startswith("[")
 
 
-def _envelope() -> F.Column:
-    return F.from_json(F.col("body"), _ENVELOPE, _ENVELOPE_OPTIONS)
+def with_envelope(documents: DataFrame) -> DataFrame:
+    """``documents`` with their object bodies parsed into ``envelope``, once for all that is read from it.
+
+    One schema holds both formats' record lists and a corrupt-record column that marks malformed text.
+    """
+    return documents.withColumn("envelope", F.from_json("body", _ENVELOPE, _ENVELOPE_OPTIONS))
 
 
 def record_list() -> F.Column:
-    """The record list of an entity document's ``body`` as compact JSON texts (null when absent or unparseable).
+    """The record list of an entity document as compact JSON texts (null when absent or unparseable).
 
-    Object bodies are parsed once, with one schema holding both formats'
-    lists and a corrupt-record column that marks malformed text; bare arrays
-    (one quickbooks shape) are checked for validity and read as a list.
+    Reads ``body`` and its ``envelope``; bare arrays (one quickbooks shape)
+    are checked for validity and read as a list.
     """
-    body = F.col("body")
-    env = _envelope()
+    body, env = F.col("body"), F.col("envelope")
     qb_list = F.coalesce(*[env["QueryResponse"][k] for k in QUICKBOOKS_LISTS])
     xero_list = F.coalesce(*[env[k] for k in XERO_LISTS])
     bare = F.when(is_parseable(body), F.from_json(body, "array<string>"))
@@ -88,12 +90,12 @@ def entity_records(documents: DataFrame) -> DataFrame:
     fetched_at, record_id (null when absent) and record (compact JSON text).
     A document landed twice yields its records twice.
     """
-    docs = documents.filter(~F.col("kind").isin(*REPORT_KINDS))
-    env = _envelope()
-    xero_idf = F.coalesce(*[F.when(env[k].isNotNull(), F.lit(v)) for k, v in XERO_LISTS.items()])
-    id_field = F.when(F.col("provider") == "quickbooks", F.lit("Id")).otherwise(xero_idf)
-    exploded = docs.select("seq", "tenant_id", "provider", "kind", "fetched_at", id_field.alias("_idf"),
-                           F.posexplode(record_list()).alias("pos", "record"))
+    docs = with_envelope(documents.filter(~F.col("kind").isin(*REPORT_KINDS)))
+    xero_idf = F.coalesce(*[F.when(F.col("envelope")[k].isNotNull(), F.lit(v)) for k, v in XERO_LISTS.items()])
+    # The id's name is found per document: next to posexplode it would be worked out again for every record.
+    named = docs.withColumn("_idf", F.when(F.col("provider") == "quickbooks", F.lit("Id")).otherwise(xero_idf))
+    exploded = named.select("seq", "tenant_id", "provider", "kind", "fetched_at", "_idf",
+                            F.posexplode(record_list()).alias("pos", "record"))
     record_id = F.coalesce(*[F.when(F.col("_idf") == f, F.get_json_object("record", f"$.{f}"))
                              for f in ("Id", *XERO_LISTS.values())])
     return exploded.select("seq", F.col("pos").cast("int"), "tenant_id", "provider", "kind", "fetched_at",
